@@ -1,0 +1,90 @@
+"""Small lexical facts about rule patterns (Java regular expressions).
+
+Detection needs the code-point offset of capture group 1 inside each match. Spark's regex functions
+return group texts but not group offsets, so when group 1 sits at the top level of the pattern we
+rewrite ``A(G)B`` into ``(A)(G)B``: the new group 1 is the text before the value and its length is
+the value's offset within the match. This is a scan over characters, not a regex parser.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+_LEADING_FLAGS = re.compile(r"^(?:\(\?[a-zA-Z]+\))*")
+
+
+@dataclass(frozen=True)
+class PatternShape:
+    groups: int                 # number of capturing groups
+    group_one_at: int | None    # index of group 1's "(" in the pattern, when at top level
+    prefixed: str | None        # pattern with the text before group 1 captured as group 1
+
+
+def _scan(pattern: str):
+    """Yield (index, char, depth, in_class) for unescaped structural characters."""
+    depth = 0
+    in_class = False
+    i = 0
+    n = len(pattern)
+    while i < n:
+        c = pattern[i]
+        if c == "\\":
+            if pattern.startswith("\\Q", i):
+                end = pattern.find("\\E", i + 2)
+                i = n if end < 0 else end + 2
+                continue
+            i += 2
+            continue
+        if in_class:
+            if c == "]":
+                in_class = False
+            elif c == "[":
+                pass
+            i += 1
+            continue
+        if c == "[":
+            in_class = True
+            # a ']' right after '[' or '[^' is literal
+            j = i + 1
+            if j < n and pattern[j] == "^":
+                j += 1
+            if j < n and pattern[j] == "]":
+                i = j + 1
+                continue
+            i += 1
+            continue
+        yield i, c, depth
+        if c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+        i += 1
+
+
+def _is_capturing(pattern: str, i: int) -> bool:
+    if pattern.startswith("(?<", i):
+        nxt = pattern[i + 3: i + 4]
+        return nxt not in ("=", "!")
+    return not pattern.startswith("(?", i)
+
+
+def pattern_shape(pattern: str) -> PatternShape:
+    groups = 0
+    first_at = None
+    first_depth = None
+    top_alternation = False
+    backrefs = re.search(r"\\[1-9]|\\k<", pattern) is not None
+    for i, c, depth in _scan(pattern):
+        if c == "(" and _is_capturing(pattern, i):
+            groups += 1
+            if first_at is None:
+                first_at, first_depth = i, depth
+        elif c == "|" and depth == 0:
+            top_alternation = True
+    prefixed = None
+    if first_at is not None and first_depth == 0 and not top_alternation and not backrefs:
+        flags = _LEADING_FLAGS.match(pattern).group(0)
+        if first_at >= len(flags):
+            prefixed = flags + "(" + pattern[len(flags):first_at] + ")" + pattern[first_at:]
+    return PatternShape(groups=groups, group_one_at=first_at, prefixed=prefixed)
