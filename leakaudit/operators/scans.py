@@ -15,7 +15,7 @@ SCAN_RESULT_COLUMNS = ["run_id", "slot", "repo_name", "repo_url", "scanned_at",
 STATUSES = ("ok", "fetch_failed", "timeout", "scan_failed")
 
 
-def scan_results(outputs: DataFrame) -> DataFrame:
+def scan_results(outputs: DataFrame, keep_size_text: bool = False) -> DataFrame:
     """Exactly one row per (run_id, slot), with an explicit status for every failure kind.
 
     ``outputs`` should already hold one row per (run_id, slot) (see ``dedupe_scan_outputs``).
@@ -39,12 +39,13 @@ def scan_results(outputs: DataFrame) -> DataFrame:
         size_label_bytes(F.col("size_label")).alias("repo_size_bytes"),
         F.when(ok, F.col("_env.scan_duration_seconds").try_cast("decimal(12,2)")).alias("scan_duration"),
         F.when(ok, found).otherwise(F.lit(0)).cast("bigint").alias("findings"),
+        *([F.col("size_label").alias("size_text")] if keep_size_text else []),
     )
 
 
-def results_from_raw(scan_outputs: DataFrame) -> DataFrame:
+def results_from_raw(scan_outputs: DataFrame, keep_size_text: bool = False) -> DataFrame:
     """scan_results over raw, possibly re-delivered output rows."""
-    return scan_results(so.dedupe_scan_outputs(scan_outputs))
+    return scan_results(so.dedupe_scan_outputs(scan_outputs), keep_size_text)
 
 
 def daily_totals(results: DataFrame) -> DataFrame:

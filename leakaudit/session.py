@@ -1,7 +1,7 @@
 """Session helpers: building a session for tools and tests, and locating where jobs write.
 
 Jobs never write next to their inputs. Output goes under a root taken from the session:
-``leakaudit.output.dir`` when set, otherwise a ``leakaudit`` folder inside ``spark.checkpoint.dir``
+``spark.leakaudit.output.dir`` when set, otherwise a ``leakaudit`` folder inside ``spark.checkpoint.dir``
 (the shared folder a cluster names for checkpoints), otherwise the SQL warehouse folder.
 """
 
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "leakaudit.output.dir"
+OUTPUT_DIR_CONF = "spark.leakaudit.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -93,3 +93,11 @@ def local_fallback_dir(prefix: str = "leakaudit-") -> str:
     import tempfile
 
     return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
+
+
+def dataset_dir(spark: SparkSession, base: str, *parts: str) -> str:
+    """Output folder for tables derived from the inputs under ``base`` (one namespace per input folder)."""
+    import hashlib
+
+    tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return job_path(spark, tag, *parts)
