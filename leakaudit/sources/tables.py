@@ -48,12 +48,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream (new files under its folder are new input)."""
+    """Read one input table as a file stream: new files under its folder are new input.
+
+    A table stored as a single file is streamed from its parent folder with a file-name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+    return reader.parquet(path)
 
 
 class Tables:
