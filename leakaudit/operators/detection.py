@@ -57,8 +57,10 @@ def rule_detections(text: Column, rule: Rule) -> Column:
             value.alias("value"),
         )
 
-    found = F.transform(values, one)
-    return F.filter(found, lambda d: (d["length"] > 0) & fx.validator_passes(rule.validator, d["value"]))
+    found = F.filter(F.transform(values, one), lambda d: (d["length"] > 0) & fx.validator_passes(rule.validator, d["value"]))
+    # one cheap pass decides whether the offset passes are needed at all (most texts match few rules)
+    empty = F.array().cast("array<struct<start:int,rule:string,length:int,value:string>>")
+    return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
 def detections(text: Column, rules: list[Rule]) -> Column:
@@ -135,11 +137,22 @@ def blob_texts(git_objects: DataFrame) -> DataFrame:
     Copies of one object are identical, so detection runs on each row where it lies and results are
     de-duplicated afterwards: content is never shuffled.
     """
-    return (
-        git_objects.where(F.col("obj_type") == "blob")
-        .select("blob_id", decode_utf8_dropping_invalid(F.col("content")).alias("text"))
-        .where(F.length("text") > 0)
-    )
+    blobs = git_objects.where(F.col("obj_type") == "blob")
+    return spread_for_cores(blobs).select(
+        "blob_id", decode_utf8_dropping_invalid(F.col("content")).alias("text")).where(F.length("text") > 0)
+
+
+def spread_for_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    Large inputs arrive in many splits and are left alone (no shuffle of content); a small table
+    stored as one row group would otherwise put the whole regex stage on one core.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entropy: bool = False,

@@ -52,21 +52,32 @@ class HistoryScan:
         self.objects = hist.object_index(git_objects)
         self.resolved = hist.resolve_contents(self.wanted, self.objects)
         self.repos = hist.repo_names(change_log)
+        self._detections: dict[str, DataFrame] = {}
 
-    def detections(self, **kw) -> DataFrame:
-        opts = dict(context=True, entropy=True, synthetic_seed=self.seed, salt=self.salt)
-        opts.update(kw)
-        return det.detect(det.blob_texts(self.git_objects), self.rules, **opts)
+    def detections(self, keep_value: bool = False) -> DataFrame:
+        """Detections of every stored blob with context, entropy, look-alike and fingerprint.
+
+        Built once per scan and reused by every derived table, so each blob is scanned once per
+        query plan (identical plans share their shuffle output).
+        """
+        key = "raw" if keep_value else "masked"
+        if key not in self._detections:
+            self._detections[key] = det.detect(
+                det.blob_texts(self.git_objects), self.rules, context=True, entropy=True,
+                synthetic_seed=self.seed, salt=self.salt, keep_value=keep_value)
+        return self._detections[key]
 
     def scanned_versions(self) -> DataFrame:
         return self.resolved.where(F.col("skip_reason").isNull())
 
-    def findings(self) -> DataFrame:
-        """scan_history rows plus the internal ``fingerprint`` column."""
-        dets = scored(self.spark, self.detections(), self.rules)
+    def findings(self, keep_value: bool = False) -> DataFrame:
+        """scan_history rows plus the internal ``fingerprint`` column (and the raw value on request,
+        for in-memory checks only)."""
+        dets = scored(self.spark, self.detections(keep_value), self.rules)
         versions = self.scanned_versions().select(
             "repo_name", "line_no", "commit_id", "commit_author", "commit_date", "filepath", "blob_id")
-        return versions.join(dets, "blob_id").select(*SCAN_HISTORY_COLUMNS, "fingerprint")
+        extra = ["value"] if keep_value else []
+        return versions.join(dets, "blob_id").select(*SCAN_HISTORY_COLUMNS, "fingerprint", *extra)
 
     def scan_history(self) -> DataFrame:
         return self.findings().select(*SCAN_HISTORY_COLUMNS)

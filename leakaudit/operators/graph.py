@@ -47,5 +47,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
         labels = jumped
         if changed == 0:
             break
+    _log_rounds(rounds)
     edges.unpersist()
     return labels.withColumnRenamed("label", "component")
+
+
+def _log_rounds(rounds: int) -> None:
+    import logging
+
+    logging.getLogger(__name__).info("connected components converged after %d rounds", rounds)

@@ -204,9 +204,7 @@ def leaky_paths_top(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def _introduced(scan: fnd.HistoryScan) -> DataFrame:
-    findings = scan.findings()
-    dets = scan.detections(context=False, entropy=False, synthetic_seed=None)
-    return fnd.introduced_findings(findings, scan.changes, dets)
+    return fnd.introduced_findings(scan.findings(), scan.changes, scan.detections())
 
 
 def introduced_findings(spark: SparkSession, base: str) -> DataFrame:
@@ -218,8 +216,7 @@ def introduced_findings(spark: SparkSession, base: str) -> DataFrame:
 def removed_findings(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Values committed to a path and absent from its latest version, with first and last sighting."""
     scan = _scan(spark, base, salt=salt)
-    dets = scan.detections(context=False, entropy=False, synthetic_seed=None)
-    return fnd.removed_findings(scan.findings(), scan.changes, dets)
+    return fnd.removed_findings(scan.findings(), scan.changes, scan.detections())
 
 
 def author_leak_summary(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
@@ -237,8 +234,9 @@ def approx_distinct_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def audit_masking(spark: SparkSession, base: str) -> DataFrame:
     """rows_checked and leaks of the history scan's masked outputs against the raw values."""
     scan = _scan(spark, base)
-    raw = scan.detections(context=False, entropy=False, synthetic_seed=None, keep_value=True)
-    return fnd.audit_masking(scan.scan_history(), raw)
+    raw = scan.detections(keep_value=True)
+    written = scan.findings(keep_value=True).select(*fnd.SCAN_HISTORY_COLUMNS)
+    return fnd.audit_masking(written, raw)
 
 
 def full_history_summary(spark: SparkSession, base: str) -> DataFrame:

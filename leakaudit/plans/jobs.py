@@ -94,7 +94,7 @@ def write_catalog(spark: SparkSession, base: str, mode: str = "discovery") -> Da
 # --- history ------------------------------------------------------------------------------------
 
 def _check_masking(scan: fnd.HistoryScan, written: DataFrame) -> DataFrame:
-    raw = scan.detections(context=False, entropy=False, synthetic_seed=None, keep_value=True)
+    raw = scan.detections(keep_value=True)
     audit = fnd.audit_masking(written, raw)
     leaks = audit.first()["leaks"]
     if leaks:
@@ -114,8 +114,7 @@ def full_history_audit(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_S
     written = spark.read.parquet(findings_path)
     _check_masking(scan, written)
     summary_findings = written.join(
-        scan.detections(context=False, entropy=False, synthetic_seed=None).select("blob_id", "rule", "start", "fingerprint"),
-        ["blob_id", "rule", "start"])
+        scan.detections().select("blob_id", "rule", "start", "fingerprint"), ["blob_id", "rule", "start"])
     return fnd.history_summary(scan, summary_findings)
 
 
