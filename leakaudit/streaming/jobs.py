@@ -32,17 +32,28 @@ from leakaudit.sources import search
 from leakaudit.sources.tables import Tables, stream_table
 
 
-def stream_checkpoint(spark: SparkSession, base: str, name: str) -> str:
-    """Checkpoint folder of one streaming job over one input folder, inside spark.checkpoint.dir."""
+def stream_checkpoint(spark: SparkSession, sink: str, name: str) -> str:
+    """Checkpoint folder of one streaming job, inside spark.checkpoint.dir.
+
+    It is keyed by the job's output location, so progress and output always belong together: a job
+    pointed at a new output starts from the beginning, one pointed at its old output resumes.
+    """
     import hashlib
 
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError("streaming jobs need spark.checkpoint.dir (a shared folder) to be set")
-    tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(sink.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{root.rstrip('/')}/leakaudit-streams/{tag}/{name}"
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The job's output table, or an empty one when no batch has produced rows yet."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, each, available_now: bool = True,
            output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(each)
@@ -77,8 +88,8 @@ def new_targets_stream(spark: SparkSession, base: str, sink: str, checkpoint: st
 def stream_new_targets(spark: SparkSession, base: str) -> DataFrame:
     """Each incoming url that is not in the catalog, emitted once across all batches and restarts."""
     sink = dataset_dir(spark, base, "streams", "new_targets")
-    _finish(new_targets_stream(spark, base, sink, stream_checkpoint(spark, base, "new_targets")))
-    return spark.read.parquet(sink).select("name", "url", "status")
+    _finish(new_targets_stream(spark, base, sink, stream_checkpoint(spark, sink, "new_targets")))
+    return _read_or_empty(spark, sink, "name string, url string, status string").select("name", "url", "status")
 
 
 # --- scanner outputs ----------------------------------------------------------------------------
@@ -108,17 +119,20 @@ def daily_totals_stream(spark: SparkSession, base: str, sink: str, checkpoint: s
 def stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Daily totals maintained from a stream of scanner outputs and upserted by date."""
     sink = dataset_dir(spark, base, "streams", "daily_totals")
-    _finish(daily_totals_stream(spark, base, sink, stream_checkpoint(spark, base, "daily_totals")))
-    return spark.read.parquet(sink).select("date", "repos", "files", "findings", "duration")
+    _finish(daily_totals_stream(spark, base, sink, stream_checkpoint(spark, sink, "daily_totals")))
+    return _read_or_empty(spark, sink, TOTALS_SCHEMA).select("date", "repos", "files", "findings", "duration")
 
 
 def stream_ledger_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The one-line-per-day ledger maintained from a stream and upserted by date."""
     sink = dataset_dir(spark, base, "streams", "ledger")
-    _finish(daily_totals_stream(spark, base, sink, stream_checkpoint(spark, base, "ledger"), ledger=True))
-    return spark.read.parquet(sink).select("date", "line")
+    _finish(daily_totals_stream(spark, base, sink, stream_checkpoint(spark, sink, "ledger"), ledger=True))
+    return _read_or_empty(spark, sink, "date date, line string").select("date", "line")
 
 
+TOTALS_SCHEMA = "date date, repos bigint, files bigint, findings bigint, duration decimal(18,2)"
+SCANS_STREAM_SCHEMA = ("run_id bigint, slot int, repo_name string, scanned_at timestamp, status string, "
+                       "files_scanned bigint, scan_duration decimal(12,2), findings bigint")
 SCANS_STREAM_COLUMNS = ["run_id", "slot", "repo_name", "scanned_at", "status", "files_scanned", "scan_duration", "findings"]
 
 
@@ -143,8 +157,8 @@ def stream_scan_output_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The scans table kept by a stream of scanner outputs: one row per run slot."""
     scans = dataset_dir(spark, base, "streams", "scans")
     quarantine = dataset_dir(spark, base, "streams", "scans_quarantine")
-    _finish(scan_output_ingest_stream(spark, base, scans, quarantine, stream_checkpoint(spark, base, "scans")))
-    return spark.read.parquet(scans).select(*SCANS_STREAM_COLUMNS)
+    _finish(scan_output_ingest_stream(spark, base, scans, quarantine, stream_checkpoint(spark, scans, "scans")))
+    return _read_or_empty(spark, scans, SCANS_STREAM_SCHEMA).select(*SCANS_STREAM_COLUMNS)
 
 
 def finding_counts_stream(spark: SparkSession, base: str, sink: str, checkpoint: str, available_now: bool = True,
@@ -163,8 +177,9 @@ def finding_counts_stream(spark: SparkSession, base: str, sink: str, checkpoint:
 def stream_finding_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running count of reported findings (and HIGH ones) per repository."""
     sink = dataset_dir(spark, base, "streams", "finding_counts")
-    _finish(finding_counts_stream(spark, base, sink, stream_checkpoint(spark, base, "finding_counts")))
-    return spark.read.parquet(sink).select("repo_name", "findings", "high")
+    _finish(finding_counts_stream(spark, base, sink, stream_checkpoint(spark, sink, "finding_counts")))
+    return _read_or_empty(spark, sink, "repo_name string, findings bigint, high bigint").select(
+        "repo_name", "findings", "high")
 
 
 # --- history ------------------------------------------------------------------------------------
@@ -172,6 +187,9 @@ def stream_finding_counts(spark: SparkSession, base: str) -> DataFrame:
 INCREMENTAL_COLUMNS = ["repo_name", "line_no", "commit_id", "filepath", "blob_id", "rule", "start", "line_num",
                        "match", "context", "risk"]
 
+INCREMENTAL_SCHEMA = ("repo_name string, line_no bigint, commit_id string, filepath string, blob_id string, "
+                      "rule string, start int, line_num int, match string, context string, risk string")
+
 _UNION = ["kind", "repo_name", "line_no", "line", "blob_id", "obj_type", "size", "content"]
 
 
@@ -217,19 +235,23 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
         wanted = cl.filter_changes(cl.explode_changes(all_lines))
         scanned = hist.resolve_contents(wanted, index).where(F.col("skip_reason").isNull())
         found = scanned.select("repo_name", "line_no", "commit_id", "filepath", "blob_id").join(known, "blob_id")
-        append_new_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"])
+        upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"])
 
     return _start(both, "incremental_history_scan", checkpoint, each, available_now)
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+def upsert_changed_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Write rows that are new or differ from the stored row of their key (a header that arrives after
+    its file lines corrects their attribution); unchanged rows are not rewritten."""
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys[:1]]), F.lit(64)))
     if path_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-    rows.write.mode("append").parquet(path)
+        stored = spark.read.parquet(path).select(*bucketed.columns)
+        bucketed = bucketed.join(stored, bucketed.columns, "left_anti")
+    upsert(spark, bucketed, path, keys, "bucket")
 
 
 def incremental_history_scan(spark: SparkSession, base: str) -> DataFrame:
     """Masked findings of a history scan kept up to date from streams of log lines and objects."""
     out = dataset_dir(spark, base, "streams", "history")
-    _finish(history_scan_stream(spark, base, out, stream_checkpoint(spark, base, "history")))
-    return spark.read.parquet(f"{out}/findings").select(*INCREMENTAL_COLUMNS)
+    _finish(history_scan_stream(spark, base, out, stream_checkpoint(spark, out, "history")))
+    return _read_or_empty(spark, f"{out}/findings", INCREMENTAL_SCHEMA).select(*INCREMENTAL_COLUMNS)
