@@ -157,9 +157,13 @@ def spread_for_cores(df: DataFrame) -> DataFrame:
 
 def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entropy: bool = False,
            synthetic_seed: int | None = None, salt: str = fx.DEFAULT_SALT, keep_value: bool = False,
-           distinct: bool = True, with_masked_text: bool = False) -> DataFrame:
+           distinct: bool = True, with_masked_text: bool = False, leak_check: bool = False) -> DataFrame:
     """One row per kept detection: blob_id, rule, start, length, line_num, fingerprint, and on request
-    context, entropy, synthetic match and the raw value (only for in-memory checks, never written)."""
+    context, entropy, synthetic match and the raw value (only for in-memory checks, never written).
+
+    With ``leak_check`` each row also says whether its context or match still contains any raw value
+    detected in the same text; the check runs inside the scan stage, so raw values never leave it.
+    """
     text = F.col("text")
     base = texts.select("blob_id", "text", detections(text, rules).alias("_dets"))
     if context or with_masked_text:
@@ -182,7 +186,22 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
             fields.append(d["value"].alias("value"))
         return F.struct(*fields)
 
-    exploded = base.select("blob_id", F.explode(F.transform(F.col("_dets"), enrich)).alias("d"))
+    def with_leak_flag(d: Column) -> Column:
+        outputs = ([d["context"]] if context else []) + ([d["match"]] if synthetic_seed is not None else [])
+        values = F.transform(F.col("_dets"), lambda x: x["value"])
+
+        def holds(v: Column) -> Column:
+            cond = F.lit(False)
+            for o in outputs:
+                cond = cond | F.coalesce(o.contains(v), F.lit(False))
+            return cond
+
+        return d.withField("leaks", F.exists(values, holds))
+
+    enriched = F.transform(F.col("_dets"), enrich)
+    if leak_check:
+        enriched = F.transform(enriched, with_leak_flag)
+    exploded = base.select("blob_id", F.explode(enriched).alias("d"))
     out = exploded.select("blob_id", "d.*")
     if distinct:
         out = out.dropDuplicates(["blob_id", "rule", "start"])

@@ -54,6 +54,31 @@ class HistoryScan:
         self.repos = hist.repo_names(change_log)
         self._detections: dict[str, DataFrame] = {}
 
+    def materialize(self, only_named_objects: bool = False) -> "HistoryScan":
+        """Checkpoint the versions and the masked detections (with their in-stage leak flags) so that
+        jobs writing several tables from one scan run the scan once. Raw values are not stored.
+
+        With ``only_named_objects`` the object table is first cut to the ids this history names
+        (a semi-join), so a scan of a few repositories reads only their objects' content.
+        """
+        self.changes = self.changes.checkpoint(eager=True)
+        if only_named_objects:
+            named = self.changes.where(F.col("blob_id").isNotNull()).select("blob_id").distinct()
+            self.git_objects = self.git_objects.join(named, "blob_id", "left_semi")
+            self.objects = hist.object_index(self.git_objects)
+        self.wanted = cl.filter_changes(self.changes)
+        self.objects = self.objects.checkpoint(eager=True)
+        self.resolved = hist.resolve_contents(self.wanted, self.objects)
+        self._detections["masked"] = det.detect(
+            det.blob_texts(self.git_objects), self.rules, context=True, entropy=True,
+            synthetic_seed=self.seed, salt=self.salt, leak_check=True).checkpoint(eager=True)
+        return self
+
+    def leaking_detections(self) -> int:
+        """Detections whose written context or match would hold a raw value (needs ``materialize``)."""
+        dets = self._detections["masked"]
+        return dets.where(F.col("leaks")).count() if "leaks" in dets.columns else 0
+
     def detections(self, keep_value: bool = False) -> DataFrame:
         """Detections of every stored blob with context, entropy, look-alike and fingerprint.
 

@@ -19,7 +19,6 @@ from leakaudit.operators.rules import all_rules, load_rules
 from leakaudit.session import dataset_dir, path_exists
 from leakaudit.sinks import render
 from leakaudit.sinks.tables import append_new_by_key, upsert
-from leakaudit.sources import changelog as cl
 from leakaudit.sources import reports as rp
 from leakaudit.sources import scan_outputs as so
 from leakaudit.sources import search
@@ -93,29 +92,24 @@ def write_catalog(spark: SparkSession, base: str, mode: str = "discovery") -> Da
 
 # --- history ------------------------------------------------------------------------------------
 
-def _check_masking(scan: fnd.HistoryScan, written: DataFrame) -> DataFrame:
-    raw = scan.detections(keep_value=True)
-    audit = fnd.audit_masking(written, raw)
-    leaks = audit.first()["leaks"]
+def _check_masking(scan: fnd.HistoryScan) -> None:
+    """Stop before writing if any masked output would still hold a raw value of its text."""
+    leaks = scan.leaking_detections()
     if leaks:
-        raise MaskingLeakError(f"{leaks} written findings still hold a raw detected value")
-    return audit
+        raise MaskingLeakError(f"{leaks} masked findings still hold a raw detected value; nothing written")
 
 
 def full_history_audit(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_SEED) -> DataFrame:
     """Validate rules, scan every history, write masked findings and quarantine, return per-repo summary."""
     t = Tables(spark, base)
     rules = all_rules(load_rules(spark, t.scan_rules))
-    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed)
+    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed).materialize()
+    _check_masking(scan)
     findings_path = dataset_dir(spark, base, "audit", "findings")
     quarantine_path = dataset_dir(spark, base, "audit", "quarantine")
     scan.scan_history().write.mode("overwrite").parquet(findings_path)
     hist.quarantine(scan.resolved).write.mode("overwrite").parquet(quarantine_path)
-    written = spark.read.parquet(findings_path)
-    _check_masking(scan, written)
-    summary_findings = written.join(
-        scan.detections().select("blob_id", "rule", "start", "fingerprint"), ["blob_id", "rule", "start"])
-    return fnd.history_summary(scan, summary_findings)
+    return fnd.history_summary(scan, scan.findings())
 
 
 def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int = fnd.DEFAULT_SEED) -> DataFrame:
@@ -129,17 +123,14 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     names = batch.select(F.col("name").alias("repo_name")).distinct()
     # the batch holds at most `count` rows, so its names are broadcast to prune history before any work
     log = t.change_log.join(F.broadcast(names), "repo_name", "left_semi")
-    changes = cl.explode_changes(log)
-    wanted_ids = changes.where(F.col("blob_id").isNotNull()).select("blob_id").distinct()
-    objects = t.git_objects.join(wanted_ids, "blob_id", "left_semi")
-    scan = fnd.HistoryScan(spark, log, objects, rules, seed=seed)
+    scan = fnd.HistoryScan(spark, log, t.git_objects, rules, seed=seed).materialize(only_named_objects=True)
+    _check_masking(scan)
     out = dataset_dir(spark, base, "runs")
     findings = scan.findings().withColumn("run_id", F.lit(run_id).cast("bigint"))
     upsert(spark, findings.drop("fingerprint"), f"{out}/findings", ["run_id", "repo_name", "line_no", "rule", "start"], "run_id")
     quarantined = hist.quarantine(scan.resolved).withColumn("run_id", F.lit(run_id).cast("bigint"))
     upsert(spark, quarantined, f"{out}/quarantine", ["run_id", "repo_name", "line_no"], "run_id")
     written = spark.read.parquet(f"{out}/findings").where(F.col("run_id") == run_id)
-    _check_masking(scan, written)
     per_repo = (
         hist.files_scanned(scan.repos, scan.wanted)
         .join(fnd.finding_counts(scan.repos, written), "repo_name", "left")

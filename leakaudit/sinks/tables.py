@@ -20,16 +20,20 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
-    """Insert or replace rows by ``keys`` in a Parquet table partitioned by ``partition_by``."""
-    fresh = new_rows.withColumn("_prio", F.lit(1))
+    """Insert or replace rows by ``keys`` in a Parquet table partitioned by ``partition_by``.
+
+    New rows are materialized once (checkpoint) so their plan is not run twice; rows of one partition
+    value are spread over tasks by key, so a large partition is written in parallel.
+    """
+    fresh = new_rows.checkpoint(eager=True).withColumn("_prio", F.lit(1))
     if path_exists(spark, path):
-        touched = new_rows.select(partition_by).distinct()
+        touched = fresh.select(partition_by).distinct()
         existing = spark.read.parquet(path).join(touched, partition_by, "left_semi").select(*new_rows.columns)
         merged = _latest_per_key(existing.withColumn("_prio", F.lit(0)).unionByName(fresh), keys)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = _latest_per_key(fresh, keys)
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition_by).write.mode("overwrite")
+    (merged.repartition(partition_by, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
 
 
