@@ -52,11 +52,12 @@ class HistoryScan:
         self.objects = hist.object_index(git_objects)
         self.resolved = hist.resolve_contents(self.wanted, self.objects)
         self.repos = hist.repo_names(change_log)
-        self._detections: dict[str, DataFrame] = {}
+        self._detections: dict[tuple[bool, bool], DataFrame] = {}
 
-    def materialize(self, only_named_objects: bool = False) -> "HistoryScan":
-        """Checkpoint the versions and the masked detections (with their in-stage leak flags) so that
-        jobs writing several tables from one scan run the scan once. Raw values are not stored.
+    def materialize(self, only_named_objects: bool = False, leak_check: bool = False) -> "HistoryScan":
+        """Checkpoint the changed paths, the object index and the masked detections, so queries and
+        jobs that use them in several places run the log windows and the detection stage once.
+        Raw values are never stored; with ``leak_check`` each detection carries its in-stage leak flag.
 
         With ``only_named_objects`` the object table is first cut to the ids this history names
         (a semi-join), so a scan of a few repositories reads only their objects' content.
@@ -69,39 +70,38 @@ class HistoryScan:
         self.wanted = cl.filter_changes(self.changes)
         self.objects = self.objects.checkpoint(eager=True)
         self.resolved = hist.resolve_contents(self.wanted, self.objects)
-        self._detections["masked"] = det.detect(
-            det.blob_texts(self.git_objects), self.rules, context=True, entropy=True,
-            synthetic_seed=self.seed, salt=self.salt, leak_check=True).checkpoint(eager=True)
+        key = (False, leak_check)
+        self._detections[key] = self.detections(leak_check=leak_check).checkpoint(eager=True)
         return self
 
     def leaking_detections(self) -> int:
-        """Detections whose written context or match would hold a raw value (needs ``materialize``)."""
-        dets = self._detections["masked"]
-        return dets.where(F.col("leaks")).count() if "leaks" in dets.columns else 0
+        """Detections whose context or match would still hold a raw value of their text."""
+        return self.detections(leak_check=True).where(F.col("leaks")).count()
 
-    def detections(self, keep_value: bool = False) -> DataFrame:
+    def detections(self, keep_value: bool = False, leak_check: bool = False) -> DataFrame:
         """Detections of every stored blob with context, entropy, look-alike and fingerprint.
 
-        Built once per scan and reused by every derived table, so each blob is scanned once per
-        query plan (identical plans share their shuffle output).
+        Built once per scan and reused by every derived table.
         """
-        key = "raw" if keep_value else "masked"
+        key = (keep_value, leak_check)
         if key not in self._detections:
+            if not keep_value and not leak_check and (False, True) in self._detections:
+                return self._detections[(False, True)].drop("leaks")
             self._detections[key] = det.detect(
                 det.blob_texts(self.git_objects), self.rules, context=True, entropy=True,
-                synthetic_seed=self.seed, salt=self.salt, keep_value=keep_value)
+                synthetic_seed=self.seed, salt=self.salt, keep_value=keep_value, leak_check=leak_check)
         return self._detections[key]
 
     def scanned_versions(self) -> DataFrame:
         return self.resolved.where(F.col("skip_reason").isNull())
 
-    def findings(self, keep_value: bool = False) -> DataFrame:
-        """scan_history rows plus the internal ``fingerprint`` column (and the raw value on request,
-        for in-memory checks only)."""
-        dets = scored(self.spark, self.detections(keep_value), self.rules)
+    def findings(self, keep_value: bool = False, leak_check: bool = False) -> DataFrame:
+        """scan_history rows plus the internal ``fingerprint`` column (and the raw value or the leak
+        flag on request, for in-memory checks only)."""
+        dets = scored(self.spark, self.detections(keep_value, leak_check), self.rules)
         versions = self.scanned_versions().select(
             "repo_name", "line_no", "commit_id", "commit_author", "commit_date", "filepath", "blob_id")
-        extra = ["value"] if keep_value else []
+        extra = (["value"] if keep_value else []) + (["leaks"] if leak_check else [])
         return versions.join(dets, "blob_id").select(*SCAN_HISTORY_COLUMNS, "fingerprint", *extra)
 
     def scan_history(self) -> DataFrame:

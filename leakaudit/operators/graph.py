@@ -24,7 +24,7 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """(node, component) where component is the least node of each connected part."""
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().cache()
     edges = edges.select("src", "dst").cache()
     rounds = 0
     while True:

@@ -155,8 +155,8 @@ def shared_blob_components(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wanted = cl.filter_changes(cl.explode_changes(t.change_log)).where(F.col("blob_id").isNotNull())
     members = wanted.select(F.col("repo_name").alias("node"), "blob_id").distinct()
-    edges = graph.star_edges(members, "node", "blob_id")
-    nodes = hist.repo_names(t.change_log).select(F.col("repo_name").alias("node"))
+    edges = graph.star_edges(members, "node", "blob_id").checkpoint(eager=True)
+    nodes = hist.repo_names(t.change_log).select(F.col("repo_name").alias("node")).checkpoint(eager=True)
     comps = graph.connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias("repo_name"), "component", "size")
@@ -209,19 +209,19 @@ def _introduced(scan: fnd.HistoryScan) -> DataFrame:
 
 def introduced_findings(spark: SparkSession, base: str) -> DataFrame:
     """Findings whose value was not in the previous version of the same path."""
-    return _introduced(_scan(spark, base)).select(
+    return _introduced(_scan(spark, base).materialize()).select(
         "repo_name", "line_no", "commit_id", "commit_date", "filepath", "rule", "start", "line_num")
 
 
 def removed_findings(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Values committed to a path and absent from its latest version, with first and last sighting."""
-    scan = _scan(spark, base, salt=salt)
+    scan = _scan(spark, base, salt=salt).materialize()
     return fnd.removed_findings(scan.findings(), scan.changes, scan.detections())
 
 
 def author_leak_summary(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Introduced findings per pseudonymous author."""
-    return fnd.author_leak_summary(_introduced(_scan(spark, base, salt=salt)), salt)
+    return fnd.author_leak_summary(_introduced(_scan(spark, base, salt=salt).materialize()), salt)
 
 
 def approx_distinct_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -232,14 +232,15 @@ def approx_distinct_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_masking(spark: SparkSession, base: str) -> DataFrame:
-    """rows_checked and leaks of the history scan's masked outputs against the raw values."""
-    scan = _scan(spark, base)
-    raw = scan.detections(keep_value=True)
-    written = scan.findings(keep_value=True).select(*fnd.SCAN_HISTORY_COLUMNS)
-    return fnd.audit_masking(written, raw)
+    """rows_checked and leaks: history-scan rows whose match or context still holds a raw value
+    detected in the same blob. The check runs inside the scan stage, next to the raw values, so
+    they never leave it; each row inherits the verdict of the detection it was built from."""
+    rows = _scan(spark, base).findings(leak_check=True)
+    return rows.agg(F.count(F.lit(1)).alias("rows_checked"),
+                    F.count_if(F.col("leaks")).alias("leaks"))
 
 
 def full_history_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-repository summary of a whole-history scan (no tables written)."""
-    scan = _scan(spark, base)
+    scan = _scan(spark, base).materialize()
     return fnd.history_summary(scan, scan.findings())

@@ -103,7 +103,7 @@ def full_history_audit(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_S
     """Validate rules, scan every history, write masked findings and quarantine, return per-repo summary."""
     t = Tables(spark, base)
     rules = all_rules(load_rules(spark, t.scan_rules))
-    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed).materialize()
+    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed).materialize(leak_check=True)
     _check_masking(scan)
     findings_path = dataset_dir(spark, base, "audit", "findings")
     quarantine_path = dataset_dir(spark, base, "audit", "quarantine")
@@ -123,7 +123,7 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     names = batch.select(F.col("name").alias("repo_name")).distinct()
     # the batch holds at most `count` rows, so its names are broadcast to prune history before any work
     log = t.change_log.join(F.broadcast(names), "repo_name", "left_semi")
-    scan = fnd.HistoryScan(spark, log, t.git_objects, rules, seed=seed).materialize(only_named_objects=True)
+    scan = fnd.HistoryScan(spark, log, t.git_objects, rules, seed=seed).materialize(only_named_objects=True, leak_check=True)
     _check_masking(scan)
     out = dataset_dir(spark, base, "runs")
     findings = scan.findings().withColumn("run_id", F.lit(run_id).cast("bigint"))

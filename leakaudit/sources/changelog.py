@@ -26,87 +26,87 @@ def dedupe_lines(change_log: DataFrame) -> DataFrame:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
+    """Lines with their kind and, on header lines, the parsed header as one struct."""
     rest = F.substring(F.col("line"), len(HEADER_PREFIX) + 1, 1 << 30)
     fields = F.split(rest, r"\|", -1)
-    is_header_line = F.col("line").startswith(HEADER_PREFIX)
+    n = F.size(fields)
+    is_header = F.col("line").startswith(HEADER_PREFIX)
+    header = F.struct(
+        F.col("line_no").alias("header_line_no"),
+        (n >= 3).alias("valid"),
+        F.element_at(fields, 1).alias("commit_id"),
+        F.array_join(F.slice(fields, 2, F.greatest(n - 2, F.lit(0))), "|").alias("commit_author"),
+        F.element_at(fields, -1).alias("date_text"),
+    )
     return lines.select(
         "repo_name", "line_no", "line",
-        is_header_line.alias("is_header"),
-        (is_header_line & (F.size(fields) >= 3)).alias("valid_header"),
+        is_header.alias("is_header"),
         F.col("line").startswith(":").alias("is_file"),
+        F.when(is_header, header).alias("_header"),
         F.shiftright(F.col("line_no"), BUCKET_BITS).alias("bucket"),
     )
 
 
 def owned_lines(change_log: DataFrame) -> DataFrame:
-    """De-duplicated lines with ``header_line_no``: the nearest header at or above each line."""
+    """De-duplicated lines, each with ``owner``: the nearest header at or above it, as a struct
+    (header_line_no, valid, commit_id, commit_author, date_text).
+
+    The header travels with the window itself (the max of a struct led by its line number is the
+    latest header), so no join back to the headers is needed.
+    """
     lines = _classified(dedupe_lines(change_log))
-    header_no = F.when(F.col("is_header"), F.col("line_no"))
     in_bucket = Window.partitionBy("repo_name", "bucket").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("_own", F.max(header_no).over(in_bucket))
-    per_bucket = lines.groupBy("repo_name", "bucket").agg(F.max(header_no).alias("_bucket_last"))
+    lines = lines.withColumn("_own", F.max("_header").over(in_bucket))
+    per_bucket = lines.groupBy("repo_name", "bucket").agg(F.max("_header").alias("_bucket_last"))
     earlier = Window.partitionBy("repo_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("repo_name", "bucket", F.max("_bucket_last").over(earlier).alias("_carry"))
     return (
         lines.join(carry, ["repo_name", "bucket"], "left")
-        .withColumn("header_line_no", F.coalesce("_own", "_carry"))
+        .withColumn("owner", F.coalesce("_own", "_carry"))
         .drop("_own", "_carry")
     )
 
 
-def _headers(owned: DataFrame) -> DataFrame:
-    rest = F.substring(F.col("line"), len(HEADER_PREFIX) + 1, 1 << 30)
-    fields = F.split(rest, r"\|", -1)
-    n = F.size(fields)
-    author = F.array_join(F.slice(fields, 2, n - 2), "|")
-    return owned.where("valid_header").select(
-        "repo_name",
-        F.col("line_no").alias("header_line_no"),
-        F.element_at(fields, 1).alias("commit_id"),
-        author.alias("commit_author"),
-        parse_iso_instant(F.element_at(fields, -1)).alias("commit_date"),
-    )
+def _owner_columns() -> list:
+    return [
+        F.col("owner.commit_id").alias("commit_id"),
+        F.col("owner.commit_author").alias("commit_author"),
+        parse_iso_instant(F.col("owner.date_text")).alias("commit_date"),
+    ]
 
 
 def parse_change_log(change_log: DataFrame) -> DataFrame:
     """One row per commit header: repo_name, header_line_no, commit_id, commit_author, commit_date, n_files."""
     owned = owned_lines(change_log)
+    headers = owned.where(F.col("_header.valid")).select(
+        "repo_name", F.col("line_no").alias("header_line_no"), F.col("_header").alias("owner"))
     files = (
-        owned.where("is_file AND header_line_no IS NOT NULL")
-        .groupBy("repo_name", "header_line_no").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
-    )
-    return (
-        _headers(owned).join(files, ["repo_name", "header_line_no"], "left")
-        .select("repo_name", "header_line_no", "commit_id", "commit_author", "commit_date",
-                F.coalesce("n_files", F.lit(0)).cast("int").alias("n_files"))
+        owned.where(F.col("is_file") & F.col("owner.valid"))
+        .groupBy("repo_name", F.col("owner.header_line_no").alias("header_line_no"))
+        .agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     )
+    return headers.join(files, ["repo_name", "header_line_no"], "left").select(
+        "repo_name", "header_line_no", *_owner_columns(),
+        F.coalesce("n_files", F.lit(0)).cast("int").alias("n_files"))
 
 
 def explode_changes(change_log: DataFrame) -> DataFrame:
     """One row per file line under a valid header, with modes, ids, status and unquoted paths."""
-    owned = owned_lines(change_log)
-    headers = _headers(owned)
-    files = owned.where("is_file AND header_line_no IS NOT NULL")
-    meta = F.substring_index(F.col("line"), "\t", 1)
-    meta = F.substring(meta, 2, 1 << 30)
+    files = owned_lines(change_log).where(F.col("is_file") & F.col("owner.valid"))
+    meta = F.substring(F.substring_index(F.col("line"), "\t", 1), 2, 1 << 30)
     parts = F.split(meta, " ", -1)
     paths = F.split(F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "\t", 1)) + 2, 1 << 30),
                     "\t", -1)
     new_id = F.element_at(parts, 4)
-    parsed = files.select(
-        "repo_name", "line_no", "header_line_no",
+    return files.select(
+        "repo_name", "line_no", *_owner_columns(),
         F.element_at(parts, 5).alias("status"),
         F.element_at(parts, 1).alias("old_mode"),
         F.element_at(parts, 2).alias("new_mode"),
-        F.element_at(parts, 3).alias("old_id"),
-        F.when(new_id == ZERO_ID, F.lit(None)).otherwise(new_id).alias("blob_id"),
         unquote_git_path(F.element_at(paths, 1)).alias("old_path"),
         unquote_git_path(F.element_at(paths, -1)).alias("filepath"),
-    )
-    return parsed.join(headers, ["repo_name", "header_line_no"], "inner").select(
-        "repo_name", "line_no", "commit_id", "commit_author", "commit_date", "status", "old_mode",
-        "new_mode", "old_path", "filepath", "blob_id",
+        F.when(new_id == ZERO_ID, F.lit(None)).otherwise(new_id).alias("blob_id"),
     )
 
 
