@@ -45,7 +45,7 @@ def test_write_catalog_modes(spark, sf001):
 
 
 def test_discovery_run_laws(spark, sf001):
-    added = jobs.catalog_discovery_run(spark, sf001, keyword="web", seed=3).collect()
+    added = jobs.catalog_discovery_run(spark, sf001, keyword="cli", seed=3).collect()
     watch = spark.read.parquet(f"{sf001}/watchlist.parquet")
     urls = {r.url for r in watch.collect()}
     top = max(r.position for r in watch.collect())
