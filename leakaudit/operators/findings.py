@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from leakaudit.functions import findings as fx
 from leakaudit.operators import detection as det
 from leakaudit.operators import history as hist
+from leakaudit.operators.ordering import with_scalars
 from leakaudit.operators.rules import Rule
+from leakaudit.session import checkpointed
 from leakaudit.sources import changelog as cl
 
 DEFAULT_SEED = 20260301
@@ -62,16 +64,16 @@ class HistoryScan:
         With ``only_named_objects`` the object table is first cut to the ids this history names
         (a semi-join), so a scan of a few repositories reads only their objects' content.
         """
-        self.changes = self.changes.checkpoint(eager=True)
+        self.changes = checkpointed(self.changes)
         if only_named_objects:
             named = self.changes.where(F.col("blob_id").isNotNull()).select("blob_id").distinct()
             self.git_objects = self.git_objects.join(named, "blob_id", "left_semi")
             self.objects = hist.object_index(self.git_objects)
         self.wanted = cl.filter_changes(self.changes)
-        self.objects = self.objects.checkpoint(eager=True)
+        self.objects = checkpointed(self.objects)
         self.resolved = hist.resolve_contents(self.wanted, self.objects)
         key = (False, leak_check)
-        self._detections[key] = self.detections(leak_check=leak_check).checkpoint(eager=True)
+        self._detections[key] = checkpointed(self.detections(leak_check=leak_check))
         return self
 
     def leaking_detections(self) -> int:
@@ -261,3 +263,43 @@ def history_summary(scan: HistoryScan, findings: DataFrame) -> DataFrame:
         "repo_name", "files_scanned",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("versions_scanned", "skipped", "findings", "distinct_values", "high_findings")])
+
+
+def rule_hit_rates(detections: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per rule: detections, blobs hit, distinct values, and the share of scanned blobs it hits."""
+    scanned = texts.select("blob_id").distinct().agg(F.count(F.lit(1)).alias("_texts"))
+    per_rule = detections.groupBy("rule").agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.countDistinct("blob_id").alias("blobs"),
+        F.countDistinct("fingerprint").alias("distinct_values"))
+    return with_scalars(per_rule, scanned).select(
+        "rule", "detections", "blobs", "distinct_values",
+        (F.col("blobs") / F.col("_texts")).cast("double").alias("blob_share"))
+
+
+# Weights of the repository risk score: each live HIGH value, each value shared with another
+# repository, and each distinct value at all (a value can count under several weights).
+RISK_WEIGHTS = {"live_high": 5, "shared": 3, "distinct": 1}
+
+
+def repo_risk_score(repos: DataFrame, findings: DataFrame, removed: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per repository: distinct values, those still present at the latest version of their path,
+    live HIGH ones, those also found in other repositories, and a weighted score."""
+    values = findings.select("repo_name", "filepath", "rule", "fingerprint", "risk").distinct()
+    gone = removed.select("repo_name", "filepath", "rule", "fingerprint")
+    live = values.join(gone, ["repo_name", "filepath", "rule", "fingerprint"], "left_anti")
+    per_repo = values.groupBy("repo_name").agg(F.countDistinct("rule", "fingerprint").alias("distinct_values"))
+    live_repo = live.groupBy("repo_name").agg(
+        F.countDistinct("rule", "fingerprint").alias("live_values"),
+        F.countDistinct(F.when(F.col("risk") == "HIGH", F.struct("rule", "fingerprint"))).alias("live_high"))
+    shared_repo = (values.select("repo_name", "rule", "fingerprint").distinct()
+                   .join(shared.select("rule", "fingerprint"), ["rule", "fingerprint"], "left_semi")
+                   .groupBy("repo_name").agg(F.count(F.lit(1)).alias("shared_values")))
+    out = repos.join(per_repo, "repo_name", "left").join(live_repo, "repo_name", "left").join(
+        shared_repo, "repo_name", "left")
+    cols = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
+            ("distinct_values", "live_values", "live_high", "shared_values")}
+    score = (F.lit(RISK_WEIGHTS["live_high"]) * cols["live_high"]
+             + F.lit(RISK_WEIGHTS["shared"]) * cols["shared_values"]
+             + F.lit(RISK_WEIGHTS["distinct"]) * cols["distinct_values"])
+    return out.select("repo_name", *[v.alias(k) for k, v in cols.items()], score.cast("bigint").alias("risk_score"))

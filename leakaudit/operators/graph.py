@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leakaudit.session import checkpointed, require_checkpoint_dir
+
 CHECKPOINT_EVERY = 3
 
 
@@ -24,6 +26,8 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """(node, component) where component is the least node of each connected part."""
+    if checkpoint:
+        require_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().cache()
     edges = edges.select("src", "dst").cache()
     rounds = 0
@@ -40,10 +44,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
         jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         if checkpoint and rounds % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
+            jumped = checkpointed(jumped)
         else:
             jumped = jumped.cache()
         changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakaudit.session import checkpointed
 from leakaudit.functions.findings import DEFAULT_SALT
 from leakaudit.operators import detection as det
 from leakaudit.operators import findings as fnd
@@ -155,8 +156,8 @@ def shared_blob_components(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wanted = cl.filter_changes(cl.explode_changes(t.change_log)).where(F.col("blob_id").isNotNull())
     members = wanted.select(F.col("repo_name").alias("node"), "blob_id").distinct()
-    edges = graph.star_edges(members, "node", "blob_id").checkpoint(eager=True)
-    nodes = hist.repo_names(t.change_log).select(F.col("repo_name").alias("node")).checkpoint(eager=True)
+    edges = checkpointed(graph.star_edges(members, "node", "blob_id"))
+    nodes = checkpointed(hist.repo_names(t.change_log).select(F.col("repo_name").alias("node")))
     comps = graph.connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias("repo_name"), "component", "size")
@@ -244,3 +245,20 @@ def full_history_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-repository summary of a whole-history scan (no tables written)."""
     scan = _scan(spark, base).materialize()
     return fnd.history_summary(scan, scan.findings())
+
+
+def rule_hit_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How often each rule fires: detections, blobs hit, distinct values and the share of blobs hit,
+    to find noisy or silent rules."""
+    scan = _scan(spark, base)
+    return fnd.rule_hit_rates(scan.detections(), det.blob_texts(scan.git_objects))
+
+
+def repo_risk_score(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """One risk figure per repository from its distinct values, those still live at the latest version
+    of their path, live HIGH values and values shared with other repositories."""
+    scan = _scan(spark, base, salt=salt).materialize()
+    findings = scan.findings()
+    removed = fnd.removed_findings(findings, scan.changes, scan.detections())
+    shared = fnd.shared_secret_spread(findings)
+    return fnd.repo_risk_score(scan.repos, findings, removed, shared)

@@ -16,7 +16,7 @@ from leakaudit.operators import history as hist
 from leakaudit.operators import scans as sc
 from leakaudit.operators.ordering import global_index, with_scalars
 from leakaudit.operators.rules import all_rules, load_rules
-from leakaudit.session import dataset_dir, path_exists
+from leakaudit.session import checkpointed, dataset_dir, path_exists
 from leakaudit.sinks import render
 from leakaudit.sinks.tables import append_new_by_key, upsert
 from leakaudit.sources import reports as rp
@@ -60,7 +60,7 @@ def catalog_discovery_run(spark: SparkSession, base: str, keyword: str = "api",
     top = t.watchlist.agg(F.coalesce(F.max("position"), F.lit(-1)).alias("_max"))
     added = with_scalars(numbered, top).select(
         (F.col("_max") + F.col("arrival") + 1).cast("bigint").alias("position"), "name", "url", "status")
-    added = added.checkpoint(eager=True)
+    added = checkpointed(added)
     _catalog_now(spark, base)
     appended = append_new_by_key(spark, added, catalog_table(spark, base), "url")
     spark.sparkContext.setJobDescription(f"catalog discovery added {appended} targets")
@@ -71,7 +71,7 @@ def catalog_curation_run(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild the catalog from the top-starred repositories of five languages and overwrite it."""
     t = Tables(spark, base)
     items = search.flatten_search_pages(t.search_pages)
-    curated = cat.curate_catalog(cat.top_by_language(cat.candidates(items))).checkpoint(eager=True)
+    curated = checkpointed(cat.curate_catalog(cat.top_by_language(cat.candidates(items))))
     curated.write.mode("overwrite").parquet(catalog_table(spark, base))
     return spark.read.parquet(catalog_table(spark, base)).select(*cat.CATALOG_COLUMNS)
 
@@ -117,8 +117,8 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     findings, quarantine, the day's report, and finally the advanced cursor."""
     t = Tables(spark, base)
     rules = all_rules(load_rules(spark, t.scan_rules))
-    cursor = cat.saved_cursor(t.cursor_history).checkpoint(eager=True)
-    batch = cat.rotate_batch(cat.read_catalog(t.watchlist), cursor, count).checkpoint(eager=True)
+    cursor = checkpointed(cat.saved_cursor(t.cursor_history))
+    batch = checkpointed(cat.rotate_batch(cat.read_catalog(t.watchlist), cursor, count))
     run_id = cursor.first()["last_run"] + 1
     names = batch.select(F.col("name").alias("repo_name")).distinct()
     # the batch holds at most `count` rows, so its names are broadcast to prune history before any work
@@ -183,7 +183,7 @@ def daily_rollup_run(spark: SparkSession, base: str, as_of: str = "2026-05-17")
     raw = Tables(spark, base).scan_outputs
     outputs = so.dedupe_scan_outputs(raw)
     results = sc.scan_results(outputs, keep_size_text=True)
-    day = sc.ledger_line(sc.previous_day(sc.daily_totals(results), as_of)).checkpoint(eager=True)
+    day = checkpointed(sc.ledger_line(sc.previous_day(sc.daily_totals(results), as_of)))
     if day.isEmpty():
         return day
     out = dataset_dir(spark, base, "rollup")

@@ -57,6 +57,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder for ``DataFrame.checkpoint``, taken from the session.
+
+    A ``spark.checkpoint.dir`` set on the session after start-up is handed to the context; when none
+    is configured the job stops with a clear message instead of writing to local disk.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    if not conf:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs cut lineage with checkpoints there")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df):
+    """``df`` materialized in the session's reliable checkpoint folder, with its lineage cut."""
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder under which jobs write their tables."""
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)

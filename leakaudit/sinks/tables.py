@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leakaudit.session import path_exists
+from leakaudit.session import checkpointed, path_exists
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,12 +25,12 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
     New rows are materialized once (checkpoint) so their plan is not run twice; rows of one partition
     value are spread over tasks by key, so a large partition is written in parallel.
     """
-    fresh = new_rows.checkpoint(eager=True).withColumn("_prio", F.lit(1))
+    fresh = checkpointed(new_rows).withColumn("_prio", F.lit(1))
     if path_exists(spark, path):
         touched = fresh.select(partition_by).distinct()
         existing = spark.read.parquet(path).join(touched, partition_by, "left_semi").select(*new_rows.columns)
         merged = _latest_per_key(existing.withColumn("_prio", F.lit(0)).unionByName(fresh), keys)
-        merged = merged.checkpoint(eager=True)
+        merged = checkpointed(merged)
     else:
         merged = _latest_per_key(fresh, keys)
     (merged.repartition(partition_by, *keys).write.mode("overwrite")
@@ -48,7 +48,7 @@ def append_new_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str)
     """
     if path_exists(spark, path):
         rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     n = rows.count()
     if n > 0:
         rows.write.mode("append").parquet(path)

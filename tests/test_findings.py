@@ -178,3 +178,35 @@ def test_shared_blob_components(spark, case):
     want = {r: (min(groups[c]), len(groups[c])) for r, c in comp.items()}
     got = {r.repo_name: (r.component, r.size) for r in history.shared_blob_components(spark, base).collect()}
     assert got == want
+
+
+def test_rule_hit_rates(spark, case):
+    base, _, _, dets, _ = case
+    n_texts = len(brute.texts(base))
+    want = {}
+    for rule, g in dets.groupby("rule"):
+        want[rule] = (len(g), g.blob_id.nunique(), g.value.nunique(), round(g.blob_id.nunique() / n_texts, 9))
+    got = {r.rule: (r.detections, r.blobs, r.distinct_values, round(r.blob_share, 9))
+           for r in history.rule_hit_rates(spark, base).collect()}
+    assert got == want
+
+
+def test_repo_risk_score(spark, case):
+    base, _, changes, dets, findings = case
+    removed = {(r.repo_name, r.filepath, r.rule, r.fingerprint) for r in history.removed_findings(spark, base).collect()}
+    shared = {(r.rule, r.fingerprint) for r in history.shared_secret_spread(spark, base).collect()}
+    repos = set(duck(base).sql("SELECT DISTINCT repo_name FROM change_log").df().repo_name)
+    want = {}
+    for repo in repos:
+        g = findings[findings.repo_name == repo]
+        values = {(r.rule, brute.fingerprint(r.value)) for r in g.itertuples()}
+        live = {(r.rule, brute.fingerprint(r.value), r.risk) for r in g.itertuples()
+                if (repo, r.filepath, r.rule, brute.fingerprint(r.value)) not in removed}
+        live_values = {(a, b) for a, b, _ in live}
+        live_high = {(a, b) for a, b, c in live if c == "HIGH"}
+        shared_values = values & shared
+        score = 5 * len(live_high) + 3 * len(shared_values) + len(values)
+        want[repo] = (len(values), len(live_values), len(live_high), len(shared_values), score)
+    got = {r.repo_name: (r.distinct_values, r.live_values, r.live_high, r.shared_values, r.risk_score)
+           for r in history.repo_risk_score(spark, base).collect()}
+    assert got == want
