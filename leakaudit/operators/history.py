@@ -14,11 +14,15 @@ def object_index(git_objects: DataFrame) -> DataFrame:
     Only these few columns are de-duplicated (copies share an id), so object content never crosses
     the network for a lookup.
     """
-    text_len = F.length(decode_utf8_dropping_invalid(F.col("content")))
+    raw = F.col("content").cast("string")
+    # only content with invalid bytes needs decoding to know whether any text is left
+    empty = (F.when(F.length(F.col("content")) == 0, F.lit(True))
+             .when(F.is_valid_utf8(raw), F.lit(False))
+             .otherwise(F.length(decode_utf8_dropping_invalid(F.col("content"))) == 0))
     return (
         git_objects.select(
             "blob_id", "obj_type", "size",
-            F.when(F.col("obj_type") == "blob", text_len == 0).alias("text_empty"),
+            F.when(F.col("obj_type") == "blob", empty).alias("text_empty"),
         )
         .groupBy("blob_id")
         .agg(F.first("obj_type").alias("obj_type"), F.first("size").alias("size"),
