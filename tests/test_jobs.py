@@ -87,3 +87,17 @@ def test_report_archive_import(spark, sf001):
 
     want = _rows(rp.archive_daily_totals(rp.parse_daily_reports(read_table(spark, sf001, "daily_reports"))))
     assert got == want
+
+
+def test_written_findings_pass_an_independent_audit(spark, sf001):
+    from leakaudit.operators import findings as fnd
+    from leakaudit.operators.rules import all_rules, load_rules
+    from leakaudit.sources.tables import Tables
+
+    jobs.full_history_audit(spark, sf001)
+    written = spark.read.parquet(dataset_dir(spark, sf001, "audit", "findings"))
+    t = Tables(spark, sf001)
+    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, all_rules(load_rules(spark, t.scan_rules)))
+    row = fnd.audit_masking(written, scan.detections(keep_value=True)).first()
+    assert row.rows_checked == written.count() > 0
+    assert row.leaks == 0
