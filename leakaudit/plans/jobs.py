@@ -18,7 +18,7 @@ from leakaudit.operators.ordering import global_index, with_scalars
 from leakaudit.operators.rules import all_rules, load_rules
 from leakaudit.session import checkpointed, dataset_dir, path_exists
 from leakaudit.sinks import render
-from leakaudit.sinks.tables import append_new_by_key, upsert
+from leakaudit.sinks.tables import append_new_by_key, read_or_empty, upsert
 from leakaudit.sources import reports as rp
 from leakaudit.sources import scan_outputs as so
 from leakaudit.sources import search
@@ -127,10 +127,11 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     _check_masking(scan)
     out = dataset_dir(spark, base, "runs")
     findings = scan.findings().withColumn("run_id", F.lit(run_id).cast("bigint"))
-    upsert(spark, findings.drop("fingerprint"), f"{out}/findings", ["run_id", "repo_name", "line_no", "rule", "start"], "run_id")
+    findings = findings.drop("fingerprint")
+    upsert(spark, findings, f"{out}/findings", ["run_id", "repo_name", "line_no", "rule", "start"], "run_id")
     quarantined = hist.quarantine(scan.resolved).withColumn("run_id", F.lit(run_id).cast("bigint"))
     upsert(spark, quarantined, f"{out}/quarantine", ["run_id", "repo_name", "line_no"], "run_id")
-    written = spark.read.parquet(f"{out}/findings").where(F.col("run_id") == run_id)
+    written = read_or_empty(spark, f"{out}/findings", findings).where(F.col("run_id") == run_id)
     per_repo = (
         hist.files_scanned(scan.repos, scan.wanted)
         .join(fnd.finding_counts(scan.repos, written), "repo_name", "left")
@@ -151,7 +152,7 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     n = cat.catalog_size(t.watchlist)
     new_cursor = cat.advance_cursor(cursor, n, count)
     upsert(spark, new_cursor.withColumn("saved_at", F.current_timestamp()), f"{out}/cursor", ["run_id"], "run_id")
-    return spark.read.parquet(f"{out}/results").where(F.col("run_id") == run_id).select(
+    return read_or_empty(spark, f"{out}/results", results).where(F.col("run_id") == run_id).select(
         "slot", "name", "url", "files_scanned", "findings", "branches_count", "repo_size_bytes")
 
 
@@ -175,7 +176,7 @@ def scan_output_ingest(spark: SparkSession, base: str) -> DataFrame:
     found = so.normalize_findings(outputs).select(*so.NORMALIZED_COLUMNS, "scanned_at").withColumn(
         "day", utc_date(F.col("scanned_at"))).drop("scanned_at")
     upsert(spark, found, f"{out}/findings", ["run_id", "slot", "finding_index"], "day")
-    return spark.read.parquet(f"{out}/scans").select(*SCANS_COLUMNS)
+    return read_or_empty(spark, f"{out}/scans", scans).select(*SCANS_COLUMNS)
 
 
 def daily_rollup_run(spark: SparkSession, base: str, as_of: str = "2026-05-17") -> DataFrame:
@@ -201,7 +202,7 @@ def summary_ledger_table(spark: SparkSession, base: str) -> DataFrame:
     lines = sc.ledger_line(sc.daily_totals(results)).select("date", "line")
     path = dataset_dir(spark, base, "ledger")
     upsert(spark, lines, path, ["date"], "date")
-    return spark.read.parquet(path).select("date", "line").orderBy("date")
+    return read_or_empty(spark, path, lines).select("date", "line").orderBy("date")
 
 
 # --- report archive -----------------------------------------------------------------------------
@@ -210,9 +211,9 @@ def report_archive_import(spark: SparkSession, base: str) -> DataFrame:
     """Turn archived daily reports into daily totals, writing the parsed blocks as imported scans."""
     parsed = rp.parse_daily_reports(Tables(spark, base).daily_reports)
     out = dataset_dir(spark, base, "archive")
-    upsert(spark, parsed.withColumn("source_report_id", F.col("report_id")), f"{out}/scans",
-           ["report_id", "block"], "report_date")
-    imported = spark.read.parquet(f"{out}/scans").select(*rp.PARSED_COLUMNS)
+    blocks = parsed.withColumn("source_report_id", F.col("report_id"))
+    upsert(spark, blocks, f"{out}/scans", ["report_id", "block"], "report_date")
+    imported = read_or_empty(spark, f"{out}/scans", blocks).select(*rp.PARSED_COLUMNS)
     return rp.archive_daily_totals(imported)
 
 

@@ -25,7 +25,10 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
     New rows are materialized once (checkpoint) so their plan is not run twice; rows of one partition
     value are spread over tasks by key, so a large partition is written in parallel.
     """
-    fresh = checkpointed(new_rows).withColumn("_prio", F.lit(1))
+    fresh = checkpointed(new_rows)
+    if fresh.isEmpty():
+        return
+    fresh = fresh.withColumn("_prio", F.lit(1))
     if path_exists(spark, path):
         touched = fresh.select(partition_by).distinct()
         existing = spark.read.parquet(path).join(touched, partition_by, "left_semi").select(*new_rows.columns)
@@ -53,3 +56,14 @@ def append_new_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str)
     if n > 0:
         rows.write.mode("append").parquet(path)
     return n
+
+
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, or an empty DataFrame shaped like ``like`` when nothing was written yet."""
+    if path_exists(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except Exception as err:  # a folder without data files has no schema to read
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+    return spark.createDataFrame([], like.schema)

@@ -24,7 +24,7 @@ from leakaudit.operators import findings as fnd
 from leakaudit.operators import history as hist
 from leakaudit.operators import scans as sc
 from leakaudit.operators.rules import all_rules, load_rules
-from leakaudit.session import checkpoint_root, dataset_dir, path_exists
+from leakaudit.session import checkpoint_root, checkpointed, dataset_dir, path_exists
 from leakaudit.sinks.tables import append_new_by_key, upsert
 from leakaudit.sources import changelog as cl
 from leakaudit.sources import scan_outputs as so
@@ -203,15 +203,21 @@ def _as_union(df: DataFrame, kind: str) -> DataFrame:
 
 def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None, seed: int = fnd.DEFAULT_SEED) -> StreamingQuery:
-    """Incremental history scan: objects are scanned once when they arrive (only masked detections are
-    kept), log lines are accumulated, and findings not yet written are appended keyed by
-    (repo_name, line_no, rule, start), so a late file line, header or object still yields its
-    findings exactly once."""
+    """Incremental history scan.
+
+    Each micro-batch: new log lines are appended to a lines table; new objects are scanned once and
+    only their masked detections are kept; the changed paths of repositories that received lines are
+    re-derived and upserted; then findings are recomputed only for the versions of those
+    repositories and the versions naming newly arrived objects, and rows that are new or changed are
+    upserted by (repo_name, line_no, rule, start). Work per batch follows what arrived, not the whole
+    history, and a line, header or object arriving late still yields its findings exactly once.
+    """
     rules = all_rules(load_rules(spark, Tables(spark, base).scan_rules))
     lines = _as_union(stream_table(spark, base, "change_log", max_files_per_trigger), "line")
     objects = _as_union(stream_table(spark, base, "git_objects", max_files_per_trigger), "object")
     both = lines.unionByName(objects)
-    lines_path, objects_path, dets_path, sink = (f"{out}/lines", f"{out}/objects", f"{out}/detections", f"{out}/findings")
+    lines_path, objects_path, dets_path = f"{out}/lines", f"{out}/objects", f"{out}/detections"
+    changes_path, sink = f"{out}/changes", f"{out}/findings"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -223,17 +229,22 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
         dets = det.detect(det.blob_texts(new_objects), rules, context=True, synthetic_seed=seed)
         fnd.scored(s, dets, rules).select("blob_id", "rule", "start", "line_num", "match", "context", "risk") \
             .write.mode("append").parquet(dets_path)
+        touched_repos = checkpointed(new_lines.select("repo_name").distinct())
+        new_ids = checkpointed(new_objects.select("blob_id").distinct())
         batch.unpersist()
-        if not path_exists(s, lines_path) or not path_exists(s, objects_path):
+        if not touched_repos.isEmpty():
+            repo_lines = s.read.parquet(lines_path).join(touched_repos, "repo_name", "left_semi")
+            refreshed = cl.explode_changes(repo_lines).withColumn(
+                "bucket", F.pmod(F.xxhash64("repo_name"), F.lit(64)))
+            upsert(s, refreshed, changes_path, ["repo_name", "line_no"], "bucket")
+        if not all(path_exists(s, p) for p in (changes_path, objects_path, dets_path)):
             return
-        all_lines = s.read.parquet(lines_path)
+        changes = s.read.parquet(changes_path).drop("bucket")
+        candidates = changes.join(touched_repos, "repo_name", "left_semi").unionByName(
+            changes.join(new_ids, "blob_id", "left_semi")).dropDuplicates(["repo_name", "line_no"])
         index = s.read.parquet(objects_path).dropDuplicates(["blob_id"])
-        known = s.read.parquet(dets_path).dropDuplicates(["blob_id", "rule", "start"]) if path_exists(s, dets_path) \
-            else None
-        if known is None:
-            return
-        wanted = cl.filter_changes(cl.explode_changes(all_lines))
-        scanned = hist.resolve_contents(wanted, index).where(F.col("skip_reason").isNull())
+        known = s.read.parquet(dets_path).dropDuplicates(["blob_id", "rule", "start"])
+        scanned = hist.resolve_contents(cl.filter_changes(candidates), index).where(F.col("skip_reason").isNull())
         found = scanned.select("repo_name", "line_no", "commit_id", "filepath", "blob_id").join(known, "blob_id")
         upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"])
 
