@@ -21,8 +21,10 @@ BUCKET_BITS = 16  # 65,536 line numbers per bucket
 
 
 def dedupe_lines(change_log: DataFrame) -> DataFrame:
-    """Rows equal in (repo_name, line_no) are copies of one line."""
-    return change_log.dropDuplicates(["repo_name", "line_no"])
+    """Rows equal in (repo_name, line_no) are copies of one line; rows without a repository, a line
+    number or a line carry no history and are left out."""
+    present = F.col("repo_name").isNotNull() & F.col("line_no").isNotNull() & F.col("line").isNotNull()
+    return change_log.where(present).dropDuplicates(["repo_name", "line_no"])
 
 
 def _classified(lines: DataFrame) -> DataFrame:
