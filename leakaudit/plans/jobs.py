@@ -7,6 +7,8 @@ writes are keyed upserts, keyed appends or overwrites of the partitions the run
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,31 +28,40 @@ from leakaudit.sources.tables import Tables
 from leakaudit.functions.timefmt import utc_date
 
 
+log = logging.getLogger(__name__)
+
+
 class MaskingLeakError(RuntimeError):
     """Raised when a written output still holds a raw detected value."""
 
 
 # --- catalog ------------------------------------------------------------------------------------
 
-def catalog_table(spark: SparkSession, base: str) -> str:
-    return dataset_dir(spark, base, "catalog")
+def catalog_table(spark: SparkSession, base: str, name: str = "catalog") -> str:
+    """Default location of a persisted catalog for the inputs under ``base``.
 
+    Each catalog job keeps its own table unless the caller passes one ``catalog_path`` to all of them,
+    so running one job never changes what another returns.
+    """
+    return dataset_dir(spark, base, name)
 
-def _catalog_now(spark: SparkSession, base: str) -> DataFrame:
+
+def _catalog_now(spark: SparkSession, base: str, path: str) -> DataFrame:
     """The persisted catalog, imported from the watchlist on first use."""
-    path = catalog_table(spark, base)
     if not path_exists(spark, path):
         Tables(spark, base).watchlist.select(*cat.CATALOG_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*cat.CATALOG_COLUMNS)
 
 
 def catalog_discovery_run(spark: SparkSession, base: str, keyword: str = "api", seed: int = 0, n: int = 20,
-                          k: int = 100) -> DataFrame:
+                          k: int = 100, catalog_path: str | None = None) -> DataFrame:
     """Search recent repositories by keyword, sample n, append the unseen ones to the catalog.
 
     Sampling comes before de-duplication, as in the original process, so fewer than n may be added.
-    The catalog is written only when something was added; the added rows are returned.
+    The catalog is written only when something was added; the added rows are returned and their
+    number is logged.
     """
+    path = catalog_path or catalog_table(spark, base, "discovered_catalog")
     t = Tables(spark, base)
     items = search.flatten_search_pages(t.search_pages)
     picked = cat.sample_targets(cat.search_recent(cat.candidates(items), keyword, k), n, seed)
@@ -61,33 +72,36 @@ def catalog_discovery_run(spark: SparkSession, base: str, keyword: str = "api",
     added = with_scalars(numbered, top).select(
         (F.col("_max") + F.col("arrival") + 1).cast("bigint").alias("position"), "name", "url", "status")
     added = checkpointed(added)
-    _catalog_now(spark, base)
-    appended = append_new_by_key(spark, added, catalog_table(spark, base), "url")
-    spark.sparkContext.setJobDescription(f"catalog discovery added {appended} targets")
+    _catalog_now(spark, base, path)
+    appended = append_new_by_key(spark, added, path, "url")
+    log.info("catalog discovery added %d targets to %s", appended, path)
     return added
 
 
-def catalog_curation_run(spark: SparkSession, base: str) -> DataFrame:
+def catalog_curation_run(spark: SparkSession, base: str, catalog_path: str | None = None) -> DataFrame:
     """Rebuild the catalog from the top-starred repositories of five languages and overwrite it."""
+    path = catalog_path or catalog_table(spark, base, "curated_catalog")
     t = Tables(spark, base)
     items = search.flatten_search_pages(t.search_pages)
     curated = checkpointed(cat.curate_catalog(cat.top_by_language(cat.candidates(items))))
-    curated.write.mode("overwrite").parquet(catalog_table(spark, base))
-    return spark.read.parquet(catalog_table(spark, base)).select(*cat.CATALOG_COLUMNS)
+    curated.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*cat.CATALOG_COLUMNS)
 
 
-def write_catalog(spark: SparkSession, base: str, mode: str = "discovery") -> DataFrame:
+def write_catalog(spark: SparkSession, base: str, mode: str = "discovery", catalog_path: str | None = None) -> DataFrame:
     """Persist the catalog: discovery appends only new targets (skipping the write when there are
     none); curation replaces the table. Returns the table as read back."""
+    path = catalog_path or catalog_table(spark, base)
     if mode == "curation":
-        return catalog_curation_run(spark, base)
+        return catalog_curation_run(spark, base, catalog_path=path)
     t = Tables(spark, base)
-    current = _catalog_now(spark, base)
+    current = _catalog_now(spark, base, path)
     items = search.flatten_search_pages(t.search_pages)
     additions = cat.new_targets(cat.arrival_order(cat.project_targets(items), items), current)
     merged_new = cat.merge_catalog(current, additions).join(current.select("url"), "url", "left_anti")
-    append_new_by_key(spark, merged_new.select(*cat.CATALOG_COLUMNS), catalog_table(spark, base), "url")
-    return spark.read.parquet(catalog_table(spark, base)).select(*cat.CATALOG_COLUMNS)
+    appended = append_new_by_key(spark, merged_new.select(*cat.CATALOG_COLUMNS), path, "url")
+    log.info("catalog write added %d targets to %s", appended, path)
+    return spark.read.parquet(path).select(*cat.CATALOG_COLUMNS)
 
 
 # --- history ------------------------------------------------------------------------------------

@@ -42,6 +42,10 @@ def test_write_catalog_modes(spark, sf001):
     assert first == second == _rows(catalog.merge_catalog(spark, sf001))
     curated = _rows(jobs.write_catalog(spark, sf001, mode="curation"))
     assert curated == _rows(catalog.curate_catalog(spark, sf001))
+    assert _rows(jobs.catalog_curation_run(spark, sf001)) == curated
+    # the curation job keeps its own table by default, so discovery output is unchanged
+    jobs.write_catalog(spark, sf001, catalog_path=dataset_dir(spark, sf001, "fresh_catalog"))
+    assert _rows(jobs.write_catalog(spark, sf001, catalog_path=dataset_dir(spark, sf001, "fresh_catalog"))) == first
 
 
 def test_discovery_run_laws(spark, sf001):
