@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakaudit.session import checkpointed
+from leakaudit.session import checkpointed, dataset_dir
 from leakaudit.functions.findings import DEFAULT_SALT
 from leakaudit.operators import detection as det
 from leakaudit.operators import findings as fnd
@@ -18,6 +18,10 @@ from leakaudit.sources.tables import Tables
 DETECTION_COLUMNS = ["blob_id", "rule", "start", "length", "line_num"]
 
 
+class MaskingLeakError(RuntimeError):
+    """Raised when a masked output still holds a raw detected value."""
+
+
 def _rules(spark: SparkSession, base: str):
     return load_rules(spark, Tables(spark, base).scan_rules)
 
@@ -118,8 +122,10 @@ def resolve_contents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_inputs(spark: SparkSession, base: str) -> DataFrame:
-    """The versions a history scan cannot read, with the reason."""
-    return hist.quarantine(resolve_contents(spark, base))
+    """The versions a history scan cannot read, with the reason, written to their own table."""
+    path = dataset_dir(spark, base, "quarantine")
+    hist.quarantine(resolve_contents(spark, base)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def files_scanned(spark: SparkSession, base: str) -> DataFrame:
@@ -237,8 +243,10 @@ def audit_masking(spark: SparkSession, base: str) -> DataFrame:
     detected in the same blob. The check runs inside the scan stage, next to the raw values, so
     they never leave it; each row inherits the verdict of the detection it was built from."""
     rows = _scan(spark, base).findings(leak_check=True)
-    return rows.agg(F.count(F.lit(1)).alias("rows_checked"),
-                    F.count_if(F.col("leaks")).alias("leaks"))
+    result = rows.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(F.col("leaks")).alias("leaks")).first()
+    if result["leaks"]:
+        raise MaskingLeakError(f"{result['leaks']} of {result['rows_checked']} history-scan rows hold a raw value")
+    return spark.createDataFrame([(result["rows_checked"], result["leaks"])], "rows_checked bigint, leaks bigint")
 
 
 def full_history_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakaudit.operators import catalog as cat
@@ -18,6 +18,7 @@ from leakaudit.operators import history as hist
 from leakaudit.operators import scans as sc
 from leakaudit.operators.ordering import global_index, with_scalars
 from leakaudit.operators.rules import all_rules, load_rules
+from leakaudit.plans.history import MaskingLeakError
 from leakaudit.session import checkpointed, dataset_dir, path_exists
 from leakaudit.sinks import render
 from leakaudit.sinks.tables import append_new_by_key, read_or_empty, upsert
@@ -31,8 +32,6 @@ from leakaudit.functions.timefmt import utc_date
 log = logging.getLogger(__name__)
 
 
-class MaskingLeakError(RuntimeError):
-    """Raised when a written output still holds a raw detected value."""
 
 
 # --- catalog ------------------------------------------------------------------------------------
@@ -163,6 +162,8 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
         .withColumn("run_id", F.lit(run_id).cast("bigint"))
     )
     upsert(spark, results, f"{out}/results", ["run_id", "slot"], "run_id")
+    _write_run_report(spark, read_or_empty(spark, f"{out}/results", results).where(F.col("run_id") == run_id),
+                      written, f"{out}/reports/run_id={run_id}")
     n = cat.catalog_size(t.watchlist)
     new_cursor = cat.advance_cursor(cursor, n, count)
     upsert(spark, new_cursor.withColumn("saved_at", F.current_timestamp()), f"{out}/cursor", ["run_id"], "run_id")
@@ -170,6 +171,27 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
         "slot", "name", "url", "files_scanned", "findings", "branches_count", "repo_size_bytes")
 
 
+def _write_run_report(spark: SparkSession, slots: DataFrame, findings: DataFrame, path: str) -> None:
+    """The run's part of the day's report: per slot its url, metrics and masked finding blocks.
+
+    Each run writes its own file under the day, so several runs a day append rather than replace.
+    Durations are not known from the tables and print as Unknown.
+    """
+    from leakaudit.functions.text import human_size
+
+    view = slots.select(
+        "run_id", "slot", F.col("name").alias("repo_name"), F.col("url").alias("repo_url"),
+        F.current_timestamp().alias("scanned_at"), F.lit("ok").alias("status"), "files_scanned", "branches_count",
+        human_size(F.col("repo_size_bytes")).alias("size_text"),
+        F.lit(None).cast("decimal(12,2)").alias("scan_duration"), "findings")
+    order = Window.partitionBy("slot").orderBy("line_no", "rule", "start")
+    per_slot = findings.join(slots.select("slot", F.col("name").alias("repo_name")), "repo_name").select(
+        "run_id", "slot", (F.row_number().over(order) - 1).alias("finding_index"), "rule", "filepath", "risk",
+        "score", "confidence", "line_num", "commit_id", "commit_author", "commit_date", "match", "context",
+        "suggestion")
+    render.write_documents(render.render_daily_report(view, per_slot), path)
+
+
 # --- scanner outputs ----------------------------------------------------------------------------
 
 SCANS_COLUMNS = sc.SCAN_RESULT_COLUMNS
@@ -210,13 +232,30 @@ def daily_rollup_run(spark: SparkSession, base: str, as_of: str = "2026-05-17")
     return day.select("date", "repos", "files", "findings", "duration", "line")
 
 
+LEDGER_HEADER = "| Date | Repositories | Files | Findings | Duration |\n|---|---|---|---|---|"
+
+
 def summary_ledger_table(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert every day's ledger line by date and return the ledger ordered by date."""
+    """Upsert every day's ledger line by date, rewrite the ledger document (one header line, then the
+    lines in date order) and return the ledger rows."""
     results = sc.results_from_raw(Tables(spark, base).scan_outputs)
     lines = sc.ledger_line(sc.daily_totals(results)).select("date", "line")
     path = dataset_dir(spark, base, "ledger")
     upsert(spark, lines, path, ["date"], "date")
-    return read_or_empty(spark, path, lines).select("date", "line").orderBy("date")
+    ledger = read_or_empty(spark, path, lines).select("date", "line")
+    write_ledger_document(ledger, dataset_dir(spark, base, "ledger_document"))
+    return ledger
+
+
+def write_ledger_document(ledger: DataFrame, path: str) -> None:
+    """The ledger as one Markdown file: a single header line, then one line per day in date order.
+
+    One row per day is small (a line per calendar day), so the document is written by one task.
+    """
+    header = ledger.sparkSession.createDataFrame([(0, None, LEDGER_HEADER)], "part int, date date, line string")
+    body = ledger.select(F.lit(1).alias("part"), "date", "line")
+    (header.unionByName(body).repartition(1).sortWithinPartitions("part", "date").select("line")
+     .write.mode("overwrite").text(path))
 
 
 # --- report archive -----------------------------------------------------------------------------

@@ -105,3 +105,18 @@ def test_written_findings_pass_an_independent_audit(spark, sf001):
     row = fnd.audit_masking(written, scan.detections(keep_value=True)).first()
     assert row.rows_checked == written.count() > 0
     assert row.leaks == 0
+
+
+def test_daily_scan_run_writes_its_report(spark, sf001):
+    jobs.daily_scan_run(spark, sf001)
+    text = "\n".join(r.value for r in spark.read.text(dataset_dir(spark, sf001, "runs", "reports")).collect())
+    assert text.startswith("# Daily Secret Scan Report - ")
+    assert text.count("\n### ") + text.startswith("### ") == 20
+
+
+def test_summary_ledger_document_has_one_header(spark, sf001):
+    rows = jobs.summary_ledger_table(spark, sf001).collect()
+    jobs.summary_ledger_table(spark, sf001)
+    lines = [r.value for r in spark.read.text(dataset_dir(spark, sf001, "ledger_document")).collect()]
+    assert lines[0].startswith("| Date |") and lines[1].startswith("|---")
+    assert lines[2:] == [r.line for r in sorted(rows, key=lambda r: r.date)]
