@@ -153,39 +153,71 @@ def pseudonymize_authors(commits: DataFrame, salt: str = fx.DEFAULT_SALT) -> Dat
 MONTH_SECONDS = 30 * 86400
 
 
-def previous_versions(changes: DataFrame) -> DataFrame:
-    """For each dated (repo, path, commit) key, the previous key's object id, if any.
+def neighbour_versions(changes: DataFrame) -> DataFrame:
+    """For each dated (repo, path, commit) key: the previous key's object id, and the next key.
 
-    The previous version of a path is the version with the greatest (commit_date, commit_id)
-    strictly below. Keys are cut into month buckets so no window spans a whole path's history:
-    inside a bucket ``lag`` finds it; the first key of a bucket takes the last key of the nearest
-    earlier bucket from a small per-bucket table.
+    Versions of a path are ordered by (commit_date, commit_id). Keys are cut into month buckets so no
+    window spans a whole path's history: inside a bucket ``lag``/``lead`` find the neighbours; the
+    first and last keys of a bucket take them from the nearest earlier or later bucket through a
+    small per-bucket table.
     """
     keyed = (
         changes.where(F.col("commit_date").isNotNull())
         .groupBy("repo_name", "filepath", "commit_date", "commit_id")
         .agg(F.min_by("blob_id", "line_no").alias("blob_id"))
         .withColumn("bucket", F.floor(F.unix_seconds("commit_date") / MONTH_SECONDS))
+        .withColumn("_key", F.struct("commit_date", "commit_id"))
     )
-    order = ["commit_date", "commit_id"]
-    in_bucket = Window.partitionBy("repo_name", "filepath", "bucket").orderBy(*order)
-    keyed = keyed.withColumn("_has_prev", F.row_number().over(in_bucket) > 1).withColumn(
-        "_prev_blob", F.lag("blob_id").over(in_bucket))
-    last_of_bucket = keyed.groupBy("repo_name", "filepath", "bucket").agg(
-        F.max_by("blob_id", F.struct(*order)).alias("_last_blob"))
+    in_bucket = Window.partitionBy("repo_name", "filepath", "bucket").orderBy("_key")
+    keyed = (keyed.withColumn("_has_prev", F.row_number().over(in_bucket) > 1)
+             .withColumn("_prev_blob", F.lag("blob_id").over(in_bucket))
+             .withColumn("_next_key", F.lead("_key").over(in_bucket)))
+    ends = keyed.groupBy("repo_name", "filepath", "bucket").agg(
+        F.max_by("blob_id", "_key").alias("_last_blob"), F.min("_key").alias("_first_key"))
     by_bucket = Window.partitionBy("repo_name", "filepath").orderBy("bucket")
-    carry = last_of_bucket.select(
+    carry = ends.select(
         "repo_name", "filepath", "bucket",
         F.lag("_last_blob").over(by_bucket).alias("_carry_blob"),
         (F.row_number().over(by_bucket) > 1).alias("_carry_has"),
+        F.lead("_first_key").over(by_bucket).alias("_carry_next"),
     )
+    nxt = F.coalesce(F.col("_next_key"), F.col("_carry_next"))
     return keyed.join(carry, ["repo_name", "filepath", "bucket"], "left").select(
         "repo_name", "filepath", "commit_date", "commit_id",
         F.when(F.col("_has_prev"), F.lit(True)).otherwise(F.col("_carry_has")).alias("has_previous"),
         F.when(F.col("_has_prev"), F.col("_prev_blob")).otherwise(F.col("_carry_blob")).alias("previous_blob"),
+        nxt["commit_date"].alias("next_date"), nxt["commit_id"].alias("next_commit"),
     )
 
 
+def previous_versions(changes: DataFrame) -> DataFrame:
+    """For each dated (repo, path, commit) key, the previous key's object id, if any."""
+    return neighbour_versions(changes).select(
+        "repo_name", "filepath", "commit_date", "commit_id", "has_previous", "previous_blob")
+
+
+def secret_lifetime(findings: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
+    """How long each value stayed in each path: first sighting, the version that dropped it after its
+    last sighting (null while it is still present), and the days exposed up to that version or as_of."""
+    dated = findings.where(F.col("commit_date").isNotNull())
+    groups = dated.groupBy("repo_name", "filepath", "rule", "fingerprint").agg(
+        F.min("commit_date").alias("first_seen"),
+        F.max(F.struct("commit_date", "commit_id")).alias("_last"),
+        F.countDistinct("line_no").alias("versions"))
+    groups = groups.select("repo_name", "filepath", "rule", "fingerprint", "first_seen", "versions",
+                           F.col("_last.commit_date").alias("commit_date"), F.col("_last.commit_id").alias("commit_id"))
+    following = neighbour_versions(changes).select("repo_name", "filepath", "commit_date", "commit_id",
+                                                    "next_date", "next_commit")
+    out = groups.join(following, ["repo_name", "filepath", "commit_date", "commit_id"], "left")
+    end = F.coalesce(F.col("next_date"), F.try_to_timestamp(F.lit(as_of), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    days = (F.unix_micros(end) - F.unix_micros("first_seen")) / F.lit(86_400_000_000.0)
+    return out.select(
+        "repo_name", "filepath", "rule", "fingerprint", "first_seen",
+        F.col("commit_date").alias("last_seen"), F.col("next_date").alias("removed_at"),
+        F.col("next_commit").alias("removed_by"), "versions",
+        F.col("next_date").isNull().alias("still_present"), F.round(days, 3).alias("exposed_days"))
+
+
 def introduced_findings(findings: DataFrame, changes: DataFrame, detections: DataFrame) -> DataFrame:
     """Findings whose (rule, value) was not in the previous version of the same path."""
     prev = previous_versions(changes)

@@ -270,3 +270,11 @@ def repo_risk_score(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) ->
     removed = fnd.removed_findings(findings, scan.changes, scan.detections())
     shared = fnd.shared_secret_spread(findings)
     return fnd.repo_risk_score(scan.repos, findings, removed, shared)
+
+
+def secret_lifetime(spark: SparkSession, base: str, as_of: str = "2026-09-01T00:00:00Z",
+                    salt: str = DEFAULT_SALT) -> DataFrame:
+    """Per repository, path, rule and value fingerprint: first and last sighting, the commit that
+    dropped the value after its last sighting (null while still present) and the days it was exposed."""
+    scan = _scan(spark, base, salt=salt).materialize()
+    return fnd.secret_lifetime(scan.findings(), scan.changes, as_of)

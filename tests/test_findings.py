@@ -210,3 +210,27 @@ def test_repo_risk_score(spark, case):
     got = {r.repo_name: (r.distinct_values, r.live_values, r.live_high, r.shared_values, r.risk_score)
            for r in history.repo_risk_score(spark, base).collect()}
     assert got == want
+
+
+def test_secret_lifetime(spark, case):
+    base, _, changes, _, findings = case
+    dated = changes[changes.commit_date.notna()].copy()
+    dated["cd"] = dated.commit_date.map(_utc)
+    order = {}
+    for (repo, path), g in dated.groupby(["repo_name", "filepath"]):
+        order[(repo, path)] = sorted(set(zip(g.cd, g.commit_id)))
+    want = {}
+    f2 = findings[findings.commit_date.notna()]
+    for (repo, path, rule, value), g in f2.groupby(["repo_name", "filepath", "rule", "value"]):
+        keys = sorted(set(zip(g.commit_date.map(_utc), g.commit_id)))
+        last = keys[-1]
+        seq = order[(repo, path)]
+        i = seq.index(last)
+        nxt = seq[i + 1] if i + 1 < len(seq) else None
+        want[(repo, path, rule, brute.fingerprint(value))] = (
+            min(k[0] for k in keys), last[0], nxt[0] if nxt else None, nxt[1] if nxt else None,
+            g.line_no.nunique(), nxt is None)
+    got = {(r.repo_name, r.filepath, r.rule, r.fingerprint):
+           (r.first_seen, r.last_seen, r.removed_at, r.removed_by, r.versions, r.still_present)
+           for r in history.secret_lifetime(spark, base).collect()}
+    assert got == want
