@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from leakaudit.operators import catalog as cat
 from leakaudit.operators import scans as sc
 from leakaudit.sources import search

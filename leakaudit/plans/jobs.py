@@ -56,7 +56,7 @@ def catalog_discovery_run(spark: SparkSession, base: str, keyword: str = "api",
                           k: int = 100, catalog_path: str | None = None) -> DataFrame:
     """Search recent repositories by keyword, sample n, append the unseen ones to the catalog.
 
-    Sampling comes before de-duplication, as in the original process, so fewer than n may be added.
+    Sampling comes before de-duplication against the catalog, so fewer than n may be added.
     The catalog is written only when something was added; the added rows are returned and their
     number is logged.
     """
