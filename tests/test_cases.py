@@ -206,3 +206,27 @@ def test_report_parsing_ignores_fenced_and_finding_headings(spark):
     rows = rp.parse_daily_reports(reports).orderBy("block").collect()
     assert [(r.repo_name, r.repo_url, r.files_scanned, r.branches, r.size_label, str(r.duration), r.findings)
             for r in rows] == [("a/one", "u1", 10, None, "7.4M", "1.50", 1), ("a/two", "u2", 5, 2, "Unknown", "0.00", 0)]
+
+
+def test_catalog_json_round_trip(spark, tmp_path):
+    from leakaudit.sources.catalog_files import read_catalog_json, write_catalog_json
+
+    catalog = spark.createDataFrame([(0, "a/x", "u1", None), (1, "b/y", "u2", "validated"), (2, "a/x", "u1", None)],
+                                    SCHEMAS["watchlist"])
+    path = str(tmp_path / "catalog.json")
+    write_catalog_json(catalog, path)
+    back = read_catalog_json(spark, path).orderBy("position").collect()
+    assert [tuple(r) for r in back] == [(0, "a/x", "u1", None), (1, "b/y", "u2", "validated"), (2, "a/x", "u1", None)]
+    assert read_catalog_json(spark, str(tmp_path / "missing.json")).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_catalog_json(spark, str(tmp_path / "missing.json"), missing_ok=False)
+
+
+def test_pseudonymous_reports_print_no_names(spark, sf001):
+    from leakaudit.plans import reports
+
+    names = {r.commit_author for r in so.normalize_findings(so.dedupe_scan_outputs(
+        spark.read.parquet(f"{sf001}/scan_outputs.parquet"))).collect() if r.commit_author}
+    text = "\n".join(r.text for r in reports.render_findings(spark, sf001, pseudonymous=True).collect())
+    assert names and not any(f"| **Author** | {n} |" in text for n in names)
+    assert "| **Author** | author-" in text
