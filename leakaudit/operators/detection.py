@@ -125,10 +125,36 @@ def masked_context(text: Column, regions: Column, start: Column) -> Column:
     prefix = F.substring(text, 1, start)
     line_start = start - F.length(F.substring_index(prefix, "\n", -1))
     lf = F.call_function("locate", F.lit("\n"), text, start + 1)
-    line_end = F.when(lf > 0, lf - 1).otherwise(F.length(text))
-    ends_cr = (line_end > line_start) & (F.substring(text, line_end, 1) == F.lit("\r"))
-    line_end = F.when(ends_cr, line_end - 1).otherwise(line_end)
-    return _masked_slice(text, regions, line_start, line_end)
+    return _masked_slice(text, regions, line_start, _line_end(text, line_start, lf))
+
+
+def _line_end(text: Column, line_start: Column, lf: Column) -> Column:
+    """End of the line (exclusive) from the 1-based position of its LF (0 if none), without a trailing CR."""
+    end = F.when(lf > 0, lf - 1).otherwise(F.length(text))
+    ends_cr = (end > line_start) & (F.substring(text, end, 1) == F.lit("\r"))
+    return F.when(ends_cr, end - 1).otherwise(end)
+
+
+def _located(text: Column, dets: Column) -> Column:
+    """Detections with line number and line bounds; each scan of the text is done once per detection
+    (lambda bodies are not de-duplicated, so shared pieces are computed in an earlier pass)."""
+    scanned = F.transform(dets, lambda d: F.struct(
+        d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
+        F.substring(text, 1, d["start"]).alias("_prefix"),
+        F.call_function("locate", F.lit("\n"), text, d["start"] + 1).alias("_lf")))
+
+    def bounds(d: Column) -> Column:
+        prefix = d["_prefix"]
+        line_start = d["start"] - F.length(F.substring_index(prefix, "\n", -1))
+        return F.struct(
+            d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
+            (F.lit(1) + F.length(prefix) - F.length(F.replace(prefix, F.lit("\n"), F.lit("")))).cast("int").alias("line_num"),
+            line_start.alias("line_start"), d["_lf"].alias("_lf"))
+
+    return F.transform(F.transform(scanned, bounds), lambda d: F.struct(
+        d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
+        d["line_num"].alias("line_num"), d["line_start"].alias("line_start"),
+        _line_end(text, d["line_start"], d["_lf"]).alias("line_end")))
 
 
 def blob_texts(git_objects: DataFrame) -> DataFrame:
@@ -172,11 +198,11 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
     def enrich(d: Column) -> Column:
         fields = [
             d["rule"].alias("rule"), d["start"].alias("start"), d["length"].alias("length"),
-            line_number(text, d["start"]).alias("line_num"),
+            d["line_num"].alias("line_num"),
             fx.fingerprint(d["value"], salt).alias("fingerprint"),
         ]
         if context:
-            fields.append(masked_context(text, F.col("_regions"), d["start"]).alias("context"))
+            fields.append(_masked_slice(text, F.col("_regions"), d["line_start"], d["line_end"]).alias("context"))
         if entropy:
             fields.append(fx.shannon_entropy(d["value"]).alias("entropy"))
         if synthetic_seed is not None:
@@ -198,7 +224,7 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
 
         return d.withField("leaks", F.exists(values, holds))
 
-    enriched = F.transform(F.col("_dets"), enrich)
+    enriched = F.transform(_located(text, F.col("_dets")), enrich)
     if leak_check:
         enriched = F.transform(enriched, with_leak_flag)
     exploded = base.select("blob_id", F.explode(enriched).alias("d"))
