@@ -114,20 +114,6 @@ def masked_text(text: Column, regions: Column) -> Column:
     return _masked_slice(text, regions, F.lit(0), F.length(text))
 
 
-def line_number(text: Column, start: Column) -> Column:
-    """1 + line feeds before a code-point offset."""
-    prefix = F.substring(text, 1, start)
-    return (F.lit(1) + F.length(prefix) - F.length(F.replace(prefix, F.lit("\n"), F.lit("")))).cast("int")
-
-
-def masked_context(text: Column, regions: Column, start: Column) -> Column:
-    """The line holding ``start`` (no LF, no trailing CR) with every detected value masked."""
-    prefix = F.substring(text, 1, start)
-    line_start = start - F.length(F.substring_index(prefix, "\n", -1))
-    lf = F.call_function("locate", F.lit("\n"), text, start + 1)
-    return _masked_slice(text, regions, line_start, _line_end(text, line_start, lf))
-
-
 def _line_end(text: Column, line_start: Column, lf: Column) -> Column:
     """End of the line (exclusive) from the 1-based position of its LF (0 if none), without a trailing CR."""
     end = F.when(lf > 0, lf - 1).otherwise(F.length(text))
