@@ -25,7 +25,12 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """(node, component) where component is the least node of each connected part."""
+    """(node, component) where component is the least node of each connected part.
+
+    Each round is one join and one aggregation: every node takes the least label among its own and
+    its neighbours', and the same aggregation says whether it changed, so convergence needs no extra
+    join. Labels only decrease, so the rounds end; their number follows the graph's diameter.
+    """
     if checkpoint:
         require_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().cache()
@@ -33,23 +38,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
     rounds = 0
     while True:
         rounds += 1
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src").agg(F.min("label").alias("_nmin"))
-            .withColumnRenamed("src", "node")
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nmin", "label")).alias("label"))
-        # pointer jump: take the label of the label
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        if checkpoint and rounds % CHECKPOINT_EVERY == 0:
-            jumped = checkpointed(jumped)
-        else:
-            jumped = jumped.cache()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(False).alias("own"))
+        current = labels.select("node", "label", F.lit(True).alias("own"))
+        step = offered.unionByName(current).groupBy("node").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("_old"))
+        step = checkpointed(step) if checkpoint and rounds % CHECKPOINT_EVERY == 0 else step.cache()
+        changed = step.where(F.col("label") < F.col("_old")).limit(1).count()
         labels.unpersist()
-        labels = jumped
+        labels = step.select("node", "label")
         if changed == 0:
             break
     _log_rounds(rounds)

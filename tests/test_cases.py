@@ -230,3 +230,16 @@ def test_pseudonymous_reports_print_no_names(spark, sf001):
     text = "\n".join(r.text for r in reports.render_findings(spark, sf001, pseudonymous=True).collect())
     assert names and not any(f"| **Author** | {n} |" in text for n in names)
     assert "| **Author** | author-" in text
+
+
+def test_connected_components_follow_long_chains(spark):
+    from leakaudit.operators import graph
+
+    names = [f"n{i:02d}" for i in range(12)]
+    pairs = [(names[i], names[i + 1]) for i in range(0, 9)] + [("n11", "n10")]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in names + ["solo"]], "node string")
+    got = {r.node: r.component for r in graph.connected_components(nodes, edges).collect()}
+    want = {n: "n00" for n in names[:10]}
+    want.update({"n10": "n10", "n11": "n10", "solo": "solo"})
+    assert got == want
