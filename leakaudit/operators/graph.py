@@ -2,8 +2,8 @@
 
 Each blob shared by several repositories links every one of them to the least of them (a star,
 never all pairs). Labels then flow along these links, each round taking the least label among a
-node and its neighbours plus one pointer-jump, until a round changes nothing. Every few rounds the
-labels are checkpointed to cut lineage; rounds grow with the graph's diameter only.
+node and its neighbours, until a round changes nothing. Every few rounds the labels are
+checkpointed to cut lineage; rounds grow with the graph's diameter only.
 """
 
 from __future__ import annotations

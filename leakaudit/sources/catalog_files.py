@@ -34,7 +34,19 @@ def read_catalog_json(spark: SparkSession, path: str, missing_ok: bool = True) -
 
 
 def write_catalog_json(catalog: DataFrame, path: str) -> None:
-    """The catalog as one JSON array in position order (one task: a catalog is a list of targets)."""
-    doc = catalog.select(F.struct("position", "name", "url", "status").alias("t")).agg(
-        F.to_json(F.transform(F.sort_array(F.collect_list("t")), lambda t: t.dropFields("position"))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    """The catalog as one JSON array file in position order.
+
+    A single file needs a single writer, but rows are streamed to it one per line in position order
+    (the first element without a leading comma), never gathered into one row.
+    """
+    from leakaudit.operators.ordering import with_scalars
+
+    first = catalog.agg(F.min("position").alias("_first"))
+    item = F.to_json(F.struct("name", "url", "status"))
+    body = with_scalars(catalog, first).select(
+        F.lit(1).alias("part"), "position",
+        F.concat(F.when(F.col("position") == F.col("_first"), F.lit("  ")).otherwise(F.lit(", ")), item).alias("value"))
+    spark = catalog.sparkSession
+    ends = spark.createDataFrame([(0, None, "["), (2, None, "]")], "part int, position bigint, value string")
+    (body.unionByName(ends).repartition(1).sortWithinPartitions("part", "position").select("value")
+     .write.mode("overwrite").text(path))
