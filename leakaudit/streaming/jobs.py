@@ -241,29 +241,32 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
     lines_path, objects_path, dets_path = f"{out}/lines", f"{out}/objects", f"{out}/detections"
     changes_path, sink = f"{out}/changes", f"{out}/findings"
 
+    def repo_bucket(col: str = "repo_name"):
+        return F.pmod(F.xxhash64(col), F.lit(REPO_BUCKETS))
+
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.persist()
         new_lines = batch.where(F.col("kind") == "line").select("repo_name", "line_no", "line")
         new_objects = batch.where(F.col("kind") == "object").select("blob_id", "obj_type", "size", "content")
-        new_lines.write.mode("append").parquet(lines_path)
+        # lines are stored by repository bucket, so re-deriving a repository reads only its bucket
+        new_lines.withColumn("bucket", repo_bucket()).write.mode("append").partitionBy("bucket").parquet(lines_path)
         hist.object_index(new_objects).write.mode("append").parquet(objects_path)
         dets = det.detect(det.blob_texts(new_objects), rules, context=True, synthetic_seed=seed)
         fnd.scored(s, dets, rules).select("blob_id", "rule", "start", "line_num", "match", "context", "risk") \
             .write.mode("append").parquet(dets_path)
-        touched_repos = checkpointed(new_lines.select("repo_name").distinct())
+        touched_repos = checkpointed(new_lines.select("repo_name").distinct().withColumn("bucket", repo_bucket()))
         new_ids = checkpointed(new_objects.select("blob_id").distinct())
         batch.unpersist()
         if not touched_repos.isEmpty():
-            repo_lines = s.read.parquet(lines_path).join(touched_repos, "repo_name", "left_semi")
-            refreshed = cl.explode_changes(repo_lines).withColumn(
-                "bucket", F.pmod(F.xxhash64("repo_name"), F.lit(64)))
+            repo_lines = s.read.parquet(lines_path).join(touched_repos, ["bucket", "repo_name"], "left_semi").drop("bucket")
+            refreshed = cl.explode_changes(repo_lines).withColumn("bucket", repo_bucket())
             upsert(s, refreshed, changes_path, ["repo_name", "line_no"], "bucket")
         if not all(path_exists(s, p) for p in (changes_path, objects_path, dets_path)):
             return
-        changes = s.read.parquet(changes_path).drop("bucket")
-        candidates = changes.join(touched_repos, "repo_name", "left_semi").unionByName(
-            changes.join(new_ids, "blob_id", "left_semi")).dropDuplicates(["repo_name", "line_no"])
+        changes = s.read.parquet(changes_path)
+        candidates = changes.join(touched_repos, ["bucket", "repo_name"], "left_semi").unionByName(
+            changes.join(new_ids, "blob_id", "left_semi")).drop("bucket").dropDuplicates(["repo_name", "line_no"])
         index = s.read.parquet(objects_path).dropDuplicates(["blob_id"])
         known = s.read.parquet(dets_path).dropDuplicates(["blob_id", "rule", "start"])
         scanned = hist.resolve_contents(cl.filter_changes(candidates), index).where(F.col("skip_reason").isNull())
@@ -273,12 +276,17 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
     return _start(both, "incremental_history_scan", checkpoint, each, available_now)
 
 
+REPO_BUCKETS = 64
+
+
 def upsert_changed_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
     """Write rows that are new or differ from the stored row of their key (a header that arrives after
-    its file lines corrects their attribution); unchanged rows are not rewritten."""
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys[:1]]), F.lit(64)))
+    its file lines corrects their attribution); unchanged rows are not rewritten. Only the stored
+    buckets the new rows fall in are read."""
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(keys[0])), F.lit(REPO_BUCKETS)))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*bucketed.columns)
+        touched = bucketed.select("bucket").distinct()
+        stored = spark.read.parquet(path).join(touched, "bucket", "left_semi").select(*bucketed.columns)
         bucketed = bucketed.join(stored, bucketed.columns, "left_anti")
     upsert(spark, bucketed, path, keys, "bucket")
 
