@@ -31,8 +31,3 @@ def utc_date(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """First day of the UTC calendar month of an instant."""
     return F.trunc(utc_date(ts), "month")
-
-
-def utc_midnight(day: Column) -> Column:
-    """The instant at which a UTC calendar date begins."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), day.cast("timestamp_ntz")).cast("timestamp")

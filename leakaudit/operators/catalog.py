@@ -13,7 +13,6 @@ from leakaudit.operators.ordering import global_index, global_running_sum, with_
 
 DISCOVERED = "Hasn't yet validated"
 DEFAULT_LANGUAGES = ("python", "javascript", "go", "java", "ruby")
-KEYWORDS = ("api", "backend", "frontend", "cli", "web", "tool", "library")
 CATALOG_COLUMNS = ["position", "name", "url", "status"]
 
 

@@ -18,9 +18,6 @@ from leakaudit.functions.patterns import pattern_shape
 from leakaudit.functions.text import decode_utf8_dropping_invalid
 from leakaudit.operators.rules import Rule
 
-DETECTION_FIELDS = ("start", "rule", "length", "value")
-
-
 def _prefix_sum_before(lens: Column, i: Column) -> Column:
     return F.aggregate(F.slice(lens, 1, i), F.lit(0), lambda a, b: a + b)
 

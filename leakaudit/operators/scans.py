@@ -12,8 +12,6 @@ from leakaudit.sources import scan_outputs as so
 SCAN_RESULT_COLUMNS = ["run_id", "slot", "repo_name", "repo_url", "scanned_at", "status", "files_scanned",
                        "branches_count", "repo_size_bytes", "scan_duration", "findings"]
 
-STATUSES = ("ok", "fetch_failed", "timeout", "scan_failed")
-
 
 def scan_results(outputs: DataFrame, keep_size_text: bool = False) -> DataFrame:
     """Exactly one row per (run_id, slot), with an explicit status for every failure kind.

@@ -7,9 +7,6 @@ Jobs never write next to their inputs. Output goes under a root taken from the s
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.leakaudit.output.dir"
@@ -97,11 +94,6 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *[p.strip("/") for p in parts]])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the output root (for one run's private state)."""
-    return job_path(spark, *parts, uuid.uuid4().hex)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, checked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -111,13 +103,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def local_fallback_dir(prefix: str = "leakaudit-") -> str:
-    """A private folder for single-machine use (tests, tools) when no shared folder is configured."""
-    import tempfile
-
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
-
-
 def dataset_dir(spark: SparkSession, base: str, *parts: str) -> str:
     """Output folder for tables derived from the inputs under ``base`` (one namespace per input folder)."""
     import hashlib

@@ -40,10 +40,6 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
 
 
-def read_upserted(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 def append_new_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str) -> int:
     """Append rows whose ``key`` is not already in the table; returns how many were appended.
 

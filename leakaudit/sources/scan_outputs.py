@@ -52,10 +52,6 @@ def with_envelope(outputs: DataFrame) -> DataFrame:
         "_env", F.when(F.col("_parsed"), F.from_json(F.col("stdout"), ENVELOPE_SCHEMA)))
 
 
-def _json_has_array(stdout: Column, key: str) -> Column:
-    return F.coalesce(F.json_array_length(F.get_json_object(stdout, f"$.{key}")).isNotNull(), F.lit(False))
-
-
 def read_scan_outputs(outputs: DataFrame) -> DataFrame:
     """File count, duration and finding count per (run_id, slot); 0 for anything missing."""
     e = with_envelope(outputs)

@@ -212,9 +212,6 @@ INCREMENTAL_COLUMNS = ["repo_name", "line_no", "commit_id", "filepath", "blob_id
 INCREMENTAL_SCHEMA = ("repo_name string, line_no bigint, commit_id string, filepath string, blob_id string, "
                       "rule string, start int, line_num int, match string, context string, risk string")
 
-_UNION = ["kind", "repo_name", "line_no", "line", "blob_id", "obj_type", "size", "content"]
-
-
 def _as_union(df: DataFrame, kind: str) -> DataFrame:
     cols = []
     for c, t in (("repo_name", "string"), ("line_no", "bigint"), ("line", "string"), ("blob_id", "string"),
