@@ -335,3 +335,15 @@ def repo_risk_score(repos: DataFrame, findings: DataFrame, removed: DataFrame, s
              + F.lit(RISK_WEIGHTS["shared"]) * cols["shared_values"]
              + F.lit(RISK_WEIGHTS["distinct"]) * cols["distinct_values"])
     return out.select("repo_name", *[v.alias(k) for k, v in cols.items()], score.cast("bigint").alias("risk_score"))
+
+
+def version_exposure(findings: DataFrame, introduced: DataFrame) -> DataFrame:
+    """Per scanned file version with findings: its findings, how many it introduced, how many it
+    carried over from the path's previous version, and its HIGH findings."""
+    keys = ["repo_name", "line_no", "rule", "start"]
+    marked = findings.join(introduced.select(*keys).withColumn("_new", F.lit(True)), keys, "left")
+    return marked.groupBy("repo_name", "line_no", "commit_id", "commit_date", "filepath").agg(
+        F.count(F.lit(1)).alias("findings"),
+        F.count_if(F.coalesce(F.col("_new"), F.lit(False))).alias("introduced"),
+        F.count_if(~F.coalesce(F.col("_new"), F.lit(False))).alias("carried"),
+        F.count_if(F.col("risk") == "HIGH").alias("high_findings"))

@@ -278,3 +278,10 @@ def secret_lifetime(spark: SparkSession, base: str, as_of: str = "2026-09-01T00:
     dropped the value after its last sighting (null while still present) and the days it was exposed."""
     scan = _scan(spark, base, salt=salt).materialize()
     return fnd.secret_lifetime(scan.findings(), scan.changes, as_of)
+
+
+def version_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per scanned file version: findings, how many it introduced and how many it carried over from
+    the path's previous version, to find the versions most dangerous to publish."""
+    scan = _scan(spark, base).materialize()
+    return fnd.version_exposure(scan.findings(), _introduced(scan))

@@ -234,3 +234,15 @@ def test_secret_lifetime(spark, case):
            (r.first_seen, r.last_seen, r.removed_at, r.removed_by, r.versions, r.still_present)
            for r in history.secret_lifetime(spark, base).collect()}
     assert got == want
+
+
+def test_version_exposure(spark, case):
+    base, _, _, _, findings = case
+    introduced = {(r.repo_name, r.line_no, r.rule, r.start) for r in history.introduced_findings(spark, base).collect()}
+    want = {}
+    for (repo, line_no), g in findings.groupby(["repo_name", "line_no"]):
+        new = sum((repo, line_no, r, s) in introduced for r, s in zip(g.rule, g.start))
+        want[(repo, int(line_no))] = (len(g), new, len(g) - new, int((g.risk == "HIGH").sum()))
+    got = {(r.repo_name, r.line_no): (r.findings, r.introduced, r.carried, r.high_findings)
+           for r in history.version_exposure(spark, base).collect()}
+    assert got == want
