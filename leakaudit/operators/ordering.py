@@ -1,9 +1,9 @@
-"""Dense 0-based numbering of a large ordered DataFrame without a single-partition window.
+"""Dense numbering and running sums of a large ordered DataFrame without a single-partition window.
 
-Rows are range-partitioned on the ordering columns into an explicit number of partitions (explicit,
-so adaptive execution never re-coalesces them), sorted within each partition, and numbered locally
-from ``monotonically_increasing_id``. Per-partition counts (one row per partition, a proven bound)
-give each partition's offset. The ordering columns must make a total order.
+Rows are range-partitioned on the ordering columns, sorted within each partition and checkpointed with
+their partition number and local place. Offsets per partition (one row per partition, a proven bound)
+are derived from those very rows: range boundaries are sampled, so a second partitioning could deal
+the rows differently. The ordering columns must make a total order.
 """
 
 from __future__ import annotations
@@ -11,49 +11,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakaudit.session import checkpointed
+
 _LOCAL_BITS = 33
 
 
-def global_index(df: DataFrame, order: list[Column | str], name: str = "idx",
-                 partitions: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_mid", mid).withColumn(
-        "_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_mid", "_part", "_local", "_offset")
+def _ordered_partitions(df: DataFrame, order: list[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` in range partitions with the columns _part and _local, fixed in the checkpoint folder."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_mid", F.monotonically_increasing_id())
+    return checkpointed(ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)).drop("_mid"))
 
 
-def _ordered_partitions(df: DataFrame, order: list[Column | str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
-        "_part", F.spark_partition_id())
+def _offsets(parted: DataFrame, total: Column) -> DataFrame:
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(parted.groupBy("_part").agg(total.alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+
+
+def global_index(df: DataFrame, order: list[Column | str], name: str = "idx",
+                 partitions: int | None = None) -> DataFrame:
+    """``df`` with its 0-based rank in ``order``."""
+    parted = _ordered_partitions(df, order, partitions)
+    return parted.join(_offsets(parted, F.count(F.lit(1))), "_part").withColumn(
+        name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")
 
 
 def global_running_sum(df: DataFrame, order: list[Column | str], value: str, name: str,
                        partitions: int | None = None) -> DataFrame:
-    """Inclusive running sum of ``value`` in ``order`` over the whole DataFrame, without one big window.
-
-    Inside each range partition a window over the partition id (already co-located) gives local sums;
-    per-partition totals (one row per partition) give the offsets.
-    """
+    """Inclusive running sum of ``value`` in ``order``: local sums plus the totals of earlier partitions."""
     parted = _ordered_partitions(df, order, partitions)
-    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parted = parted.withColumn("_local_sum", F.sum(value).over(local))
-    totals = parted.groupBy("_part").agg(F.sum(value).alias("_t"))
-    offsets = totals.select("_part", F.coalesce(
-        F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return parted.join(F.broadcast(offsets), "_part").withColumn(
-        name, F.col("_off") + F.col("_local_sum")).drop("_part", "_local_sum", "_off")
+    local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = parted.withColumn("_sum", F.sum(value).over(local))
+    return summed.join(_offsets(parted, F.sum(value)), "_part").withColumn(
+        name, F.col("_offset") + F.col("_sum")).drop("_part", "_local", "_sum", "_offset")
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
