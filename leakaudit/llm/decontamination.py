@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakaudit.llm.common import share, spare, texts
+from leakaudit.llm.common import share, spare, text_udf, texts
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
@@ -155,7 +155,7 @@ def find_contamination(benchmark: DataFrame, text: Column, window: int = WINDOW,
         results = [match_shard(column, b()) for b in sent]
         return pa.array(results[0] if len(results) == 1 else merged(results), type=RESULT)
 
-    return F.arrow_udf(apply, RESULT_DDL)(text)
+    return text_udf(apply, RESULT_DDL)(text)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

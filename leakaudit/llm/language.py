@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakaudit.llm.common import share
+from leakaudit.llm.common import share, text_udf
 
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
@@ -149,4 +149,4 @@ def identify(model: Model, spark) -> Column:
         model = sent()
         return pa.array([model.predict(x.as_py()) for x in column], type=RESULT)
 
-    return F.arrow_udf(apply, RESULT_DDL)
+    return text_udf(apply, RESULT_DDL)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakaudit.llm.common import id_key, spare, texts
+from leakaudit.llm.common import id_key, spare, text_udf, texts
 from leakaudit.session import checkpointed
 
 MIN_CHARS = 10
@@ -116,10 +116,10 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             out.append({"text": b"\n".join(kept).decode(errors="replace"), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(out, RESULT)
 
-    held = checkpointed(documents.select(id_key().alias("id"), F.explode(F.arrow_udf(suspects, "array<binary>")("text")).alias("line")))
+    held = checkpointed(documents.select(id_key().alias("id"), F.explode(text_udf(suspects, "array<binary>")("text")).alias("line")))
     first = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     drop = held.join(first.select("line", "first"), "line").where("id > first").groupBy("id").agg(F.collect_set("line").alias("lines"))
     key, gone, new = (spare(documents, x) for x in ("id_key", "gone", "kept"))
     joined = documents.withColumn(key, id_key()).join(drop.select(F.col("id").alias(key), F.col("lines").alias(gone)), key, "left")
-    out = joined.withColumn(new, F.arrow_udf(keep, "struct<text: string, n_lines: bigint, n_dropped: bigint>")("text", gone))
+    out = joined.withColumn(new, text_udf(keep, "struct<text: string, n_lines: bigint, n_dropped: bigint>")("text", gone))
     return out.withColumns({"text": F.col(new)["text"], "n_lines": F.col(new)["n_lines"], "n_dropped": F.col(new)["n_dropped"]}).drop(key, gone, new)

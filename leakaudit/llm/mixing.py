@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakaudit.llm.common import texts
+from leakaudit.llm.common import text_udf, texts
 from leakaudit.operators.ordering import global_running_sum
 from leakaudit.session import checkpointed
 
@@ -96,6 +96,8 @@ class Mix:
     def slots(self) -> DataFrame:
         """(shard, slot, source_no, block): the block that each slot takes.
 
+        Spark takes these rows for as few as the shards they come from: joins need a hint not to broadcast them.
+
         A slot drawn beyond ``REPEATS`` times a source's blocks stays out, so that no text is used more often.
         """
         total, blocks, seed = round(float(self.wanted.sum())), self.blocks, self.seed
@@ -130,7 +132,7 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """``sized`` with taken: how many words the mix takes from each document, repeats counted."""
-        used = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times"))
+        used = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
         size = F.lit(self.block)
         end = F.col("first") + F.col("size")
         pieces = self.sized.where("size > 0").select("source_no", "first", "size", F.explode(F.sequence(
@@ -160,8 +162,8 @@ class Mix:
         docs = documents.select(F.col("doc_id").alias("id"), F.col("source").alias("from"), "text", F.xxhash64("text").alias("key"))
         matched = docs.join(places, docs["id"].eqNullSafe(places["doc_id"]) & docs["from"].eqNullSafe(places["source"]) & (docs["key"] == places["text_key"]))
         pieces = matched.select("source_no", "source", "doc_id", F.explode(
-            F.arrow_udf(cut, "array<struct<block: bigint, first: bigint, text: string>>")("text", "firsts")).alias("p"))
+            text_udf(cut, "array<struct<block: bigint, first: bigint, text: string>>")("text", "firsts")).alias("p"))
         blocks = pieces.groupBy("source_no", "source", F.col("p.block").alias("block")).agg(F.sort_array(F.collect_set(
             F.struct("p.first", "doc_id", "p.text"))).alias("parts"))
-        return self.slots().join(blocks, ["source_no", "block"]).select(
+        return self.slots().hint("merge").join(blocks, ["source_no", "block"]).select(
             "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))

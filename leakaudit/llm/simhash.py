@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakaudit.llm.common import share, spare, texts
+from leakaudit.llm.common import share, spare, text_udf, texts
 from leakaudit.operators.graph import component_stars
 from leakaudit.session import checkpointed
 
@@ -47,7 +47,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 def fingerprints(text: str | Column, shingle: int = SHINGLE) -> Column:
     """The fingerprint of every whole text as a (signed) long."""
-    return F.arrow_udf(lambda column: pa.array([fingerprint(x, shingle) for x in texts(column)], pa.int64()), "long")(text)
+    return text_udf(lambda column: pa.array([fingerprint(x, shingle) for x in texts(column)], pa.int64()), "long")(text)
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -120,11 +120,11 @@ def links(codes: DataFrame, distance: int) -> DataFrame:
     """Stars (src, dst) that connect all distinct fingerprints in column ``code`` within ``distance`` bits."""
     blocks = max(BLOCKS, codes.count() // BLOCK_ROWS)
     # unsigned ranks as signed longs of the same order
-    rank = F.arrow_udf(lambda c: pa.array((gray_rank(np.asarray(c).view(np.uint64)) ^ np.uint64(1 << 63)).view(np.int64)), "long")
+    rank = text_udf(lambda c: pa.array((gray_rank(np.asarray(c).view(np.uint64)) ^ np.uint64(1 << 63)).view(np.int64)), "long")
     cuts = [i / (blocks * PATTERNS) for i in range(1, blocks * PATTERNS)]
     bounds = np.unique(codes.select(rank("code").alias("rank")).agg(
         F.percentile_approx("rank", cuts, 20 * blocks * PATTERNS)).first()[0] or [0])
-    group = F.arrow_udf(lambda c: pa.array(np.searchsorted(bounds, (gray_rank(np.asarray(c).view(np.uint64)) ^ np.uint64(1 << 63)).view(np.int64))), "long")
+    group = text_udf(lambda c: pa.array(np.searchsorted(bounds, (gray_rank(np.asarray(c).view(np.uint64)) ^ np.uint64(1 << 63)).view(np.int64))), "long")
     shared = sorted(codes.withColumn("part", group("code")).groupBy("part").agg(F.bit_and("code"), F.bit_or("code")).collect())
     parts, every, some = (np.array([r[i] for r in shared], np.int64) for i in range(3))
     upper = share(codes.sparkSession, (parts, GrayIndex(every.view(np.uint64), ~(every ^ some).view(np.uint64))))
@@ -136,7 +136,7 @@ def links(codes: DataFrame, distance: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs[0], np.arange(len(values) + 1)), pa.int32()), pa.array(pairs[1], pa.int64()))
 
     routed = codes.withColumn("home", F.floor(group("code") / PATTERNS)).withColumn(
-        "block", F.explode(F.arrow_udf(route, "array<bigint>")("code"))).select("block", "code", (F.col("home") == F.col("block")).alias("own"))
+        "block", F.explode(text_udf(route, "array<bigint>")("code"))).select("block", "code", (F.col("home") == F.col("block")).alias("own"))
     return routed.groupBy("block").applyInPandas(lambda part: block_links(part, distance), "src long, dst long")
 
 
