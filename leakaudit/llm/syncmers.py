@@ -59,25 +59,26 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
-def with_next(documents: DataFrame, value: Column, rows_per_bucket: int = 2000, most_buckets: int = 4096) -> DataFrame:
-    """(doc_id, value, following): each row's value and that of the next row by doc_id; the first follows the last.
+def with_next(documents: DataFrame, rows_per_bucket: int = 2000, most_buckets: int = 4096) -> DataFrame:
+    """(doc_id, value, following): text and print of each row and of the next row by doc_id; the first follows the last.
 
-    Rows without an id come first; rows with equal ids are ordered by value. Rows are dealt by ranges of
-    the id, so their values move once; each range hands its first value to the range before it.
+    Rows without an id come first; rows with equal ids are ordered by text. Rows are dealt by ranges of
+    the id, so their texts move once; each range hands its first text to the range before it.
     """
-    n = documents.count()
-    buckets = int(min(most_buckets, n // rows_per_bucket + 1))
+    buckets = int(min(most_buckets, documents.count() // rows_per_bucket + 1))
     cuts = documents.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets + 1)], 100 * buckets)).first()[0] or []
     bounds = F.array(*[F.lit(x) for x in sorted(set(cuts))]).cast("array<long>")
     at = F.coalesce(F.size(F.filter(bounds, lambda b: b < F.col("doc_id"))), F.lit(0))
-    rows = documents.select("doc_id", value.alias("value")).withColumn("bucket", at)
-    heads = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "value")).alias("head"))
+    value = F.struct("text", sketch(F.col("text")).alias("print"))
+    rows = documents.select("doc_id", "text", at.alias("bucket"))
+    heads = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "text")).alias("head")).select("bucket", "head.text")
     order = Window.orderBy("bucket")
     around = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("bucket", F.coalesce(F.lead("head").over(order), F.first("head").over(around)).alias("after"))
+    heads = heads.withColumn("text", F.coalesce(F.lead("text").over(order), F.first("text").over(around))).select(
+        "bucket", value.alias("after"))
     inside = Window.partitionBy("bucket").orderBy("doc_id", "value")
-    return rows.withColumn("following", F.lead("value").over(inside)).join(heads, "bucket").select(
-        "doc_id", "value", F.coalesce("following", "after.value").alias("following"))
+    return rows.select("doc_id", "bucket", value.alias("value")).withColumn("following", F.lead("value").over(inside)).join(
+        heads, "bucket").select("doc_id", "value", F.coalesce("following", "after").alias("following"))
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     the next document. Null texts count as empty; empty texts have one anchor of their own.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = with_next(documents.select("doc_id", text.alias("text")).withColumn("print", sketch(F.col("text"))), F.struct("text", "print"))
+    rows = with_next(documents.select("doc_id", text.alias("text")))
     n = F.char_length("value.text")
     cut = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("value.text", F.lit(1), n - cut), F.substring("following.text", F.lit(1), cut))
