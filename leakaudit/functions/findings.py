@@ -6,6 +6,8 @@ JVM with no Python round trip.
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,31 +94,22 @@ def author_key(name: Column, salt: str = DEFAULT_SALT) -> Column:
 
 
 def synthetic_lookalike(value: Column, seed: Column, *location: Column) -> Column:
-    """Text as long as the value, keeping the class of each ASCII letter or digit.
+    """Text as long as the value, keeping the class of each ASCII letter or digit; other characters stay.
 
-    Characters are drawn from a hash of the seed, the location and the position; only when a drawn
-    character equals the original is it moved to the next one in its class, so the output never
-    repeats an original letter or digit. Other characters stay.
+    Characters are drawn from a hash of the seed, the location and the position, never from the value,
+    so many draws for one value tell nothing about it. Only if the whole draw happens to equal the value
+    is its first letter or digit moved to the next one.
     """
-    chars = code_points(value)
 
     def swap(c: Column, i: Column) -> Column:
         h = F.abs(F.xxhash64(seed, *location, i))
-        code = F.ascii(c)
-        upper = (code >= 65) & (code <= 90) & (F.length(c) == 1)
-        lower = (code >= 97) & (code <= 122) & (F.length(c) == 1)
-        digit = (code >= 48) & (code <= 57) & (F.length(c) == 1)
-
-        def draw(base: int, size: int) -> Column:
-            k = F.pmod(h, F.lit(size))
-            k = F.when(k == code - base, F.pmod(k + 1, F.lit(size))).otherwise(k)
-            return F.chr(k + base)
-
-        return (
-            F.when(upper, draw(65, 26))
-            .when(lower, draw(97, 26))
-            .when(digit, draw(48, 10))
-            .otherwise(c)
-        )
-
-    return F.array_join(F.transform(chars, swap), "")
+        return (F.when(c.rlike("^[A-Z]$"), F.chr(F.pmod(h, F.lit(26)) + 65))
+                .when(c.rlike("^[a-z]$"), F.chr(F.pmod(h, F.lit(26)) + 97))
+                .when(c.rlike("^[0-9]$"), F.chr(F.pmod(h, F.lit(10)) + 48))
+                .otherwise(c))
+
+    drawn = F.array_join(F.transform(code_points(value), swap), "")
+    first = F.regexp_extract(value, "[A-Za-z0-9]", 0)
+    following = F.translate(first, ascii_letters + digits, "bcdefghijklmnopqrstuvwxyzaBCDEFGHIJKLMNOPQRSTUVWXYZA1234567890")
+    moved = F.regexp_replace(value, F.lit("^([^A-Za-z0-9]*)[A-Za-z0-9]"), F.concat(F.lit("$1"), following))
+    return F.when(drawn == value, moved).otherwise(drawn)

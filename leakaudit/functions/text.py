@@ -6,18 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPLACEMENT_CHAR = "�"
+# two code points that Unicode reserves for use inside a program
+SET_ASIDE = "\ufdd0\ufdd1"
 
 
 def decode_utf8_dropping_invalid(content: Column) -> Column:
     """Bytes to text, dropping each invalid UTF-8 sequence and keeping every valid character.
 
-    Valid content is taken as is (a genuine U+FFFD survives). For content with invalid sequences,
-    ``make_valid_utf8`` marks each with U+FFFD and those marks are removed.
+    ``make_valid_utf8`` marks each invalid sequence with U+FFFD and those marks are removed; a genuine
+    U+FFFD is set aside before and put back after.
     """
     raw = content.cast("string")
+    marked = F.make_valid_utf8(F.replace(raw, F.lit(REPLACEMENT_CHAR), F.lit(SET_ASIDE)))
     return F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
-    )
+        F.replace(F.replace(marked, F.lit(REPLACEMENT_CHAR), F.lit("")), F.lit(SET_ASIDE), F.lit(REPLACEMENT_CHAR)))
 
 
 # One token of a C-quoted git path: an octal byte escape, another escape, or a plain character.

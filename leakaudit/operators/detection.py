@@ -1,143 +1,127 @@
 """Detection and masking inside one scan stage.
 
-For every text row the rules become one array of detections, computed with built-in regex and
-array functions: ``split`` gives the gaps between successive matches and ``regexp_extract_all``
-the matches, so the code-point offset of each match is the sum of the lengths before it. Spans of
-all rules are then merged into masking regions on the same row, and every per-detection output
-(context line, entropy, look-alike text, fingerprint) is computed before the row is exploded, so
-the text itself never leaves the stage and detections leave it already masked.
+Every text is read once for each rule, in Arrow batches: a pass returns the exact span of each value
+(capture group 1, or the whole match), Spark expressions check it, and a second pass merges the spans
+into regions and cuts each detection's line with all detected values masked, also where they stand
+again without matching a rule. Both passes take time linear in the text. Text never leaves the stage,
+and detections leave it masked.
 """
 
 from __future__ import annotations
 
+import sys
+from bisect import bisect_right
+
+import ahocorasick
+import pyarrow as pa
+import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakaudit.functions import findings as fx
-from leakaudit.functions.patterns import pattern_shape
 from leakaudit.functions.text import decode_utf8_dropping_invalid
 from leakaudit.operators.rules import Rule
 
-def _prefix_sum_before(lens: Column, i: Column) -> Column:
-    return F.aggregate(F.slice(lens, 1, i), F.lit(0), lambda a, b: a + b)
-
-
-def rule_detections(text: Column, rule: Rule) -> Column:
-    """array<struct<start, rule, length, value>> of one rule's kept matches in a text."""
-    pattern = rule.pattern
-    shape = pattern_shape(pattern)
-    gaps = F.split(text, pattern, -1)
-    whole = F.regexp_extract_all(text, F.lit(pattern), 0)
-    if shape.groups == 0:
-        values = whole
-        prefix_len = None
-    elif shape.prefixed is not None:
-        values = F.regexp_extract_all(text, F.lit(shape.prefixed), 2)
-        prefix_len = F.transform(F.regexp_extract_all(text, F.lit(shape.prefixed), 1), lambda p: F.length(p))
-    else:
-        values = F.regexp_extract_all(text, F.lit(pattern), 1)
-        prefix_len = None
-    lens = F.transform(F.arrays_zip(gaps, whole), lambda z: F.length(z["0"]) + F.coalesce(F.length(z["1"]), F.lit(0)))
-
-    def one(value: Column, i: Column) -> Column:
-        match_start = _prefix_sum_before(lens, i) + F.length(F.element_at(gaps, i + 1))
-        if shape.groups == 0:
-            offset = F.lit(0)
-        elif prefix_len is not None:
-            offset = F.element_at(prefix_len, i + 1)
-        else:
-            offset = F.greatest(F.instr(F.element_at(whole, i + 1), value) - 1, F.lit(0))
-        return F.struct(
-            (match_start + offset).cast("int").alias("start"),
-            F.lit(rule.rule).alias("rule"),
-            F.length(value).cast("int").alias("length"),
-            value.alias("value"),
-        )
+# the functions below run in tasks: they travel with their code, so executors need no copy of this module
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    found = F.filter(F.transform(values, one), lambda d: (d["length"] > 0) & fx.validator_passes(rule.validator, d["value"]))
-    # one cheap pass decides whether the offset passes are needed at all (most texts match few rules)
-    empty = F.array().cast("array<struct<start:int,rule:string,length:int,value:string>>")
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+FOUND = pa.struct([("start", pa.int32()), ("rule", pa.string()), ("length", pa.int32()), ("value", pa.string())])
+FOUND_DDL = "array<struct<start:int,rule:string,length:int,value:string>>"
+LINE = pa.struct([("line_num", pa.int32()), ("context", pa.string()), ("leaks", pa.bool_())])
+MASKED = pa.struct([("lines", pa.list_(LINE)), ("text", pa.string()), ("regions", pa.int32())])
+MASKED_DDL = "struct<lines:array<struct<line_num:int,context:string,leaks:boolean>>,text:string,regions:int>"
+Region = tuple[int, int, str]
 
 
 def detections(text: Column, rules: list[Rule]) -> Column:
-    """All rules' detections of a text, sorted by start then rule name."""
-    if not rules:
-        return F.array().cast("array<struct<start:int,rule:string,length:int,value:string>>")
-    parts = [rule_detections(text, r) for r in rules]
-    return F.sort_array(F.concat(*parts) if len(parts) > 1 else parts[0])
-
-
-def merged_regions(dets: Column) -> Column:
-    """Overlapping or touching spans merged; each region labelled by its earliest detection's rule."""
-    empty = F.array().cast("array<struct<start:int,end:int,label:string>>")
-
-    def merge(acc: Column, d: Column) -> Column:
-        end = d["start"] + d["length"]
-        last = F.element_at(acc, -1)
-        extend = (F.size(acc) > 0) & (d["start"] <= last["end"])
-        grown = F.concat(
-            F.slice(acc, 1, F.size(acc) - 1),
-            F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], end).alias("end"),
-                             last["label"].alias("label"))),
-        )
-        added = F.concat(acc, F.array(F.struct(d["start"].alias("start"), end.cast("int").alias("end"),
-                                               F.concat(F.lit("["), d["rule"], F.lit("]")).alias("label"))))
-        return F.when(extend, grown).otherwise(added)
-
-    return F.aggregate(dets, empty, merge)
-
-
-def _masked_slice(text: Column, regions: Column, lo: Column, hi: Column) -> Column:
-    """Text in [lo, hi) with every region that intersects it replaced by its label."""
-    inside = F.filter(regions, lambda r: (r["start"] < hi) & (r["end"] > lo))
-    init = F.struct(lo.alias("cur"), F.lit("").alias("out"))
-
-    def step(acc: Column, r: Column) -> Column:
-        keep = F.greatest(r["start"] - acc["cur"], F.lit(0))
-        return F.struct(
-            F.greatest(acc["cur"], r["end"]).alias("cur"),
-            F.concat(acc["out"], F.substring(text, acc["cur"] + 1, keep), r["label"]).alias("out"),
-        )
-
-    def finish(acc: Column) -> Column:
-        return F.concat(acc["out"], F.substring(text, acc["cur"] + 1, F.greatest(hi - acc["cur"], F.lit(0))))
-
-    return F.aggregate(inside, init, step, finish)
-
-
-def masked_text(text: Column, regions: Column) -> Column:
-    """The whole text with each merged region replaced by its label; everything else unchanged."""
-    return _masked_slice(text, regions, F.lit(0), F.length(text))
-
-
-def _line_end(text: Column, line_start: Column, lf: Column) -> Column:
-    """End of the line (exclusive) from the 1-based position of its LF (0 if none), without a trailing CR."""
-    end = F.when(lf > 0, lf - 1).otherwise(F.length(text))
-    ends_cr = (end > line_start) & (F.substring(text, end, 1) == F.lit("\r"))
-    return F.when(ends_cr, end - 1).otherwise(end)
-
+    """All rules' valid detections of a text, sorted by start then rule name."""
+    patterns = [(r.rule, r.pattern) for r in rules]
+
+    def search(column: pa.Array) -> pa.Array:
+        compiled = [(rule, regex.compile(pattern, regex.ASCII)) for rule, pattern in patterns]
+        return pa.array([[
+            {"start": m.start(group), "rule": rule, "length": m.end(group) - m.start(group), "value": m.group(group)}
+            for rule, pattern in compiled for group in [min(pattern.groups, 1)]
+            for m in pattern.finditer(text) if m.group(group)] for text in column.to_pylist()], pa.list_(FOUND))
+
+    def valid(d: Column) -> Column:
+        keep = F.lit(True)
+        for validator in sorted({r.validator for r in rules if r.validator}):
+            checked = [r.rule for r in rules if r.validator == validator]
+            keep = keep & (~d["rule"].isin(checked) | fx.validator_passes(validator, d["value"]))
+        return keep
+
+    # marked so that Spark keeps this pass in a projection of its own, below the one that masks
+    found = F.arrow_udf(search, FOUND_DDL).asNondeterministic()
+    return F.sort_array(F.filter(found(text), valid))
+
+
+def merged_regions(spans: list[Region]) -> list[Region]:
+    """Sorted spans with overlapping or touching ones merged; the earliest one labels its region."""
+    merged: list[Region] = []
+    for start, end, label in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end), merged[-1][2])
+        else:
+            merged.append((start, end, label))
+    return merged
+
+
+def plain_parts(text: str, regions: list[Region], low: int, high: int) -> tuple[list[str], list[str]]:
+    """What stands between the regions that meet text[low:high], and their labels."""
+    plain, labels, at = [], [], low
+    first = max(0, bisect_right(regions, (low, -1, "")) - 1)
+    for i in range(first, len(regions)):
+        start, end, label = regions[i]
+        if start >= high:
+            break
+        if end > low:
+            plain.append(text[at:max(start, at)])
+            labels.append(label)
+            at = max(at, end)
+    return [*plain, text[at:high]], labels
+
+
+def interleaved(plain: list[str], labels: list[str]) -> str:
+    return "".join(x for pair in zip(plain, [*labels, ""], strict=True) for x in pair)
+
+
+def masked(text: str, found: list[dict], contexts: bool) -> dict:
+    """The text with its regions replaced by labels, and for each detection its line number and masked line."""
+    spans = [(d["start"], d["start"] + d["length"], f"[{d['rule']}]") for d in found]
+    regions = merged_regions(spans)
+    out = {"lines": [], "text": None, "regions": len(regions)}
+    if not contexts:
+        return out | {"text": interleaved(*plain_parts(text, regions, 0, len(text)))}
+    if not found:
+        return out
+    values = ahocorasick.Automaton()
+    for d in reversed(found):
+        values.add_word(d["value"], (d["length"], f"[{d['rule']}]"))
+    values.make_automaton()
+    again = [(end + 1 - length, end + 1, label) for end, (length, label) in values.iter(text)]
+    hidden = merged_regions(sorted(spans + again, key=lambda s: s[0]))
+    number, counted, high, line = 1, 0, -1, None
+    for d in found:
+        start = d["start"]
+        number += text.count("\n", counted, start)
+        counted = start
+        if line is None or start > high:
+            low, high = text.rfind("\n", 0, start) + 1, text.find("\n", start)
+            high = len(text) if high < 0 else high
+            end = high - 1 if high > low and text[high - 1] == "\r" else high
+            plain, labels = plain_parts(text, hidden, low, end)
+            line = {"context": interleaved(plain, labels), "leaks": any(next(values.iter(p), None) for p in plain)}
+        out["lines"].append({"line_num": number, **line})
+    return out
 
-def _located(text: Column, dets: Column) -> Column:
-    """Detections with line number and line bounds; each scan of the text is done once per detection
-    (lambda bodies are not de-duplicated, so shared pieces are computed in an earlier pass)."""
-    scanned = F.transform(dets, lambda d: F.struct(
-        d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
-        F.substring(text, 1, d["start"]).alias("_prefix"),
-        F.call_function("locate", F.lit("\n"), text, d["start"] + 1).alias("_lf")))
 
-    def bounds(d: Column) -> Column:
-        prefix = d["_prefix"]
-        line_start = d["start"] - F.length(F.substring_index(prefix, "\n", -1))
-        return F.struct(
-            d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
-            (F.lit(1) + F.length(prefix) - F.length(F.replace(prefix, F.lit("\n"), F.lit("")))).cast("int").alias("line_num"),
-            line_start.alias("line_start"), d["_lf"].alias("_lf"))
+def masking(text: Column, found: Column, contexts: bool) -> Column:
+    def apply(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        return pa.array([masked(t, f, contexts) for t, f in zip(texts.to_pylist(), rows.to_pylist(), strict=True)], MASKED)
 
-    return F.transform(F.transform(scanned, bounds), lambda d: F.struct(
-        d["start"].alias("start"), d["rule"].alias("rule"), d["length"].alias("length"), d["value"].alias("value"),
-        d["line_num"].alias("line_num"), d["line_start"].alias("line_start"),
-        _line_end(text, d["line_start"], d["_lf"]).alias("line_end")))
+    return F.arrow_udf(apply, MASKED_DDL)(text, found)
 
 
 def blob_texts(git_objects: DataFrame) -> DataFrame:
@@ -170,59 +154,33 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
     """One row per kept detection: blob_id, rule, start, length, line_num, fingerprint, and on request
     context, entropy, synthetic match and the raw value (only for in-memory checks, never written).
 
-    With ``leak_check`` each row also says whether its context or match still contains any raw value
-    detected in the same text; the check runs inside the scan stage, so raw values never leave it.
+    With ``leak_check`` each row also says whether its context still holds a value detected in the same
+    text, or its match the value it stands for; the check runs inside the scan stage.
     """
-    text = F.col("text")
-    base = texts.select("blob_id", "text", detections(text, rules).alias("_dets"))
-    if context or with_masked_text:
-        base = base.withColumn("_regions", merged_regions(F.col("_dets")))
-
-    def enrich(d: Column) -> Column:
-        fields = [
-            d["rule"].alias("rule"), d["start"].alias("start"), d["length"].alias("length"),
-            d["line_num"].alias("line_num"),
-            fx.fingerprint(d["value"], salt).alias("fingerprint"),
-        ]
-        if context:
-            fields.append(_masked_slice(text, F.col("_regions"), d["line_start"], d["line_end"]).alias("context"))
-        if entropy:
-            fields.append(fx.shannon_entropy(d["value"]).alias("entropy"))
-        if synthetic_seed is not None:
-            fields.append(fx.synthetic_lookalike(
-                d["value"], F.lit(int(synthetic_seed)), F.col("blob_id"), d["rule"], d["start"]).alias("match"))
-        if keep_value:
-            fields.append(d["value"].alias("value"))
-        return F.struct(*fields)
-
-    def with_leak_flag(d: Column) -> Column:
-        outputs = ([d["context"]] if context else []) + ([d["match"]] if synthetic_seed is not None else [])
-        values = F.transform(F.col("_dets"), lambda x: x["value"])
-
-        def holds(v: Column) -> Column:
-            cond = F.lit(False)
-            for o in outputs:
-                cond = cond | F.coalesce(o.contains(v), F.lit(False))
-            return cond
-
-        return d.withField("leaks", F.exists(values, holds))
-
-    enriched = F.transform(_located(text, F.col("_dets")), enrich)
+    base = texts.select("blob_id", "text", detections(F.col("text"), rules).alias("_dets")).where(F.size("_dets") > 0)
+    masks = base.select("blob_id", "_dets", masking(F.col("text"), F.col("_dets"), True).alias("_m"))
+    rows = masks.select("blob_id", F.explode(F.arrays_zip(F.col("_dets").alias("d"), F.col("_m.lines").alias("l"))).alias("z"))
+    d, line = F.col("z.d"), F.col("z.l")
+    columns = {"rule": d["rule"], "start": d["start"], "length": d["length"], "line_num": line["line_num"],
+               "fingerprint": fx.fingerprint(d["value"], salt)}
+    leaks = F.lit(False)
+    if context:
+        columns["context"], leaks = line["context"], line["leaks"]
+    if entropy:
+        columns["entropy"] = fx.shannon_entropy(d["value"])
+    if synthetic_seed is not None:
+        columns["match"] = fx.synthetic_lookalike(d["value"], F.lit(int(synthetic_seed)), F.col("blob_id"), d["rule"], d["start"])
+        leaks = leaks | (columns["match"].contains(d["value"]) & d["value"].rlike("[A-Za-z0-9]"))
+    if keep_value:
+        columns["value"] = d["value"]
     if leak_check:
-        enriched = F.transform(enriched, with_leak_flag)
-    exploded = base.select("blob_id", F.explode(enriched).alias("d"))
-    out = exploded.select("blob_id", "d.*")
-    if distinct:
-        out = out.dropDuplicates(["blob_id", "rule", "start"])
-    return out
+        columns["leaks"] = leaks
+    out = rows.select("blob_id", *[c.alias(name) for name, c in columns.items()])
+    return out.dropDuplicates(["blob_id", "rule", "start"]) if distinct else out
 
 
 def obfuscated_texts(texts: DataFrame, rules: list[Rule]) -> DataFrame:
     """blob_id, masked_text, regions for every text (de-duplicated by blob_id)."""
-    with_regions = texts.select("blob_id", "text", merged_regions(detections(F.col("text"), rules)).alias("_r"))
-    out = with_regions.select(
-        "blob_id",
-        masked_text(F.col("text"), F.col("_r")).alias("masked_text"),
-        F.size("_r").cast("int").alias("regions"),
-    )
-    return out.dropDuplicates(["blob_id"])
+    found = texts.select("blob_id", "text", detections(F.col("text"), rules).alias("_dets"))
+    return found.select("blob_id", masking(F.col("text"), F.col("_dets"), False).alias("m")).select(
+        "blob_id", F.col("m.text").alias("masked_text"), "m.regions").dropDuplicates(["blob_id"])

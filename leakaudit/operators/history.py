@@ -75,8 +75,7 @@ def repo_names(change_log: DataFrame) -> DataFrame:
 
 def branch_counts(remote_refs: DataFrame) -> DataFrame:
     """Remote branches per repository: non-blank refs that are not alias lines (->)."""
-    ref = F.trim(F.col("ref"))
-    counted = (ref != "") & ~F.col("ref").contains("->")
+    counted = F.col("ref").rlike(r"\S") & ~F.col("ref").contains("->")
     return remote_refs.dropDuplicates(["repo_name", "line_no"]).groupBy("repo_name").agg(
         F.count_if(counted).cast("bigint").alias("branches_count"))
 

@@ -94,18 +94,21 @@ def parse_change_log(change_log: DataFrame) -> DataFrame:
 
 
 def explode_changes(change_log: DataFrame) -> DataFrame:
-    """One row per file line under a valid header, with modes, ids, status and unquoted paths."""
+    """One row per file line under a valid header, with modes, ids, status and unquoted paths.
+
+    A line with fewer than its five fields names no change and gives no row.
+    """
     files = owned_lines(change_log).where(F.col("is_file") & F.col("owner.valid"))
     meta = F.substring(F.substring_index(F.col("line"), "\t", 1), 2, 1 << 30)
     parts = F.split(meta, " ", -1)
     paths = F.split(F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "\t", 1)) + 2, 1 << 30),
                     "\t", -1)
-    new_id = F.element_at(parts, 4)
-    return files.select(
+    new_id = F.get(parts, F.lit(3))
+    return files.where(F.size(parts) >= 5).select(
         "repo_name", "line_no", *_owner_columns(),
-        F.element_at(parts, 5).alias("status"),
-        F.element_at(parts, 1).alias("old_mode"),
-        F.element_at(parts, 2).alias("new_mode"),
+        F.get(parts, F.lit(4)).alias("status"),
+        F.get(parts, F.lit(0)).alias("old_mode"),
+        F.get(parts, F.lit(1)).alias("new_mode"),
         unquote_git_path(F.element_at(paths, 1)).alias("old_path"),
         unquote_git_path(F.element_at(paths, -1)).alias("filepath"),
         F.when(new_id == ZERO_ID, F.lit(None)).otherwise(new_id).alias("blob_id"),

@@ -20,8 +20,11 @@ SCAN_OUTPUT_COLUMNS = ["run_id", "slot", "repo_name", "repo_url", "scanned_at",
 FINDING_FIELDS = ["rule", "type", "filepath", "line_num", "match", "secret", "entropy", "score", "risk_score",
                   "risk", "confidence", "suggestion", "context", "commit_id", "commit_author", "commit_date"]
 
+FINDING_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FINDING_FIELDS])
+
+# findings are taken as JSON texts first: one that is no object then costs no other
 ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("findings", T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in FINDING_FIELDS]))),
+    T.StructField("findings", T.ArrayType(T.StringType())),
     T.StructField("files_scanned", T.StringType()),
     T.StructField("scan_duration_seconds", T.StringType()),
 ])
@@ -39,7 +42,9 @@ def dedupe_scan_outputs(scan_outputs: DataFrame) -> DataFrame:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    # the keys alone would also accept an object that other text follows
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def envelope(stdout: Column) -> Column:
@@ -67,7 +72,8 @@ def normalize_findings(outputs: DataFrame) -> DataFrame:
     """One row per scanner finding that has line_num and risk, with field fallbacks filled."""
     e = with_envelope(outputs).where(F.col("_env.findings").isNotNull())
     rows = e.select("run_id", "slot", "repo_name", "scanned_at",
-                    F.posexplode(F.col("_env.findings")).alias("finding_index", "f"))
+                    F.posexplode(F.col("_env.findings")).alias("finding_index", "f")).withColumn(
+        "f", F.from_json("f", FINDING_SCHEMA))
 
     def f(name: str) -> Column:
         return F.col(f"f.{name}")

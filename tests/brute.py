@@ -100,6 +100,17 @@ def mask_range(text: str, regs, lo: int, hi: int) -> str:
     return "".join(out)
 
 
+def hidden(text: str, dets: list[dict]) -> list[tuple[int, int, str]]:
+    """The regions with every further place of a detected value added."""
+    again = []
+    for d in dets:
+        at = text.find(d["value"])
+        while at >= 0:
+            again.append(dict(start=at, rule=d["rule"], length=d["length"]))
+            at = text.find(d["value"], at + 1)
+    return regions(dets + again)
+
+
 def context(text: str, regs, start: int) -> str:
     ls = text.rfind("\n", 0, start) + 1
     nl = text.find("\n", start)
@@ -131,7 +142,7 @@ def detections(base: str, rules=None) -> pd.DataFrame:
     rows = []
     for blob_id, text in texts(base).items():
         dets = detect_text(blob_id, text, rules)
-        regs = regions(dets)
+        regs = hidden(text, dets)
         for d in dets:
             d["context"] = context(text, regs, d["start"])
             d["entropy"] = round(entropy(d["value"]), 4)

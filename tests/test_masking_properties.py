@@ -38,7 +38,7 @@ def test_masking_equals_plain_reading(spark, texts):
         blob = f"b{i}"
         found = brute.detect_text(blob, text, plain_rules)
         regs = brute.regions(found)
-        want += [(blob, d["rule"], d["start"], d["length"], d["line_num"], brute.context(text, regs, d["start"]))
+        want += [(blob, d["rule"], d["start"], d["length"], d["line_num"], brute.context(text, brute.hidden(text, found), d["start"]))
                  for d in found]
         assert masked[blob] == (brute.mask_range(text, regs, 0, len(text)), len(regs))
         if not found:
