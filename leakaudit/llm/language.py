@@ -132,12 +132,13 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     """Train on about ``per_language`` labelled texts of each language, drawn by a hash of the text.
 
     ``labelled`` has text and lang; rows with a null in either are left out. The sample holds
-    ``per_language`` rows a language whatever the size of the table.
+    ``per_language`` rows a language whatever the size of the table. Only the count of each language is
+    broadcast; texts stay where they are.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.join(counts, "lang").where(share * F.col("n") < per_language).select("text", "lang").collect()
+    sample = rows.join(F.broadcast(counts), "lang").where(share * F.col("n") < per_language).select("text", "lang").collect()
     return train(sorted((r.text, r.lang) for r in sample))
 
 
