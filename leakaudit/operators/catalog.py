@@ -22,11 +22,12 @@ def project_targets(items: DataFrame, status: str | None = DISCOVERED) -> DataFr
 
 
 def candidates(items: DataFrame) -> DataFrame:
-    """One item per clone_url: from the latest-fetched page, then greater page_id, then lower index."""
+    """One item per clone_url: from the latest-fetched page, then greater page_id, then lower index;
+    ``queries`` holds every search that returned it."""
     pick = F.struct("fetched_at", "page_id", (-F.col("item_index")).alias("_neg_index"))
     cols = [c for c in items.columns if c != "clone_url"]
-    best = items.groupBy("clone_url").agg(F.max_by(F.struct(*cols), pick).alias("c"))
-    return best.select("clone_url", "c.*")
+    best = items.groupBy("clone_url").agg(F.max_by(F.struct(*cols), pick).alias("c"), F.collect_set("query").alias("queries"))
+    return best.select("clone_url", "c.*", "queries")
 
 
 def top_by_language(cands: DataFrame, languages=DEFAULT_LANGUAGES, k: int = 100) -> DataFrame:
@@ -54,9 +55,12 @@ def curate_catalog(top: DataFrame, languages=DEFAULT_LANGUAGES) -> DataFrame:
         F.lit(None).cast("string").alias("status"))
 
 
-def search_recent(cands: DataFrame, keyword: str = "api", k: int = 100) -> DataFrame:
+def search_recent(cands: DataFrame, keyword: str = "cli", k: int = 100) -> DataFrame:
+    """The k most recently updated candidates that a search for the keyword returned, or whose name or
+    description holds it in any case."""
     kw = keyword.lower()
-    hit = F.lower(F.col("full_name")).contains(kw) | F.coalesce(F.lower(F.col("description")).contains(kw), F.lit(False))
+    hit = (F.array_contains("queries", keyword) | F.lower(F.col("full_name")).contains(kw)
+           | F.coalesce(F.lower(F.col("description")).contains(kw), F.lit(False)))
     top = cands.where(hit).orderBy(F.desc("updated_at"), F.asc("clone_url")).limit(k)
     w = Window.orderBy(F.desc("updated_at"), F.asc("clone_url"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("full_name").alias("name"),

@@ -28,7 +28,7 @@ SCAN_HISTORY_COLUMNS = [
 
 
 def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
-    """The validated rules as a small DataFrame (bounded by the rule-table size limit)."""
+    """The validated rules as a DataFrame: one short row for each rule that the scan's tasks already carry."""
     rows = [(r.rule, r.risk, r.score, r.confidence, r.suggestion) for r in rules]
     return spark.createDataFrame(rows, "rule string, risk string, score double, confidence double, suggestion string")
 
@@ -94,14 +94,17 @@ class HistoryScan:
                 synthetic_seed=self.seed, salt=self.salt, keep_value=keep_value, leak_check=leak_check)
         return self._detections[key]
 
-    def scanned_versions(self) -> DataFrame:
-        return self.resolved.where(F.col("skip_reason").isNull())
+    def sightings(self) -> DataFrame:
+        """Every version of a path that holds a value, type changes included."""
+        values = self.detections().select("blob_id", "rule", "fingerprint")
+        return self.changes.join(values, "blob_id")
 
     def findings(self, keep_value: bool = False, leak_check: bool = False) -> DataFrame:
         """scan_history rows plus the internal ``fingerprint`` column (and the raw value or the leak
         flag on request, for in-memory checks only)."""
         dets = scored(self.spark, self.detections(keep_value, leak_check), self.rules)
-        versions = self.scanned_versions().select(
+        # a detection proves that its object is a blob with text, so the object index is not needed here
+        versions = self.wanted.select(
             "repo_name", "line_no", "commit_id", "commit_author", "commit_date", "filepath", "blob_id")
         extra = (["value"] if keep_value else []) + (["leaks"] if leak_check else [])
         return versions.join(dets, "blob_id").select(*SCAN_HISTORY_COLUMNS, "fingerprint", *extra)
@@ -178,13 +181,11 @@ def neighbour_versions(changes: DataFrame) -> DataFrame:
     carry = ends.select(
         "repo_name", "filepath", "bucket",
         F.lag("_last_blob").over(by_bucket).alias("_carry_blob"),
-        (F.row_number().over(by_bucket) > 1).alias("_carry_has"),
         F.lead("_first_key").over(by_bucket).alias("_carry_next"),
     )
     nxt = F.coalesce(F.col("_next_key"), F.col("_carry_next"))
     return keyed.join(carry, ["repo_name", "filepath", "bucket"], "left").select(
         "repo_name", "filepath", "commit_date", "commit_id",
-        F.when(F.col("_has_prev"), F.lit(True)).otherwise(F.col("_carry_has")).alias("has_previous"),
         F.when(F.col("_has_prev"), F.col("_prev_blob")).otherwise(F.col("_carry_blob")).alias("previous_blob"),
         nxt["commit_date"].alias("next_date"), nxt["commit_id"].alias("next_commit"),
     )
@@ -192,14 +193,13 @@ def neighbour_versions(changes: DataFrame) -> DataFrame:
 
 def previous_versions(changes: DataFrame) -> DataFrame:
     """For each dated (repo, path, commit) key, the previous key's object id, if any."""
-    return neighbour_versions(changes).select(
-        "repo_name", "filepath", "commit_date", "commit_id", "has_previous", "previous_blob")
+    return neighbour_versions(changes).select("repo_name", "filepath", "commit_date", "commit_id", "previous_blob")
 
 
-def secret_lifetime(findings: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
+def secret_lifetime(sightings: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
     """How long each value stayed in each path: first sighting, the version that dropped it after its
     last sighting (null while it is still present), and the days exposed up to that version or as_of."""
-    dated = findings.where(F.col("commit_date").isNotNull())
+    dated = sightings.where(F.col("commit_date").isNotNull())
     groups = dated.groupBy("repo_name", "filepath", "rule", "fingerprint").agg(
         F.min("commit_date").alias("first_seen"),
         F.max(F.struct("commit_date", "commit_id")).alias("_last"),
@@ -222,12 +222,8 @@ def introduced_findings(findings: DataFrame, changes: DataFrame, detections: Dat
     """Findings whose (rule, value) was not in the previous version of the same path."""
     prev = previous_versions(changes)
     rows = findings.join(prev, ["repo_name", "filepath", "commit_date", "commit_id"], "left")
-    seen_before = detections.select(
-        F.col("blob_id").alias("previous_blob"), "rule", "fingerprint").distinct()
-    candidates = rows.where(F.col("has_previous") & F.col("previous_blob").isNotNull())
-    kept_old = candidates.join(seen_before, ["previous_blob", "rule", "fingerprint"], "left_anti")
-    fresh = rows.where(~F.coalesce(F.col("has_previous"), F.lit(False)) | F.col("previous_blob").isNull())
-    return fresh.unionByName(kept_old)
+    seen_before = detections.select(F.col("blob_id").alias("previous_blob"), "rule", "fingerprint")
+    return rows.join(seen_before, ["previous_blob", "rule", "fingerprint"], "left_anti")
 
 
 def removed_findings(findings: DataFrame, changes: DataFrame, detections: DataFrame) -> DataFrame:
@@ -244,11 +240,8 @@ def removed_findings(findings: DataFrame, changes: DataFrame, detections: DataFr
              F.count(F.lit(1)).alias("versions"))
         .join(latest, ["repo_name", "filepath"], "left")
     )
-    present = detections.select(F.col("blob_id").alias("latest_blob"), "rule", "fingerprint").distinct()
-    still = groups.where(F.col("latest_blob").isNotNull()).join(
-        present, ["latest_blob", "rule", "fingerprint"], "left_anti")
-    gone = groups.where(F.col("latest_blob").isNull())
-    return gone.unionByName(still).select(
+    present = detections.select(F.col("blob_id").alias("latest_blob"), "rule", "fingerprint")
+    return groups.join(present, ["latest_blob", "rule", "fingerprint"], "left_anti").select(
         "repo_name", "filepath", "rule", "fingerprint", "first_seen", "last_seen", "versions")
 
 
@@ -297,16 +290,18 @@ def history_summary(scan: HistoryScan, findings: DataFrame) -> DataFrame:
           for c in ("versions_scanned", "skipped", "findings", "distinct_values", "high_findings")])
 
 
-def rule_hit_rates(detections: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per rule: detections, blobs hit, distinct values, and the share of scanned blobs it hits."""
+def rule_hit_rates(rules: DataFrame, detections: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per rule, silent ones included: detections, blobs hit, distinct values, and the share of scanned
+    blobs it hits."""
     scanned = texts.select("blob_id").distinct().agg(F.count(F.lit(1)).alias("_texts"))
     per_rule = detections.groupBy("rule").agg(
         F.count(F.lit(1)).alias("detections"),
         F.countDistinct("blob_id").alias("blobs"),
         F.countDistinct("fingerprint").alias("distinct_values"))
-    return with_scalars(per_rule, scanned).select(
+    every = rules.select("rule").join(per_rule, "rule", "left").na.fill(0)
+    return with_scalars(every, scanned).select(
         "rule", "detections", "blobs", "distinct_values",
-        (F.col("blobs") / F.col("_texts")).cast("double").alias("blob_share"))
+        F.coalesce(F.try_divide("blobs", "_texts"), F.lit(0.0)).alias("blob_share"))
 
 
 # Weights of the repository risk score: each live HIGH value, each value shared with another

@@ -1,21 +1,22 @@
 """The rule table: loading, validation and the starter rule set.
 
-Rules are configuration, not data: a few rows that every detection task needs as literals so each
-pattern compiles once per task. They are read with a hard size bound and checked on the driver
-before any scan starts.
+Rules are configuration, not data: every detection task needs them as literals so each pattern
+compiles once per task. They are checked in Spark, and no scan starts while one of them is invalid.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakaudit.functions.findings import KNOWN_VALIDATORS
 
-MAX_RULES = 10_000
-
 RULE_SCHEMA = T.StructType([
     T.StructField("rule", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -50,90 +51,53 @@ class InvalidRulesError(ValueError):
     """Raised when a scan is asked to run with a rule table that fails validation."""
 
 
-def _collect_bounded(rules: DataFrame) -> list:
-    rows = rules.select(*[f.name for f in RULE_SCHEMA.fields]).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise InvalidRulesError(f"rule table holds more than {MAX_RULES} rules")
-    return rows
-
+def pattern_problem(pattern: Column) -> Column:
+    """'bad_pattern' if the engine that scans texts cannot compile it, 'empty_match' if it matches the
+    empty string, else null."""
+    def check(patterns: pa.Array) -> pa.Array:
+        return pa.array([problem_of(p) for p in patterns.to_pylist()], pa.string())
 
-def _java_pattern_problem(spark: SparkSession, pattern: str) -> str | None:
-    """'bad_pattern' if Java cannot compile it, 'empty_match' if it matches the empty string."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is not None:
+    def problem_of(text: str | None) -> str | None:
         try:
-            compiled = jvm.java.util.regex.Pattern.compile(pattern)
-        except Exception:
+            return "empty_match" if regex.search(text, "", regex.ASCII) else None
+        except (regex.error, TypeError):
             return "bad_pattern"
-        return "empty_match" if compiled.matcher("").find() else None
-    import re
-
-    try:
-        compiled = re.compile(pattern)
-    except re.error:
-        return "bad_pattern"
-    return "empty_match" if compiled.search("") is not None else None
-
-
-def rule_problems(spark: SparkSession, rules: DataFrame) -> list[tuple[str | None, str | None]]:
-    """(rule, problem) per rule row, the first failing check in a fixed order; problem None if valid."""
-    rows = _collect_bounded(rules)
-    names = [r["rule"] for r in rows]
-    counts: dict[str, int] = {}
-    for name in names:
-        counts[name] = counts.get(name, 0) + 1
-    out = []
-    for r in rows:
-        name = r["rule"]
-        problem = None
-        if name is None or name.strip() == "":
-            problem = "empty_name"
-        elif counts[name] > 1:
-            problem = "duplicate_name"
-        elif r["kind"] not in KINDS:
-            problem = "bad_kind"
-        elif r["risk"] not in RISKS:
-            problem = "bad_risk"
-        elif r["region"] is not None and r["region"] not in REGIONS:
-            problem = "bad_region"
-        elif r["validator"] is not None and r["validator"] not in KNOWN_VALIDATORS:
-            problem = "bad_validator"
-        elif r["pattern"] is None:
-            problem = "bad_pattern"
-        else:
-            problem = _java_pattern_problem(spark, r["pattern"])
-        out.append((name, problem))
-    return out
-
-
-def validate_rules(spark: SparkSession, rules: DataFrame) -> DataFrame:
-    """One row per rule row: rule, valid, problem (null when valid)."""
-    schema = T.StructType([
-        T.StructField("rule", T.StringType()),
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("problem", T.StringType()),
-    ])
-    data = [(name, problem is None, problem) for name, problem in rule_problems(spark, rules)]
-    return spark.createDataFrame(data, schema)
-
-
-def load_rules(spark: SparkSession, rules: DataFrame) -> list[Rule]:
-    """Validated rules, in name order; raises InvalidRulesError naming every bad rule."""
-    problems = [(n, p) for n, p in rule_problems(spark, rules) if p is not None]
-    if problems:
-        listed = ", ".join(f"{n}: {p}" for n, p in problems)
-        raise InvalidRulesError(f"invalid rules, scan not started ({listed})")
-    rows = _collect_bounded(rules)
-    out = [
-        Rule(
-            rule=r["rule"], kind=r["kind"], region=r["region"], risk=r["risk"], validator=r["validator"],
-            pattern=r["pattern"], score=float(r["score"]) if r["score"] is not None else None,
-            confidence=float(r["confidence"]) if r["confidence"] is not None else None,
-            suggestion=r["suggestion"],
-        )
-        for r in rows
+
+    return F.arrow_udf(check, "string")(pattern)
+
+
+def with_problems(rules: DataFrame) -> DataFrame:
+    """Rule rows with ``problem``: the first failing check in a fixed order, null for a valid rule."""
+    same_name = F.count(F.lit(1)).over(Window.partitionBy("rule"))
+    checks = [
+        ("empty_name", F.coalesce(F.col("rule"), F.lit("")).rlike(r"^\s*$")),
+        ("duplicate_name", F.col("_same_name") > 1),
+        ("bad_kind", ~known("kind", KINDS)),
+        ("bad_risk", ~known("risk", RISKS)),
+        ("bad_region", F.col("region").isNotNull() & ~known("region", REGIONS)),
+        ("bad_validator", F.col("validator").isNotNull() & ~known("validator", KNOWN_VALIDATORS)),
     ]
-    return sorted(out, key=lambda r: r.rule)
+    first = F.coalesce(*[F.when(fails, F.lit(name)) for name, fails in checks], F.col("_pattern_problem"))
+    checked = rules.withColumn("_same_name", same_name).withColumn("_pattern_problem", pattern_problem(F.col("pattern")))
+    return checked.withColumn("problem", first).drop("_same_name", "_pattern_problem")
+
+
+def known(column: str, values: Iterable[str]) -> Column:
+    return F.coalesce(F.col(column).isin(*values), F.lit(False))
+
+
+def validate_rules(rules: DataFrame) -> DataFrame:
+    """One row per rule row: rule, valid, problem (null when valid)."""
+    return with_problems(rules).select("rule", F.col("problem").isNull().alias("valid"), "problem")
+
+
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Validated rules, in name order, as literals for a scan; raises InvalidRulesError naming every bad rule."""
+    rows = with_problems(rules).select(*[f.name for f in RULE_SCHEMA.fields], "problem").collect()
+    bad = sorted(f"{r['rule']}: {r['problem']}" for r in rows if r["problem"])
+    if bad:
+        raise InvalidRulesError(f"invalid rules, scan not started ({', '.join(bad)})")
+    return sorted((Rule(*r[:-1]) for r in rows), key=lambda r: r.rule)
 
 
 def secret_rules(rules: list[Rule]) -> list[Rule]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,19 @@ def daily_totals(results: DataFrame) -> DataFrame:
     )
 
 
-def previous_day(totals: DataFrame, as_of) -> DataFrame:
-    """The totals row of the UTC day before ``as_of`` (a date or 'YYYY-MM-DD'); none if no scans."""
-    return totals.where(F.col("date") == F.date_sub(F.lit(str(as_of)).cast("date"), 1))
+def day_before(scan_outputs: DataFrame, as_of: str | dt.date | None = None) -> dt.date | None:
+    """The UTC day before ``as_of``; without one, the last day with scans (None when there is none)."""
+    if as_of is None:
+        return scan_outputs.agg(utc_date(F.max("scanned_at"))).first()[0]
+    return dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=1)
+
+
+def scanned_on(scan_outputs: DataFrame, day: dt.date | None) -> DataFrame:
+    """The output rows of one UTC day, by a range that the Parquet scan can skip row groups with."""
+    if day is None:
+        return scan_outputs.where(F.lit(False))
+    start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return scan_outputs.where((F.col("scanned_at") >= start) & (F.col("scanned_at") < end))
 
 
 def run_summary(results: DataFrame) -> DataFrame:

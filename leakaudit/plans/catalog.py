@@ -35,7 +35,7 @@ def curate_catalog(spark: SparkSession, base: str) -> DataFrame:
     return cat.curate_catalog(top_by_language(spark, base))
 
 
-def search_recent(spark: SparkSession, base: str, keyword: str = "api", k: int = 100) -> DataFrame:
+def search_recent(spark: SparkSession, base: str, keyword: str = "cli", k: int = 100) -> DataFrame:
     """The k most recently updated candidates matching a keyword."""
     return cat.search_recent(cat.candidates(_items(spark, base)), keyword, k)
 

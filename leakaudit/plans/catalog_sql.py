@@ -56,7 +56,8 @@ SELECT (off.o + tl.rank - 1)::BIGINT AS position, name, url, NULL::VARCHAR AS st
 
 SEARCH_RECENT_SQL = _CANDIDATES + """
 , m AS (
-  SELECT * FROM c WHERE contains(lower(full_name), 'api') OR coalesce(contains(lower(description), 'api'), false)
+  SELECT * FROM c WHERE contains(lower(full_name), 'cli') OR coalesce(contains(lower(description), 'cli'), false)
+    OR clone_url IN (SELECT clone_url FROM items WHERE query = 'cli')
   ORDER BY updated_at DESC NULLS LAST, clone_url LIMIT 100
 )
 SELECT row_number() OVER (ORDER BY updated_at DESC NULLS LAST, clone_url)::INTEGER AS rank, full_name AS name,

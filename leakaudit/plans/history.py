@@ -23,13 +23,13 @@ class MaskingLeakError(RuntimeError):
 
 
 def _rules(spark: SparkSession, base: str):
-    return load_rules(spark, Tables(spark, base).scan_rules)
+    return load_rules(Tables(spark, base).scan_rules)
 
 
 def _scan(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_SEED, salt: str = DEFAULT_SALT,
           regions=("us", "eu")) -> fnd.HistoryScan:
     t = Tables(spark, base)
-    rules = all_rules(load_rules(spark, t.scan_rules), regions)
+    rules = all_rules(load_rules(t.scan_rules), regions)
     return fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed, salt=salt)
 
 
@@ -41,7 +41,7 @@ def _texts(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_rules(spark: SparkSession, base: str) -> DataFrame:
     """Each rule row with valid and the first problem found (null when valid)."""
-    return _validate(spark, Tables(spark, base).scan_rules)
+    return _validate(Tables(spark, base).scan_rules)
 
 
 def detect_secrets(spark: SparkSession, base: str) -> DataFrame:
@@ -259,7 +259,7 @@ def rule_hit_rates(spark: SparkSession, base: str) -> DataFrame:
     """How often each rule fires: detections, blobs hit, distinct values and the share of blobs hit,
     to find noisy or silent rules."""
     scan = _scan(spark, base)
-    return fnd.rule_hit_rates(scan.detections(), det.blob_texts(scan.git_objects))
+    return fnd.rule_hit_rates(fnd.rule_table(spark, scan.rules), scan.detections(), det.blob_texts(scan.git_objects))
 
 
 def repo_risk_score(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
@@ -277,7 +277,7 @@ def secret_lifetime(spark: SparkSession, base: str, as_of: str = "2026-09-01T00:
     """Per repository, path, rule and value fingerprint: first and last sighting, the commit that
     dropped the value after its last sighting (null while still present) and the days it was exposed."""
     scan = _scan(spark, base, salt=salt).materialize()
-    return fnd.secret_lifetime(scan.findings(), scan.changes, as_of)
+    return fnd.secret_lifetime(scan.sightings(), scan.changes, as_of)
 
 
 def version_exposure(spark: SparkSession, base: str) -> DataFrame:

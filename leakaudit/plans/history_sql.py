@@ -3,7 +3,7 @@
 # Lines de-duplicated, each with the nearest header at or above it in its repository.
 _OWNED = """
 l AS (SELECT DISTINCT repo_name, line_no, line FROM change_log),
-h AS (SELECT *, starts_with(line, 'COMMIT|') AS is_header, starts_with(line, ':') AS is_file FROM l),
+h AS (SELECT *, starts_with(line, 'COMMIT|') AND len(string_split(line, '|')) >= 4 AS is_header, starts_with(line, ':') AS is_file FROM l),
 o AS (
   SELECT *, max(CASE WHEN is_header THEN line_no END)
     OVER (PARTITION BY repo_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner

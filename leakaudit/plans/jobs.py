@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakaudit.operators import catalog as cat
@@ -65,13 +65,13 @@ def catalog_discovery_run(spark: SparkSession, base: str, keyword: str = "api",
     items = search.flatten_search_pages(t.search_pages)
     picked = cat.sample_targets(cat.search_recent(cat.candidates(items), keyword, k), n, seed)
     picked = picked.withColumn("status", F.lit(cat.DISCOVERED))
-    fresh = picked.join(t.watchlist.select("url").distinct(), "url", "left_anti").dropDuplicates(["url"])
+    current = _catalog_now(spark, base, path)
+    fresh = picked.join(current.select("url"), "url", "left_anti").dropDuplicates(["url"])
     numbered = global_index(fresh, ["url"], "arrival")
-    top = t.watchlist.agg(F.coalesce(F.max("position"), F.lit(-1)).alias("_max"))
+    top = current.agg(F.coalesce(F.max("position"), F.lit(-1)).alias("_max"))
     added = with_scalars(numbered, top).select(
         (F.col("_max") + F.col("arrival") + 1).cast("bigint").alias("position"), "name", "url", "status")
     added = checkpointed(added)
-    _catalog_now(spark, base, path)
     appended = append_new_by_key(spark, added, path, "url")
     log.info("catalog discovery added %d targets to %s", appended, path)
     return added
@@ -115,7 +115,7 @@ def _check_masking(scan: fnd.HistoryScan) -> None:
 def full_history_audit(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_SEED) -> DataFrame:
     """Validate rules, scan every history, write masked findings and quarantine, return per-repo summary."""
     t = Tables(spark, base)
-    rules = all_rules(load_rules(spark, t.scan_rules))
+    rules = all_rules(load_rules(t.scan_rules))
     scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, rules, seed=seed).materialize(leak_check=True)
     _check_masking(scan)
     findings_path = dataset_dir(spark, base, "audit", "findings")
@@ -127,10 +127,16 @@ def full_history_audit(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_S
 
 def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int = fnd.DEFAULT_SEED) -> DataFrame:
     """Take the next batch by rotation, scan each target's whole history, record per-slot results,
-    findings, quarantine, the day's report, and finally the advanced cursor."""
+    findings, quarantine, the day's report, and finally the advanced cursor.
+
+    The rotation goes on from the latest run, given or saved by this job; a run that stopped before it
+    saved its cursor is repeated."""
     t = Tables(spark, base)
-    rules = all_rules(load_rules(spark, t.scan_rules))
-    cursor = checkpointed(cat.saved_cursor(t.cursor_history))
+    rules = all_rules(load_rules(t.scan_rules))
+    out = dataset_dir(spark, base, "runs")
+    given = t.cursor_history.select("run_id", "next_index")
+    saved = read_or_empty(spark, f"{out}/cursor", given).select(*given.columns)
+    cursor = checkpointed(cat.saved_cursor(given.unionByName(saved)))
     batch = checkpointed(cat.rotate_batch(cat.read_catalog(t.watchlist), cursor, count))
     run_id = cursor.first()["last_run"] + 1
     names = batch.select(F.col("name").alias("repo_name")).distinct()
@@ -138,7 +144,6 @@ def daily_scan_run(spark: SparkSession, base: str, count: int = 20, seed: int =
     log = t.change_log.join(F.broadcast(names), "repo_name", "left_semi")
     scan = fnd.HistoryScan(spark, log, t.git_objects, rules, seed=seed).materialize(only_named_objects=True, leak_check=True)
     _check_masking(scan)
-    out = dataset_dir(spark, base, "runs")
     findings = scan.findings().withColumn("run_id", F.lit(run_id).cast("bigint"))
     findings = findings.drop("fingerprint")
     upsert(spark, findings, f"{out}/findings", ["run_id", "repo_name", "line_no", "rule", "start"], "run_id")
@@ -184,12 +189,9 @@ def _write_run_report(spark: SparkSession, slots: DataFrame, findings: DataFrame
         F.current_timestamp().alias("scanned_at"), F.lit("ok").alias("status"), "files_scanned", "branches_count",
         human_size(F.col("repo_size_bytes")).alias("size_text"),
         F.lit(None).cast("decimal(12,2)").alias("scan_duration"), "findings")
-    order = Window.partitionBy("slot").orderBy("line_no", "rule", "start")
-    per_slot = findings.join(slots.select("slot", F.col("name").alias("repo_name")), "repo_name").select(
-        "run_id", "slot", (F.row_number().over(order) - 1).alias("finding_index"), "rule", "filepath", "risk",
-        "score", "confidence", "line_num", "commit_id", "commit_author", "commit_date", "match", "context",
-        "suggestion")
-    render.write_documents(render.render_daily_report(view, per_slot), path)
+    per_slot = findings.join(slots.select("slot", F.col("name").alias("repo_name")), "repo_name").withColumn(
+        "rule_order", F.xxhash64("rule"))
+    render.write_documents(render.render_daily_report(view, per_slot, ("line_no", "start", "rule_order")), path)
 
 
 # --- scanner outputs ----------------------------------------------------------------------------
@@ -215,18 +217,18 @@ def scan_output_ingest(spark: SparkSession, base: str) -> DataFrame:
     return read_or_empty(spark, f"{out}/scans", scans).select(*SCANS_COLUMNS)
 
 
-def daily_rollup_run(spark: SparkSession, base: str, as_of: str = "2026-05-17") -> DataFrame:
-    """Total yesterday's scans, write the cumulative report and upsert that day's ledger line."""
+def daily_rollup_run(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    """Total the scans of the day before ``as_of`` (by default of the last day with scans), write that
+    day's cumulative report and upsert its ledger line."""
     raw = Tables(spark, base).scan_outputs
-    outputs = so.dedupe_scan_outputs(raw)
+    outputs = so.dedupe_scan_outputs(sc.scanned_on(raw, sc.day_before(raw, as_of)))
     results = sc.scan_results(outputs, keep_size_text=True)
-    day = checkpointed(sc.ledger_line(sc.previous_day(sc.daily_totals(results), as_of)))
+    day = checkpointed(sc.ledger_line(sc.daily_totals(results)))
     if day.isEmpty():
         return day
     out = dataset_dir(spark, base, "rollup")
     findings = so.normalize_findings(outputs)
-    doc = render.render_cumulative_report(
-        results.join(day.select("date"), utc_date(F.col("scanned_at")) == F.col("date"), "left_semi"), findings, day)
+    doc = render.render_cumulative_report(results, findings, day)
     render.write_documents(doc, f"{out}/cumulative_reports")
     upsert(spark, day.select("date", "line"), f"{out}/ledger", ["date"], "date")
     return day.select("date", "repos", "files", "findings", "duration", "line")

@@ -9,8 +9,6 @@ from leakaudit.operators import scans as sc
 from leakaudit.sources import scan_outputs as so
 from leakaudit.sources.tables import Tables
 
-DEFAULT_AS_OF = "2026-05-17"
-
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base).scan_outputs
@@ -45,9 +43,10 @@ def daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return sc.daily_totals(_results(spark, base))
 
 
-def previous_day(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Totals of the day before ``as_of``."""
-    return sc.previous_day(sc.daily_totals(_results(spark, base)), as_of)
+def previous_day(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    """Totals of the UTC day before ``as_of``, by default of the last day with scans."""
+    raw = _raw(spark, base)
+    return sc.daily_totals(sc.results_from_raw(sc.scanned_on(raw, sc.day_before(raw, as_of))))
 
 
 def run_summary(spark: SparkSession, base: str) -> DataFrame:

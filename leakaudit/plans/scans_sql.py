@@ -72,7 +72,7 @@ SELECT CAST(timezone('UTC', scanned_at) AS DATE) AS date, count(*)::BIGINT AS re
 FROM r GROUP BY 1
 """
 
-PREVIOUS_DAY_SQL = "SELECT * FROM (" + DAILY_TOTALS_SQL + ") WHERE date = DATE '2026-05-16'"
+PREVIOUS_DAY_SQL = "SELECT * FROM (" + DAILY_TOTALS_SQL + ") ORDER BY date DESC LIMIT 1"
 
 RUN_SUMMARY_SQL = _SCAN_RESULTS_CTE + """
 SELECT run_id, min(scanned_at) AS started_at, count(*)::BIGINT AS targets,

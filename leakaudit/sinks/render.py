@@ -1,137 +1,111 @@
-"""Markdown renderers. They return fragments (date, ordinal, text) instead of whole documents.
+"""Markdown reports of scans and their findings.
 
-A day's document is its fragments in ordinal order joined by newlines; ``write_documents`` writes
-one file per day from one task, so nothing is gathered on the driver. Values are escaped for
-Markdown tables (pipes) and inline code (backticks).
+A report comes as fragments (date, ordinal, text): ``ordinal`` is built from the keys of the scan and
+the finding, so fragments sort into the day's document without being numbered in one place.
+``write_documents`` writes them in that order. Values are escaped for Markdown tables (pipes) and
+inline code (backticks). ``leakaudit.sources.reports`` reads the blocks of each scan back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakaudit.functions.timefmt import utc_date, utc_wallclock
 
-DAILY_NOTE = "This report is updated hourly. Cumulative totals are generated at the end of the day."
-
 
 def _cell(c: Column) -> Column:
-    return F.replace(F.replace(c.cast("string"), F.lit("\n"), F.lit(" ")), F.lit("|"), F.lit("\\|"))
+    """One table cell; an absent value prints as a dash."""
+    text = F.coalesce(c.cast("string"), F.lit("-"))
+    return F.replace(F.regexp_replace(text, r"[\r\n]+", " "), F.lit("|"), F.lit("\\|"))
 
 
-def _or_unknown(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("Unknown"))
+def _code(c: Column) -> Column:
+    return F.concat(F.lit("`"), F.replace(F.coalesce(c, F.lit("")), F.lit("`"), F.lit("'")), F.lit("`"))
 
 
-def _iso(ts: Column) -> Column:
-    return F.date_format(utc_wallclock(ts), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+def _row(*cells: Column) -> Column:
+    return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |\n"))
 
 
-def finding_markdown(f: DataFrame, author: Column | None = None) -> Column:
-    """Markdown block of one masked finding; ``author`` may be a pseudonym column."""
-    commit = F.when(F.col("commit_id").isNull() | (F.col("commit_id") == ""), F.lit("HEAD")).otherwise(
-        F.substring("commit_id", 1, 7))
-    who = author if author is not None else F.col("commit_author")
-    match = F.replace(F.coalesce(F.col("match"), F.lit("")), F.lit("`"), F.lit("'"))
+def finding_markdown() -> Column:
+    """One masked finding: what and where in the heading, who and when in a table, its line, the next step."""
     context = F.replace(F.coalesce(F.col("context"), F.lit("")), F.lit("```"), F.lit("'''"))
-    context_part = F.when(F.length(context) > 0, F.concat(F.lit("**Context:**\n```\n"), context, F.lit("\n```\n\n"))).otherwise(F.lit(""))
+    when = F.date_format(utc_wallclock(F.col("commit_date")), "yyyy-MM-dd HH:mm")
     return F.concat(
-        F.lit("#### Finding: "), _cell(F.col("rule")), F.lit(" in `"), F.replace(F.coalesce(F.col("filepath"), F.lit("")), F.lit("`"), F.lit("'")),
-        F.lit("`\n\n| Attribute | Value |\n|---|---|\n"),
-        F.lit("| **Risk** | "), _cell(F.col("risk")), F.lit(" |\n"),
-        F.lit("| **Score** | "), _cell(_or_unknown(F.col("score"))), F.lit(" |\n"),
-        F.lit("| **Confidence** | "), _cell(_or_unknown(F.col("confidence"))), F.lit(" |\n"),
-        F.lit("| **Line** | "), _cell(_or_unknown(F.col("line_num"))), F.lit(" |\n"),
-        F.lit("| **Commit** | "), _cell(commit), F.lit(" |\n"),
-        F.lit("| **Author** | "), _cell(_or_unknown(who)), F.lit(" |\n"),
-        F.lit("| **Date** | "), _cell(_or_unknown(_iso(F.col("commit_date")))), F.lit(" |\n"),
-        F.lit("| **Obfuscated Match** | `"), match, F.lit("` |\n\n"),
-        context_part,
-        F.lit("**Suggestion:** "), F.coalesce(F.col("suggestion"), F.lit("")), F.lit("\n\n---\n"),
-    )
+        F.lit("#### "), _cell(F.col("risk")), F.lit(" "), _cell(F.col("rule")), F.lit(", "), _code(F.col("filepath")),
+        F.lit(" line "), _cell(F.col("line_num")),
+        F.lit("\n\n| Masked value | Commit | Author | Committed (UTC) | Score | Confidence |\n|---|---|---|---|---|---|\n"),
+        _row(_code(F.col("match")), _cell(F.substring("commit_id", 1, 10)), _cell(F.col("commit_author")), _cell(when),
+             _cell(F.col("score")), _cell(F.col("confidence"))),
+        F.when(F.length(context) > 0, F.concat(F.lit("\n```\n"), context, F.lit("\n```\n"))).otherwise(F.lit("")),
+        F.when(F.length("suggestion") > 0, F.concat(F.lit("\nTo do: "), F.col("suggestion"), F.lit("\n"))).otherwise(F.lit("")))
 
 
 def render_findings(findings: DataFrame) -> DataFrame:
     """One Markdown block per normalized finding."""
-    return findings.select("run_id", "slot", "finding_index", finding_markdown(findings).alias("text"))
-
-
-def _scan_block(results: DataFrame) -> Column:
-    duration = F.when(F.col("scan_duration").isNull(), F.lit("Unknown")).otherwise(
-        F.concat(F.col("scan_duration").cast("string"), F.lit("s")))
-    status_line = (
-        F.when(F.col("status") == "ok", F.when(F.col("findings") > 0, F.lit("<details><summary><b>View Detailed Findings</b></summary>\n"))
-               .otherwise(F.lit("*No secrets detected.*\n\n---\n")))
-        .when(F.col("status") == "fetch_failed", F.lit("*Scan failed: the repository could not be fetched.*\n\n---\n"))
-        .when(F.col("status") == "timeout", F.lit("*Scan failed: the scanner timed out.*\n\n---\n"))
-        .otherwise(F.lit("*Scan failed: the scanner did not produce a result.*\n\n---\n"))
-    )
+    return findings.select("run_id", "slot", "finding_index", finding_markdown().alias("text"))
+
+
+OUTCOMES = {"fetch_failed": "Not scanned: the repository could not be fetched.",
+            "timeout": "Not scanned: the scanner ran out of time.",
+            "scan_failed": "Not scanned: the scanner gave no readable result."}
+
+
+def _scan_markdown() -> Column:
+    """One scan: the metrics, in the form in which archived reports are read, and a line when no finding follows."""
+    def metric(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f"- **{name}:** "), F.coalesce(value.cast("string"), F.lit("Unknown")), F.lit("\n"))
+
+    outcome = F.when(F.col("findings") == 0, F.lit("\nNothing found.\n")).otherwise(F.lit(""))
+    for status, text in OUTCOMES.items():
+        outcome = F.when(F.col("status") == status, F.lit(f"\n{text}\n")).otherwise(outcome)
     return F.concat(
-        F.lit("### "), F.col("repo_name"), F.lit("\n\n**URL:** "), F.col("repo_url"),
-        F.lit("\n\n- **Files Scanned:** "), F.col("files_scanned").cast("string"),
-        F.lit("\n- **Branches:** "), _or_unknown(F.col("branches_count")),
-        F.lit("\n- **Size:** "), F.coalesce(F.col("size_text"), F.lit("Unknown")),
-        F.lit("\n- **Duration:** "), duration,
-        F.lit("\n- **Findings:** "), F.col("findings").cast("string"), F.lit("\n\n"),
-        status_line,
-    )
-
-
-def _day_body(results: DataFrame, findings: DataFrame) -> DataFrame:
-    """Fragments of the per-scan part of each day's report, keyed for ordering."""
+        F.lit("### "), F.col("repo_name"), F.lit("\n\n**URL:** "), F.col("repo_url"), F.lit("\n\n"),
+        metric("Files Scanned", F.col("files_scanned")), metric("Branches", F.col("branches_count")),
+        metric("Size", F.col("size_text")), metric("Duration", F.concat(F.col("scan_duration").cast("string"), F.lit("s"))),
+        metric("Findings", F.col("findings")), outcome)
+
+
+def _ordinal(*keys: Column) -> Column:
+    return F.array(*[k.cast("bigint") for k in keys])
+
+
+def _day_body(results: DataFrame, findings: DataFrame, within_scan: tuple[str, ...]) -> DataFrame:
+    """A fragment for each scan, followed by one for each of its findings."""
     scans = results.withColumn("date", utc_date(F.col("scanned_at")))
-    key = [F.col("scanned_at"), F.col("run_id"), F.col("slot")]
-    blocks = scans.select("date", *key, F.lit(0).alias("part"), F.lit(-1).alias("finding_index"),
-                          _scan_block(scans).alias("text"))
-    closing = scans.where((F.col("status") == "ok") & (F.col("findings") > 0)).select(
-        "date", *key, F.lit(2).alias("part"), F.lit(-1).alias("finding_index"), F.lit("</details>\n\n---\n").alias("text"))
-    with_scan = findings.drop("scanned_at", "repo_name").join(scans.where(F.col("status") == "ok").select("run_id", "slot", "date", "scanned_at"), ["run_id", "slot"])
-    details = with_scan.select("date", *key, F.lit(1).alias("part"), "finding_index", finding_markdown(with_scan).alias("text"))
-    return blocks.unionByName(closing).unionByName(details)
-
-
-def _numbered(frags: DataFrame) -> DataFrame:
-    w = Window.partitionBy("date").orderBy("_section", "scanned_at", "run_id", "slot", "part", "finding_index")
-    return frags.select("date", F.row_number().over(w).cast("bigint").alias("ordinal"), "text")
-
-
-def render_daily_report(results: DataFrame, findings: DataFrame) -> DataFrame:
-    """Fragments of one report per UTC day: header, then per scan its metrics and findings or status line."""
-    body = _day_body(results, findings).withColumn("_section", F.lit(1))
-    days = body.select("date").distinct()
-    header = days.select(
-        "date", F.lit(0).alias("_section"), F.lit(None).cast("timestamp").alias("scanned_at"),
-        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("slot"),
-        F.lit(0).alias("part"), F.lit(-1).alias("finding_index"),
-        F.concat(F.lit("# Daily Secret Scan Report - "), F.date_format("date", "yyyy-MM-dd"),
-                 F.lit("\n\n" + DAILY_NOTE + "\n\n---\n")).alias("text"))
-    return _numbered(body.unionByName(header))
+    key = [F.unix_micros("scanned_at"), F.col("run_id"), F.col("slot")]
+    blocks = scans.select("date", _ordinal(*key).alias("ordinal"), _scan_markdown().alias("text"))
+    found = findings.drop("scanned_at").join(
+        scans.where(F.col("status") == "ok").select("run_id", "slot", "date", "scanned_at"), ["run_id", "slot"])
+    order = _ordinal(*key, *[F.col(c) for c in within_scan])
+    return blocks.unionByName(found.select("date", order.alias("ordinal"), finding_markdown().alias("text")))
+
+
+def render_daily_report(results: DataFrame, findings: DataFrame,
+                        within_scan: tuple[str, ...] = ("finding_index",)) -> DataFrame:
+    """Fragments of one report per UTC day: a title, then each scan with its findings.
+
+    The columns ``within_scan`` order the findings of a scan."""
+    title = F.concat(F.lit("# Repository scans of "), F.date_format("date", "yyyy-MM-dd"), F.lit("\n"))
+    days = results.select(utc_date(F.col("scanned_at")).alias("date")).distinct()
+    header = days.select("date", _ordinal(F.lit(-1)).alias("ordinal"), title.alias("text"))
+    return header.unionByName(_day_body(results, findings, within_scan))
 
 
 def render_cumulative_report(results: DataFrame, findings: DataFrame, totals: DataFrame) -> DataFrame:
-    """Fragments of the end-of-day report: the day's totals as a table, then the day's body."""
-    body = _day_body(results, findings).join(totals.select("date"), "date", "left_semi").withColumn("_section", F.lit(1))
-    header = totals.select(
-        "date", F.lit(0).alias("_section"), F.lit(None).cast("timestamp").alias("scanned_at"),
-        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("slot"),
-        F.lit(0).alias("part"), F.lit(-1).alias("finding_index"),
-        F.concat(
-            F.lit("# Daily Cumulative Secret Scan Report - "), F.date_format("date", "yyyy-MM-dd"),
-            F.lit("\n\n## Executive Summary\n\n| Metric | Value |\n|---|---|\n| **Total Repositories Scanned** | "),
-            F.col("repos").cast("string"), F.lit(" |\n| **Total Files Scanned** | "), F.col("files").cast("string"),
-            F.lit(" |\n| **Total Scan Duration** | "), F.col("duration").cast("decimal(18,2)").cast("string"),
-            F.lit(" seconds |\n| **Total Secrets Detected** | "), F.col("findings").cast("string"),
-            F.lit(" |\n\n---\n\n## Repository Breakdown\n")).alias("text"))
-    return _numbered(body.unionByName(header))
-
-
-def assemble(fragments: DataFrame) -> DataFrame:
-    """(date, text) documents from fragments; one day's fragments form one bounded group."""
-    return fragments.groupBy("date").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ordinal", "text"))), lambda x: x["text"]), "\n").alias("text"))
+    """Fragments of the end-of-day report: the day's totals as a table, then the day's scans."""
+    header = F.concat(
+        F.lit("# Totals of "), F.date_format("date", "yyyy-MM-dd"), F.lit("\n\n| Of all scans | |\n|---|---|\n"),
+        _row(F.lit("Repositories"), _cell(F.col("repos"))), _row(F.lit("Files"), _cell(F.col("files"))),
+        _row(F.lit("Findings"), _cell(F.col("findings"))), _row(F.lit("Seconds"), _cell(F.col("duration"))))
+    return totals.select("date", _ordinal(F.lit(-1)).alias("ordinal"), header.alias("text")).unionByName(
+        _day_body(results, findings, ("finding_index",)))
 
 
 def write_documents(fragments: DataFrame, path: str) -> None:
-    """One text file per day under ``path/date=YYYY-MM-DD``, replacing only the days present."""
-    (fragments.repartition("date").sortWithinPartitions("date", "ordinal").select("date", "text")
+    """The reports as text under ``path/date=YYYY-MM-DD``, replacing only the days present.
+
+    A long day is written by several tasks: its files, read in the order of their names, are its report."""
+    (fragments.repartitionByRange("date", "ordinal").sortWithinPartitions("date", "ordinal").select("date", "text")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path))

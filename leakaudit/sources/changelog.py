@@ -1,6 +1,7 @@
 """Parsing exported history (``git log --all --raw`` lines) into commits and changed paths.
 
-Each file line belongs to the nearest commit header above it in its repository. A plain window
+Each file line belongs to the nearest commit header above it in its repository; a header with fewer
+than three fields is none, so the files below it stay with the last sound one and are still scanned. A plain window
 partitioned by repository would send a whole repository to one task, and one repository can hold a
 large share of all lines. Instead lines are cut into fixed ``line_no`` buckets: the owner is found
 by a window inside each (repository, bucket), and lines before a bucket's first header take the
@@ -32,17 +33,15 @@ def _classified(lines: DataFrame) -> DataFrame:
     rest = F.substring(F.col("line"), len(HEADER_PREFIX) + 1, 1 << 30)
     fields = F.split(rest, r"\|", -1)
     n = F.size(fields)
-    is_header = F.col("line").startswith(HEADER_PREFIX)
+    is_header = F.col("line").startswith(HEADER_PREFIX) & (n >= 3)
     header = F.struct(
         F.col("line_no").alias("header_line_no"),
-        (n >= 3).alias("valid"),
         F.element_at(fields, 1).alias("commit_id"),
         F.array_join(F.slice(fields, 2, F.greatest(n - 2, F.lit(0))), "|").alias("commit_author"),
         F.element_at(fields, -1).alias("date_text"),
     )
     return lines.select(
         "repo_name", "line_no", "line",
-        is_header.alias("is_header"),
         F.col("line").startswith(":").alias("is_file"),
         F.when(is_header, header).alias("_header"),
         F.shiftright(F.col("line_no"), BUCKET_BITS).alias("bucket"),
@@ -51,7 +50,7 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 def owned_lines(change_log: DataFrame) -> DataFrame:
     """De-duplicated lines, each with ``owner``: the nearest header at or above it, as a struct
-    (header_line_no, valid, commit_id, commit_author, date_text).
+    (header_line_no, commit_id, commit_author, date_text).
 
     The header travels with the window itself (the max of a struct led by its line number is the
     latest header), so no join back to the headers is needed.
@@ -81,10 +80,10 @@ def _owner_columns() -> list:
 def parse_change_log(change_log: DataFrame) -> DataFrame:
     """One row per commit header: repo_name, header_line_no, commit_id, commit_author, commit_date, n_files."""
     owned = owned_lines(change_log)
-    headers = owned.where(F.col("_header.valid")).select(
+    headers = owned.where(F.col("_header").isNotNull()).select(
         "repo_name", F.col("line_no").alias("header_line_no"), F.col("_header").alias("owner"))
     files = (
-        owned.where(F.col("is_file") & F.col("owner.valid"))
+        owned.where(F.col("is_file") & F.col("owner").isNotNull())
         .groupBy("repo_name", F.col("owner.header_line_no").alias("header_line_no"))
         .agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     )
@@ -98,7 +97,7 @@ def explode_changes(change_log: DataFrame) -> DataFrame:
 
     A line with fewer than its five fields names no change and gives no row.
     """
-    files = owned_lines(change_log).where(F.col("is_file") & F.col("owner.valid"))
+    files = owned_lines(change_log).where(F.col("is_file") & F.col("owner").isNotNull())
     meta = F.substring(F.substring_index(F.col("line"), "\t", 1), 2, 1 << 30)
     parts = F.split(meta, " ", -1)
     paths = F.split(F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "\t", 1)) + 2, 1 << 30),

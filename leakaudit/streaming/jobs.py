@@ -116,28 +116,6 @@ def daily_totals_stream(spark: SparkSession, base: str, sink: str, checkpoint: s
                   available_now, output_mode="update")
 
 
-def closed_day_totals_stream(spark: SparkSession, base: str, sink: str, checkpoint: str, lateness: str = "1 day",
-                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Daily totals emitted once per day, when the day is closed: the event-time watermark on
-    scanned_at has passed the day's end by ``lateness``. Re-delivered rows are dropped within the
-    watermark; rows later than ``lateness`` are dropped (choose it above the longest delivery delay).
-    State is bounded by the lateness window, unlike the exact upserting form."""
-    raw = stream_table(spark, base, "scan_outputs", max_files_per_trigger)
-    deduped = raw.withWatermark("scanned_at", lateness).dropDuplicatesWithinWatermark(["run_id", "slot"])
-    results = sc.scan_results(deduped)
-    day = F.window("scanned_at", "1 day")
-    totals = results.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("repos"), F.sum("files_scanned").cast("bigint").alias("files"),
-        F.sum("findings").cast("bigint").alias("findings"),
-        F.coalesce(F.sum("scan_duration"), F.lit(0)).cast("decimal(18,2)").alias("duration"))
-    closed = totals.select(utc_date(F.col("day.start")).alias("date"), "repos", "files", "findings", "duration")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, sink, ["date"], "date")
-
-    return _start(closed, "closed_day_totals", checkpoint, each, available_now, output_mode="append")
-
-
 def stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Daily totals maintained from a stream of scanner outputs and upserted by date."""
     sink = dataset_dir(spark, base, "streams", "daily_totals")
@@ -231,7 +209,7 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
     upserted by (repo_name, line_no, rule, start). Work per batch follows what arrived, not the whole
     history, and a line, header or object arriving late still yields its findings exactly once.
     """
-    rules = all_rules(load_rules(spark, Tables(spark, base).scan_rules))
+    rules = all_rules(load_rules(Tables(spark, base).scan_rules))
     lines = _as_union(stream_table(spark, base, "change_log", max_files_per_trigger), "line")
     objects = _as_union(stream_table(spark, base, "git_objects", max_files_per_trigger), "object")
     both = lines.unionByName(objects)

@@ -98,12 +98,13 @@ def test_change_log_headers_files_and_paths(spark):
     ]
     commits = cl.parse_change_log(_log(spark, lines)).orderBy("header_line_no").collect()
     assert [(c.commit_author, c.commit_date, c.n_files) for c in commits] == [
-        ("Ann | release bot", dt.datetime(2025, 1, 2, 1, 4, 5), 2), ("Bob", None, 0), (" Cy", None, 0)]
+        ("Ann | release bot", dt.datetime(2025, 1, 2, 1, 4, 5), 2), ("Bob", None, 0), (" Cy", None, 1)]
     changes = cl.explode_changes(_log(spark, lines)).orderBy("line_no").collect()
     assert [(c.status, c.old_path, c.filepath, c.blob_id) for c in changes] == [
-        ("R087", "old name.txt", 'new é"q".txt', b), ("D", "gone.txt", "gone.txt", None)]
+        ("R087", "old name.txt", 'new é"q".txt', b), ("D", "gone.txt", "gone.txt", None),
+        ("M", "after_bad_header.txt", "after_bad_header.txt", b)]
     kept = cl.filter_changes(cl.explode_changes(_log(spark, lines))).collect()
-    assert [c.status for c in kept] == ["R087"]
+    assert sorted(c.status for c in kept) == ["M", "R087"]
 
 
 def _outputs(spark, rows):
@@ -163,13 +164,14 @@ def test_validate_rules_names_the_first_problem(spark):
         ("empty", "pii", None, "LOW", None, "a*", 9.0, 0.9, "s"),
     ]
     rules = spark.createDataFrame(rows, RULE_SCHEMA)
-    got = [(r.rule, r.valid, r.problem) for r in validate_rules(spark, rules).collect()]
-    assert got == [("ok", True, None), ("", False, "empty_name"), ("dup", False, "duplicate_name"),
-                   ("dup", False, "duplicate_name"), ("kind", False, "bad_kind"), ("risk", False, "bad_risk"),
-                   ("region", False, "bad_region"), ("validator", False, "bad_validator"),
-                   ("pattern", False, "bad_pattern"), ("empty", False, "empty_match")]
+    got = [(r.rule, r.valid, r.problem) for r in validate_rules(rules).collect()]
+    want = [("ok", True, None), ("", False, "empty_name"), ("dup", False, "duplicate_name"),
+            ("dup", False, "duplicate_name"), ("kind", False, "bad_kind"), ("risk", False, "bad_risk"),
+            ("region", False, "bad_region"), ("validator", False, "bad_validator"),
+            ("pattern", False, "bad_pattern"), ("empty", False, "empty_match")]
+    assert sorted(got) == sorted(want)
     with pytest.raises(InvalidRulesError):
-        load_rules(spark, rules)
+        load_rules(rules)
 
 
 def test_rendered_reports_parse_back(spark, sf001):
@@ -178,7 +180,9 @@ def test_rendered_reports_parse_back(spark, sf001):
     outputs = so.dedupe_scan_outputs(read_table(spark, sf001, "scan_outputs"))
     results = sc.scan_results(outputs, keep_size_text=True)
     findings = so.normalize_findings(outputs)
-    docs = render.assemble(render.render_daily_report(results, findings)).withColumnRenamed("text", "body")
+    fragments = render.render_daily_report(results, findings).groupBy("date").agg(
+        F.sort_array(F.collect_list(F.struct("ordinal", "text"))).alias("f"))
+    docs = fragments.select("date", F.array_join("f.text", "\n").alias("body"))
     reports = docs.select(F.monotonically_increasing_id().alias("report_id"), F.col("date").alias("report_date"),
                           F.lit("daily").alias("kind"), F.lit("f.md").alias("file_name"), "body")
     parsed = rp.parse_daily_reports(reports)
@@ -228,8 +232,8 @@ def test_pseudonymous_reports_print_no_names(spark, sf001):
     names = {r.commit_author for r in so.normalize_findings(so.dedupe_scan_outputs(
         spark.read.parquet(f"{sf001}/scan_outputs.parquet"))).collect() if r.commit_author}
     text = "\n".join(r.text for r in reports.render_findings(spark, sf001, pseudonymous=True).collect())
-    assert names and not any(f"| **Author** | {n} |" in text for n in names)
-    assert "| **Author** | author-" in text
+    assert names and not any(f"| {n} |" in text for n in names)
+    assert "| author-" in text
 
 
 def test_connected_components_follow_long_chains(spark):

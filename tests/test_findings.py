@@ -117,7 +117,7 @@ def test_introduced_and_removed(spark, case):
         top = max(g.itertuples(), key=lambda r: (r.cd, r.commit_id, r.line_no))
         latest[(repo, path)] = top.blob_id
     want = {}
-    f2 = findings[findings.commit_date.notna()]
+    f2 = dated.merge(dets, on="blob_id")
     for (repo, path, rule, value), g in f2.groupby(["repo_name", "filepath", "rule", "value"]):
         blob = latest.get((repo, path))
         if blob is None or (blob, rule, value) not in have_value:
@@ -186,6 +186,8 @@ def test_rule_hit_rates(spark, case):
     want = {}
     for rule, g in dets.groupby("rule"):
         want[rule] = (len(g), g.blob_id.nunique(), g.value.nunique(), round(g.blob_id.nunique() / n_texts, 9))
+    silent = {r for (r,) in duck(base).sql("SELECT rule FROM scan_rules").fetchall()} - set(want)
+    want.update({rule: (0, 0, 0, 0.0) for rule in silent})
     got = {r.rule: (r.detections, r.blobs, r.distinct_values, round(r.blob_share, 9))
            for r in history.rule_hit_rates(spark, base).collect()}
     assert got == want
@@ -213,14 +215,14 @@ def test_repo_risk_score(spark, case):
 
 
 def test_secret_lifetime(spark, case):
-    base, _, changes, _, findings = case
+    base, _, changes, dets, _ = case
     dated = changes[changes.commit_date.notna()].copy()
     dated["cd"] = dated.commit_date.map(_utc)
     order = {}
     for (repo, path), g in dated.groupby(["repo_name", "filepath"]):
         order[(repo, path)] = sorted(set(zip(g.cd, g.commit_id)))
     want = {}
-    f2 = findings[findings.commit_date.notna()]
+    f2 = dated.merge(dets, on="blob_id")
     for (repo, path, rule, value), g in f2.groupby(["repo_name", "filepath", "rule", "value"]):
         keys = sorted(set(zip(g.commit_date.map(_utc), g.commit_id)))
         last = keys[-1]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def test_daily_rollup_writes_report_and_one_ledger_line(spark, sf001):
     assert ledger.count() == 1
     report = spark.read.text(dataset_dir(spark, sf001, "rollup", "cumulative_reports")).where(F.col("date") == day)
     text = "\n".join(r.value for r in report.collect())
-    assert "Total Repositories Scanned" in text
+    assert f"# Totals of {day}" in text
     assert jobs.daily_rollup_run(spark, sf001, as_of="2030-01-01").count() == 0
 
 
@@ -78,10 +79,13 @@ def test_daily_scan_run(spark, sf001):
     for r in rows:
         assert r.files_scanned == files.get(r.name, 0)
         assert r.findings == counts.get(r.name, 0)
-    again = jobs.daily_scan_run(spark, sf001).orderBy("slot").collect()
-    assert again == rows
+    index = {r.position: r.idx for r in catalog.read_catalog(spark, sf001).collect()}
+    following = jobs.daily_scan_run(spark, sf001).orderBy("slot").collect()
+    names = {i: n for i, n in ((index[r.position], r.name) for r in catalog.read_catalog(spark, sf001).collect())}
+    first = index[batch[0].position]
+    assert [r.name for r in following] == [names[(first + 20 + i) % len(names)] for i in range(20)]
     cursor = spark.read.parquet(dataset_dir(spark, sf001, "runs", "cursor")).collect()
-    assert len(cursor) == 1
+    assert len({r.run_id for r in cursor}) == len(cursor) == 2
 
 
 def test_report_archive_import(spark, sf001):
@@ -101,7 +105,7 @@ def test_written_findings_pass_an_independent_audit(spark, sf001):
     jobs.full_history_audit(spark, sf001)
     written = spark.read.parquet(dataset_dir(spark, sf001, "audit", "findings"))
     t = Tables(spark, sf001)
-    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, all_rules(load_rules(spark, t.scan_rules)))
+    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, all_rules(load_rules(t.scan_rules)))
     row = fnd.audit_masking(written, scan.detections(keep_value=True)).first()
     assert row.rows_checked == written.count() > 0
     assert row.leaks == 0
@@ -109,9 +113,11 @@ def test_written_findings_pass_an_independent_audit(spark, sf001):
 
 def test_daily_scan_run_writes_its_report(spark, sf001):
     jobs.daily_scan_run(spark, sf001)
-    text = "\n".join(r.value for r in spark.read.text(dataset_dir(spark, sf001, "runs", "reports")).collect())
-    assert text.startswith("# Daily Secret Scan Report - ")
-    assert text.count("\n### ") + text.startswith("### ") == 20
+    reports = pathlib.Path(dataset_dir(spark, sf001, "runs", "reports"))
+    latest = max(reports.iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    text = "".join(p.read_text() for p in sorted(latest.glob("date=*/part-*.txt")))
+    assert text.startswith("# Repository scans of ")
+    assert text.count("\n### ") == 20
 
 
 def test_summary_ledger_document_has_one_header(spark, sf001):

@@ -27,7 +27,7 @@ TEXTS = st.lists(st.lists(SEGMENT, min_size=1, max_size=8).map("".join), min_siz
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(TEXTS)
 def test_masking_equals_plain_reading(spark, texts):
-    rules = load_rules(spark, starter_rules(spark))
+    rules = load_rules(starter_rules(spark))
     plain_rules = [dict(rule=r.rule, pattern=r.pattern, validator=r.validator) for r in rules]
     df = spark.createDataFrame([(f"b{i}", t) for i, t in enumerate(texts)], "blob_id string, text string")
     got = sorted((d.blob_id, d.rule, d.start, d.length, d.line_num, d.context)

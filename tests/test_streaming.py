@@ -100,24 +100,3 @@ def test_incremental_history_scan_equals_batch_scan(spark, sf001, staged):
     cols = ["repo_name", "line_no", "commit_id", "filepath", "blob_id", "rule", "start", "line_num", "match", "context", "risk"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
     assert os.path.isdir(out)
-
-
-def test_closed_day_totals_emit_only_closed_days(spark, sf001):
-    root = tempfile.mkdtemp(prefix="leakaudit-closed-")
-    raw = read_table(spark, sf001, "scan_outputs")
-    cut = raw.approxQuantile("run_id", [0.5], 0.0)[0]
-    sink = dataset_dir(spark, root, "t", "closed")
-    for part in (raw.where(F.col("run_id") <= cut), raw.where(F.col("run_id") > cut)):
-        _append(part, f"{root}/scan_outputs.parquet")
-        q = st.closed_day_totals_stream(spark, root, sink, st.stream_checkpoint(spark, sink, "t"), lateness="1 day",
-                                        max_files_per_trigger=1)
-        q.awaitTermination()
-        assert q.exception() is None
-    exact = {r.date: r for r in scans.daily_totals(spark, sf001).collect()}
-    got = spark.read.parquet(sink).collect() if os.path.isdir(sink) else []
-    assert got, "no day was closed"
-    latest = max(exact)
-    for r in got:
-        assert r.date < latest
-        e = exact[r.date]
-        assert (r.repos, r.files, r.findings, r.duration) == (e.repos, e.files, e.findings, e.duration)
