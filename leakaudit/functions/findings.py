@@ -55,7 +55,7 @@ def octets_ok(value: Column) -> Column:
 def iban_mod97_ok(value: Column) -> Column:
     """First four characters moved to the end, letters as 10..35: the number is 1 modulo 97."""
     v = F.upper(value)
-    rearranged = F.concat(F.substring(v, 5, 1 << 20), F.substring(v, 1, 4))
+    rearranged = F.concat(F.substring(v, F.lit(5), F.length(v)), F.substring(v, 1, 4))
     chars = code_points(rearranged)
 
     def step(acc: Column, c: Column) -> Column:

@@ -158,3 +158,18 @@ def cursor_replay(cursor_history: DataFrame, n_targets: DataFrame) -> DataFrame:
     expected = F.when(F.col("_n") == 0, F.lit(0)).otherwise(F.pmod(F.col("_total"), F.col("_n"))).cast("bigint")
     return runs.select("run_id", "scan_count", expected.alias("expected_next"), "next_index",
                        (expected == F.col("next_index")).alias("agrees"))
+
+
+def sweep_slots(indexed: DataFrame, cursor: int, last_run: int, count: int = 20) -> DataFrame:
+    """The slots of the successive runs that take every catalog row at least once, from the cursor on:
+    run_id, slot, position, name and the cursor that the run saves. The last run stays full."""
+    n = indexed.count()
+    if n == 0 or count <= 0:
+        return indexed.select(F.lit(0).cast("bigint").alias("run_id"), F.lit(0).alias("slot"), "position", "name",
+                              F.lit(0).cast("bigint").alias("next_index")).where(F.lit(False))
+    runs = -(-n // count)
+    run = F.floor(F.col("id") / count)
+    slots = indexed.sparkSession.range(runs * count).select(
+        (run + last_run + 1).alias("run_id"), F.pmod("id", F.lit(count)).cast("int").alias("slot"),
+        F.pmod(F.col("id") + cursor, F.lit(n)).alias("idx"), F.pmod((run + 1) * count + cursor, F.lit(n)).alias("next_index"))
+    return slots.join(indexed, "idx").select("run_id", "slot", "position", "name", "next_index")

@@ -125,29 +125,17 @@ def masking(text: Column, found: Column, contexts: bool) -> Column:
 
 
 def blob_texts(git_objects: DataFrame) -> DataFrame:
-    """(blob_id, text) for every stored blob row with non-empty decoded text; copies are kept.
+    """(blob_id, text) for every stored blob with non-empty decoded text, copies reduced to one.
 
-    Copies of one object are identical, so detection runs on each row where it lies and results are
-    de-duplicated afterwards: content is never shuffled.
+    Copies meet in the aggregation before the shuffle, so a file that very many repositories hold is
+    searched once and loads no task. Searching a text costs far more than moving it, and the shuffle
+    spreads the texts evenly, however few files or row groups hold them.
     """
-    blobs = git_objects.where(F.col("obj_type") == "blob")
-    return spread_for_cores(blobs).select(
+    blobs = git_objects.where(F.col("obj_type") == "blob").select("blob_id", "content").dropDuplicates(["blob_id"])
+    return blobs.select(
         "blob_id", decode_utf8_dropping_invalid(F.col("content")).alias("text")).where(F.length("text") > 0)
 
 
-def spread_for_cores(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits than cores.
-
-    Large inputs arrive in many splits and are left alone (no shuffle of content); a small table
-    stored as one row group would otherwise put the whole regex stage on one core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entropy: bool = False,
            synthetic_seed: int | None = None, salt: str = fx.DEFAULT_SALT, keep_value: bool = False,
            distinct: bool = True, with_masked_text: bool = False, leak_check: bool = False) -> DataFrame:

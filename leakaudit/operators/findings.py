@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leakaudit.functions import findings as fx
 from leakaudit.operators import detection as det
 from leakaudit.operators import history as hist
-from leakaudit.operators.ordering import with_scalars
+from leakaudit.operators.ordering import global_running_sum, with_scalars
 from leakaudit.operators.rules import Rule
 from leakaudit.session import checkpointed
 from leakaudit.sources import changelog as cl
@@ -342,3 +342,32 @@ def version_exposure(findings: DataFrame, introduced: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_new"), F.lit(False))).alias("introduced"),
         F.count_if(~F.coalesce(F.col("_new"), F.lit(False))).alias("carried"),
         F.count_if(F.col("risk") == "HIGH").alias("high_findings"))
+
+
+def purge_plan(changes: DataFrame, commits: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per repository and stored object with detections: distinct values, paths, the oldest commit that
+    names the object, and the commits from the top of the log down to that one.
+
+    Commits are counted by a running sum over the whole log order, less what earlier repositories add."""
+    values = detections.groupBy("blob_id").agg(F.countDistinct("rule", "fingerprint").alias("high_values"))
+    pairs = checkpointed(changes.join(values, "blob_id").groupBy("repo_name", "blob_id").agg(
+        F.max("high_values").alias("high_values"), F.countDistinct("filepath").alias("paths"),
+        F.max_by("commit_id", "line_no").alias("oldest_commit_id"), F.max("line_no").alias("line_no")))
+    marks = commits.select("repo_name", F.col("header_line_no").alias("line_no"), F.lit(1).alias("commit")).unionByName(
+        pairs.select("repo_name", "line_no", F.lit(0).alias("commit")).distinct())
+    counted = global_running_sum(marks, ["repo_name", "line_no"], "commit", "down_to")
+    first = counted.groupBy("repo_name").agg(F.min("down_to").alias("first"))
+    return pairs.join(counted.where("commit = 0"), ["repo_name", "line_no"]).join(first, "repo_name").select(
+        "repo_name", "blob_id", "high_values", "paths", "oldest_commit_id",
+        (F.col("down_to") - F.col("first") + 1).alias("commits_to_rewrite"))
+
+
+def text_leaks(texts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per store, origin and rule: risk, detections, texts that hold one, and distinct values."""
+    found = texts.withColumn("id", F.monotonically_increasing_id()).where(F.length("text") > 0).select(
+        "store", "origin", "id", F.explode(det.detections(F.col("text"), rules)).alias("d"))
+    per_rule = found.select("store", "origin", "id", "d.rule", fx.fingerprint(F.col("d.value")).alias("value")).groupBy(
+        "store", "origin", "rule").agg(
+        F.count(F.lit(1)).alias("findings"), F.countDistinct("id").alias("texts"), F.countDistinct("value").alias("distinct_values"))
+    return scored(texts.sparkSession, per_rule, rules).select(
+        "store", "origin", "rule", "risk", "findings", "texts", "distinct_values")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leakaudit.functions.text import size_label_bytes
 from leakaudit.functions.timefmt import utc_date
+from leakaudit.operators.ordering import global_index
 from leakaudit.sources import scan_outputs as so
 
 SCAN_RESULT_COLUMNS = ["run_id", "slot", "repo_name", "repo_url", "scanned_at", "status", "files_scanned",
@@ -130,3 +131,57 @@ def ledger_line(totals: DataFrame) -> DataFrame:
         F.date_format(F.col("date"), "yyyy-MM-dd"), F.col("repos").cast("string"), F.col("files").cast("string"),
         F.col("findings").cast("string"), F.col("duration").cast("decimal(18,2)").cast("string"))
     return totals.withColumn("line", line)
+
+
+FINDING_KEY = ["rule", "filepath", "line_num", "commit_id"]
+
+
+def with_previous_scan(results: DataFrame) -> DataFrame:
+    """Successful scans, each with the one before it of the same repository url.
+
+    Neighbours are found by their place in one global order, so a url with very many scans is no group."""
+    ok = results.where(F.col("status") == "ok").select("repo_url", "scanned_at", "run_id", "slot")
+    placed = global_index(ok, ["repo_url", "scanned_at", "run_id", "slot"], "place")
+    earlier = placed.select((F.col("place") + 1).alias("place"), F.col("repo_url").alias("_url"),
+                            F.col("run_id").alias("previous_run_id"), F.col("slot").alias("previous_slot"))
+    return placed.join(earlier, (placed["place"] == earlier["place"]) & placed["repo_url"].eqNullSafe(earlier["_url"]), "left").select(
+        "run_id", "slot", "repo_url", "scanned_at", "previous_run_id", "previous_slot")
+
+
+def finding_changes(scans: DataFrame, findings: DataFrame) -> DataFrame:
+    """One row per scan and finding of it or of its previous scan: whether each holds it, and the
+    finding's masked text and risk. Findings equal in rule, path, line and commit are one."""
+    now = findings.join(scans.select("run_id", "slot"), ["run_id", "slot"]).withColumn("_now", F.lit(True))
+    following = scans.select(F.col("run_id").alias("_run"), F.col("slot").alias("_slot"),
+                             F.col("previous_run_id").alias("run_id"), F.col("previous_slot").alias("slot"))
+    before = findings.join(following, ["run_id", "slot"]).drop("run_id", "slot").withColumnsRenamed(
+        {"_run": "run_id", "_slot": "slot"}).withColumn("_now", F.lit(False))
+    return now.unionByName(before).groupBy("run_id", "slot", *FINDING_KEY).agg(
+        F.bool_or("_now").alias("in_scan"), F.bool_or(~F.col("_now")).alias("in_previous"),
+        F.max(F.when(F.col("_now"), F.struct("risk", "match"))).alias("_shown")).select(
+        "run_id", "slot", *FINDING_KEY, "_shown.*", "in_scan", "in_previous")
+
+
+def scan_deltas(scans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per scan: how many findings are new, repeated and gone since its previous scan."""
+    now, before = F.col("in_scan"), F.col("in_previous")
+    counts = changes.groupBy("run_id", "slot").agg(
+        F.count_if(now & ~before).alias("new_findings"), F.count_if(now & before).alias("repeated_findings"),
+        F.count_if(~now & before).alias("gone_findings"))
+    return scans.join(counts, ["run_id", "slot"], "left").na.fill(
+        0, ["new_findings", "repeated_findings", "gone_findings"])
+
+
+def repaired_totals(totals: DataFrame, reports: DataFrame, archived: DataFrame) -> DataFrame:
+    """Every date from the first to the last known one, with the totals of its scans, else of its daily
+    reports, else of its cumulative ones, and the source's name; nulls for a date that has none."""
+    figures = ["repos", "files", "findings", "duration"]
+    printed = reports.where(F.col("kind").isin("daily", "cumulative")).select(
+        F.col("report_date").alias("date"), "kind").where(F.col("date").isNotNull()).distinct()
+    printed = printed.join(archived, ["date", "kind"], "left").na.fill(0, figures)
+    known = totals.where(F.col("date").isNotNull()).withColumn("kind", F.lit("scans")).unionByName(printed)
+    rank = F.array_position(F.array(*map(F.lit, ("scans", "daily", "cumulative"))), F.col("kind"))
+    best = known.groupBy("date").agg(F.min_by(F.struct("kind", *figures), rank).alias("b")).select("date", "b.*")
+    span = best.agg(F.min("date").alias("low"), F.max("date").alias("high")).where(F.col("low").isNotNull())
+    dates = span.select(F.explode(F.sequence("low", "high")).alias("date"))
+    return dates.join(best, "date", "left").select("date", F.coalesce("kind", F.lit("missing")).alias("source"), *figures)

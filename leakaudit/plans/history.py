@@ -285,3 +285,20 @@ def version_exposure(spark: SparkSession, base: str) -> DataFrame:
     the path's previous version, to find the versions most dangerous to publish."""
     scan = _scan(spark, base).materialize()
     return fnd.version_exposure(scan.findings(), _introduced(scan))
+
+
+def history_purge_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The stored objects to purge from each repository's history because they hold high-risk values,
+    and how many commits each purge rewrites."""
+    t = Tables(spark, base)
+    high = [r for r in all_rules(load_rules(t.scan_rules)) if r.risk == "HIGH"]
+    return fnd.purge_plan(cl.explode_changes(t.change_log), cl.parse_change_log(t.change_log),
+                          det.detect(det.blob_texts(t.git_objects), high))
+
+
+def text_leak_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets and personal data in stored documents, by source, and in chat turns, by role."""
+    t = Tables(spark, base)
+    documents = t.documents.select(F.lit("documents").alias("store"), F.col("source").alias("origin"), "text")
+    turns = t.conversations.select(F.lit("conversations").alias("store"), F.col("role").alias("origin"), "text")
+    return fnd.text_leaks(documents.unionByName(turns), all_rules(load_rules(t.scan_rules)))

@@ -272,3 +272,59 @@ def report_archive_import(spark: SparkSession, base: str) -> DataFrame:
     return rp.archive_daily_totals(imported)
 
 
+# --- runs over what earlier runs left -------------------------------------------------------------
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write whole partitions; the others of the table stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
+def catalog_sweep_run(spark: SparkSession, base: str, count: int = 20, seed: int = fnd.DEFAULT_SEED) -> DataFrame:
+    """Scan the whole catalog once, as successive runs of ``count`` targets from the saved cursor on.
+
+    The histories of all open runs are scanned in one pass. Each run's cursor is saved after its results;
+    started again after a stop, the job takes up the runs without a saved cursor."""
+    t = Tables(spark, base)
+    out = dataset_dir(spark, base, "sweep", f"by_{count}")
+    cursor = cat.saved_cursor(t.cursor_history).first()
+    slots = checkpointed(cat.sweep_slots(cat.read_catalog(t.watchlist), cursor["cursor"], cursor["last_run"], count))
+    cursors = slots.select("run_id", "next_index").distinct()
+    done = read_or_empty(spark, f"{out}/cursors", cursors).select("run_id")
+    todo = checkpointed(slots.join(done, "run_id", "left_anti"))
+    if not todo.isEmpty():
+        names = todo.select(F.col("name").alias("repo_name")).distinct()
+        log_lines = t.change_log.join(names, "repo_name", "left_semi")
+        scan = fnd.HistoryScan(spark, log_lines, t.git_objects, all_rules(load_rules(t.scan_rules)), seed=seed)
+        _check_masking(scan.materialize(leak_check=True))
+        runs = todo.select("run_id", F.col("name").alias("repo_name")).distinct()
+        replace_partitions(scan.scan_history().join(runs, "repo_name"), f"{out}/findings", "run_id")
+        figures = hist.files_scanned(scan.repos, scan.wanted).join(fnd.finding_counts(scan.repos, scan.findings()), "repo_name")
+        results = todo.join(figures.withColumnRenamed("repo_name", "name"), "name", "left").na.fill(0, ["files_scanned", "findings"])
+        replace_partitions(results, f"{out}/results", "run_id")
+        replace_partitions(cursors.join(todo.select("run_id"), "run_id", "left_semi"), f"{out}/cursors", "run_id")
+    empty = slots.withColumns({"files_scanned": F.lit(0).cast("bigint"), "findings": F.lit(0).cast("bigint")})
+    return read_or_empty(spark, f"{out}/results", empty).select(
+        F.col("run_id").cast("bigint").alias("run_id"), "slot", "position", "name", "next_index", "files_scanned", "findings")
+
+
+def scan_delta_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per successful scan, the findings that are new, repeated or gone since the repository's previous
+    successful scan; the new ones are written, masked, to their own table."""
+    outputs = so.dedupe_scan_outputs(Tables(spark, base).scan_outputs)
+    scans = checkpointed(sc.with_previous_scan(sc.scan_results(outputs)))
+    found = so.normalize_findings(outputs).select("run_id", "slot", *sc.FINDING_KEY, "risk", "match")
+    changes = checkpointed(sc.finding_changes(scans, found))
+    fresh = changes.where(F.col("in_scan") & ~F.col("in_previous")).drop("in_scan", "in_previous")
+    fresh.write.mode("overwrite").parquet(dataset_dir(spark, base, "new_findings"))
+    return sc.scan_deltas(scans, changes)
+
+
+def ledger_repair_run(spark: SparkSession, base: str) -> DataFrame:
+    """The daily ledger with days without recorded scans filled from archived reports; days without
+    either are named, and left out of the written ledger."""
+    t = Tables(spark, base)
+    archived = rp.archive_totals(rp.parse_daily_reports(t.daily_reports))
+    days = checkpointed(sc.repaired_totals(sc.daily_totals(sc.results_from_raw(t.scan_outputs)), t.daily_reports, archived))
+    lines = sc.ledger_line(days.where(F.col("source") != "missing")).select("date", "line")
+    upsert(spark, lines, dataset_dir(spark, base, "repaired_ledger"), ["date"], "date")
+    return days

@@ -2,7 +2,7 @@
 
 Jobs never write next to their inputs. Output goes under a root taken from the session:
 ``spark.leakaudit.output.dir`` when set, otherwise a ``leakaudit`` folder inside ``spark.checkpoint.dir``
-(the shared folder a cluster names for checkpoints), otherwise the SQL warehouse folder.
+(the shared folder a cluster names for checkpoints); with neither, a job stops before it writes.
 """
 
 from __future__ import annotations
@@ -82,11 +82,7 @@ def output_root(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    root = checkpoint_root(spark)
-    if root:
-        return root.rstrip("/") + "/leakaudit"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return warehouse.rstrip("/") + "/leakaudit"
+    return require_checkpoint_dir(spark).rstrip("/") + "/leakaudit"
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:

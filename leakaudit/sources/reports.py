@@ -69,7 +69,12 @@ def parse_daily_reports(reports: DataFrame) -> DataFrame:
 
 def archive_daily_totals(parsed: DataFrame) -> DataFrame:
     """Per report date (daily reports only): blocks, files, findings and exact duration, as printed."""
-    return parsed.where(F.col("kind") == "daily").groupBy(F.col("report_date").alias("date")).agg(
+    return archive_totals(parsed).where(F.col("kind") == "daily").drop("kind")
+
+
+def archive_totals(parsed: DataFrame) -> DataFrame:
+    """Per report date and kind: blocks, files, findings and exact duration, as printed."""
+    return parsed.groupBy(F.col("report_date").alias("date"), "kind").agg(
         F.count(F.lit(1)).alias("repos"),
         F.coalesce(F.sum("files_scanned"), F.lit(0)).cast("bigint").alias("files"),
         F.coalesce(F.sum("findings"), F.lit(0)).cast("bigint").alias("findings"),

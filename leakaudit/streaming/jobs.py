@@ -123,6 +123,45 @@ def stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return _read_or_empty(spark, sink, TOTALS_SCHEMA).select("date", "repos", "files", "findings", "duration")
 
 
+def closed_day_totals_stream(spark: SparkSession, base: str, out: str, checkpoint: str, lateness_days: int = 9,
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Daily totals for readers that must never see a day revised.
+
+    A day closes ``lateness_days`` after its end, by the arrival times of the rows. Scans that arrive in
+    time are kept by day, later ones set aside in their own table; a batch that brings a row from after
+    a day's closing appends that day's totals. What counts depends on the rows' times alone, so batches
+    and restarts change nothing."""
+    raw = stream_table(spark, base, "scan_outputs", max_files_per_trigger)
+    closing = F.timestamp_seconds((F.unix_date("day") + 1 + lateness_days) * 86400)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        rows = batch.dropDuplicates(["run_id", "slot"])
+        scans = sc.scan_results(rows).join(rows.select("run_id", "slot", "recorded_at"), ["run_id", "slot"])
+        scans = checkpointed(scans.withColumn("day", utc_date(F.col("scanned_at"))).withColumn(
+            "in_time", F.coalesce(F.col("recorded_at") < closing, F.lit(False))))
+        upsert(s, scans.where("in_time"), f"{out}/in_time", ["run_id", "slot"], "day")
+        upsert(s, scans.where("not in_time"), f"{out}/too_late", ["run_id", "slot"], "day")
+        upsert(s, scans.agg(F.max("recorded_at").alias("latest")).withColumn("batch", F.lit(batch_id)),
+               f"{out}/arrivals", ["batch"], "batch")
+        if path_exists(s, f"{out}/in_time") and path_exists(s, f"{out}/arrivals"):
+            latest = s.read.parquet(f"{out}/arrivals").agg(F.max("latest")).first()[0]
+            known = _read_or_empty(s, f"{out}/totals", TOTALS_SCHEMA).agg(F.max("date")).first()[0]
+            closed = s.read.parquet(f"{out}/in_time").where(closing <= F.lit(latest))
+            if known:
+                closed = closed.where(F.col("day") > F.lit(known))
+            append_new_by_key(s, sc.daily_totals(closed), f"{out}/totals", "date")
+
+    return _start(raw, "closed_day_totals", checkpoint, each, available_now)
+
+
+def closed_day_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Totals of each day whose lateness bound has passed, emitted once and never revised."""
+    out = dataset_dir(spark, base, "streams", "closed_days")
+    _finish(closed_day_totals_stream(spark, base, out, stream_checkpoint(spark, out, "closed_days")))
+    return _read_or_empty(spark, f"{out}/totals", TOTALS_SCHEMA).select("date", "repos", "files", "findings", "duration")
+
+
 def stream_ledger_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The one-line-per-day ledger maintained from a stream and upserted by date."""
     sink = dataset_dir(spark, base, "streams", "ledger")
