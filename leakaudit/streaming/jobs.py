@@ -238,9 +238,13 @@ def _as_union(df: DataFrame, kind: str) -> DataFrame:
 
 
 def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, seed: int = fnd.DEFAULT_SEED) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, seed: int = fnd.DEFAULT_SEED,
+                        buckets: int = 64) -> StreamingQuery:
     """Incremental history scan.
 
+    Tables are kept in ``buckets`` of repositories, and a batch reads and rewrites only those it touches:
+    choose as many as keep one bucket small, and keep the number for the life of the output.
+
     Each micro-batch: new log lines are appended to a lines table; new objects are scanned once and
     only their masked detections are kept; the changed paths of repositories that received lines are
     re-derived and upserted; then findings are recomputed only for the versions of those
@@ -256,11 +260,10 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
     changes_path, sink = f"{out}/changes", f"{out}/findings"
 
     def repo_bucket(col: str = "repo_name"):
-        return F.pmod(F.xxhash64(col), F.lit(REPO_BUCKETS))
+        return F.pmod(F.xxhash64(col), F.lit(buckets))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch = batch.persist()
         new_lines = batch.where(F.col("kind") == "line").select("repo_name", "line_no", "line")
         new_objects = batch.where(F.col("kind") == "object").select("blob_id", "obj_type", "size", "content")
         # lines are stored by repository bucket, so re-deriving a repository reads only its bucket
@@ -271,36 +274,34 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
             .write.mode("append").parquet(dets_path)
         touched_repos = checkpointed(new_lines.select("repo_name").distinct().withColumn("bucket", repo_bucket()))
         new_ids = checkpointed(new_objects.select("blob_id").distinct())
-        batch.unpersist()
-        if not touched_repos.isEmpty():
-            repo_lines = s.read.parquet(lines_path).join(touched_repos, ["bucket", "repo_name"], "left_semi").drop("bucket")
+        touched = [r["bucket"] for r in touched_repos.select("bucket").distinct().collect()]  # at most ``buckets``
+        if touched:
+            repo_lines = s.read.parquet(lines_path).where(F.col("bucket").isin(touched)).join(
+                touched_repos, "repo_name", "left_semi").drop("bucket")
             refreshed = cl.explode_changes(repo_lines).withColumn("bucket", repo_bucket())
             upsert(s, refreshed, changes_path, ["repo_name", "line_no"], "bucket")
         if not all(path_exists(s, p) for p in (changes_path, objects_path, dets_path)):
             return
         changes = s.read.parquet(changes_path)
-        candidates = changes.join(touched_repos, ["bucket", "repo_name"], "left_semi").unionByName(
+        candidates = changes.where(F.col("bucket").isin(touched)).join(touched_repos, "repo_name", "left_semi").unionByName(
             changes.join(new_ids, "blob_id", "left_semi")).drop("bucket").dropDuplicates(["repo_name", "line_no"])
         index = s.read.parquet(objects_path).dropDuplicates(["blob_id"])
         known = s.read.parquet(dets_path).dropDuplicates(["blob_id", "rule", "start"])
         scanned = hist.resolve_contents(cl.filter_changes(candidates), index).where(F.col("skip_reason").isNull())
         found = scanned.select("repo_name", "line_no", "commit_id", "filepath", "blob_id").join(known, "blob_id")
-        upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"])
+        upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"], buckets)
 
     return _start(both, "incremental_history_scan", checkpoint, each, available_now)
 
 
-REPO_BUCKETS = 64
-
-
-def upsert_changed_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
+def upsert_changed_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], buckets: int) -> None:
     """Write rows that are new or differ from the stored row of their key (a header that arrives after
     its file lines corrects their attribution); unchanged rows are not rewritten. Only the stored
     buckets the new rows fall in are read."""
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(keys[0])), F.lit(REPO_BUCKETS)))
+    bucketed = checkpointed(rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets))))
     if path_exists(spark, path):
-        touched = bucketed.select("bucket").distinct()
-        stored = spark.read.parquet(path).join(touched, "bucket", "left_semi").select(*bucketed.columns)
+        touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*bucketed.columns)
         bucketed = bucketed.join(stored, bucketed.columns, "left_anti")
     upsert(spark, bucketed, path, keys, "bucket")
 
