@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from leakaudit.operators import catalog as cat
 from leakaudit.plans import catalog
 from leakaudit.plans import catalog_sql
 from tests.oracle import diff, spark_rows, sql_rows
@@ -29,3 +31,17 @@ def test_matches_reference_sql(spark, request, folder, name, query, sql):
     got = spark_rows(df, df.columns)
     want = sql_rows(base, sql, df.columns)
     assert got == want, diff(got, want)
+
+
+def test_numbering_of_a_large_unordered_catalog(spark):
+    # 300,000 made-up targets whose positions have gaps
+    rows = spark.range(300_000).select(
+        (F.col("id") * 3 + 5).alias("position"), F.concat(F.lit("o/r"), "id").alias("name"),
+        F.concat(F.lit("u"), "id").alias("url"), F.lit(None).cast("string").alias("status")).orderBy(F.xxhash64("id"))
+    numbered = cat.read_catalog(rows)
+    assert numbered.where(F.col("idx") * 3 + 5 != F.col("position")).count() == 0
+    assert numbered.select("idx").distinct().count() == 300_000
+    runs = rows.select(((F.col("position") - 5) / 3).cast("bigint").alias("run_id"), F.lit(20).alias("scan_count"))
+    runs = runs.withColumn("next_index", F.pmod((F.col("run_id") + 1) * 20, F.lit(7001)))
+    replay = cat.cursor_replay(runs, spark.createDataFrame([(7001,)], "_n bigint"))
+    assert replay.where("agrees").count() == 300_000
