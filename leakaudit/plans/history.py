@@ -11,6 +11,7 @@ from leakaudit.operators import detection as det
 from leakaudit.operators import findings as fnd
 from leakaudit.operators import graph
 from leakaudit.operators import history as hist
+from leakaudit.operators.known_values import known_values_in
 from leakaudit.operators.rules import all_rules, load_rules, pii_rules, secret_rules, validate_rules as _validate
 from leakaudit.sources import changelog as cl
 from leakaudit.sources.tables import Tables
@@ -302,3 +303,18 @@ def text_leak_audit(spark: SparkSession, base: str) -> DataFrame:
     documents = t.documents.select(F.lit("documents").alias("store"), F.col("source").alias("origin"), "text")
     turns = t.conversations.select(F.lit("conversations").alias("store"), F.col("role").alias("origin"), "text")
     return fnd.text_leaks(documents.unionByName(turns), all_rules(load_rules(t.scan_rules)))
+
+
+def published_leak_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How many values known from repository contents each archived report holds; a published one must hold none.
+
+    Every report has a row. Values count once for each rule that finds them, wherever they stand in the body."""
+    t = Tables(spark, base)
+    rules = all_rules(load_rules(t.scan_rules))
+    high = F.col("rule").isin([r.rule for r in rules if r.risk == "HIGH"])
+    known = det.detect(_texts(spark, base), rules, keep_value=True, distinct=False).select("rule", "value")
+    reports = t.daily_reports.select("report_id", "report_date", "kind", "body")
+    found = known_values_in(reports.select(F.col("report_id").alias("text_id"), F.col("body").alias("text")), known, ["rule"])
+    counts = found.groupBy(F.col("text_id").alias("report_id")).agg(
+        F.count(F.lit(1)).alias("leaked_values"), F.count_if(high).alias("high_values"))
+    return reports.drop("body").join(counts, "report_id", "left").fillna(0, ["leaked_values", "high_values"])
