@@ -27,13 +27,13 @@ CHUNK = 1 << 20
 RESULT = pa.struct([("language", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
 RESULT_DDL = "struct<language: string, score: double, accepted: boolean>"
 # code points to lower-case letters; everything else is a word edge (0)
-LETTERS = np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x11000)], np.uint32)
+LETTERS = np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x33480)], np.uint32)
 
 
 def subwords(text: str) -> np.ndarray:
     """Buckets of all n-grams of the text's letters; one edge stands between words. Empty without letters."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(codes < len(LETTERS), LETTERS[np.minimum(codes, len(LETTERS) - 1)], codes)
+    letters = LETTERS[np.minimum(codes, len(LETTERS) - 1)]  # the last one and all above it are no letters
     letters = letters[(letters > 0) | np.append(letters[1:] > 0, False)]
     if not letters.any():
         return np.zeros(0, np.uint32)
