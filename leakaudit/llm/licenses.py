@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -65,6 +66,17 @@ def places(text: bytes, seed: bytes) -> list[int]:
     return found
 
 
+def candidates(text: bytes, seeds: list[tuple[int, bytes]], edits: int) -> list[list[int]]:
+    """Where a notice may start if a piece of it stands unchanged; starts that edits can shift into one another are one range."""
+    ranges: list[list[int]] = []
+    for start in sorted({at - offset for offset, seed in seeds for at in places(text, seed)}):
+        if ranges and start <= ranges[-1][0] + 2 * edits:
+            ranges[-1][1] = start
+        else:
+            ranges.append([start, start])
+    return ranges
+
+
 def scan(text: bytes) -> tuple[int, list[dict], list[dict], float]:
     """(words, exact phrase places, other notices within their edits, likeness of the best match).
 
@@ -73,25 +85,20 @@ def scan(text: bytes) -> tuple[int, list[dict], list[dict], float]:
     line = b" " + NOT_WORD.sub(b" ", text.lower()).strip(b" ") + b" "
     if line == b"  ":
         return 0, [], [], 0.0
-    exact = [{"label": label, "first": line.count(b" ", 0, at + 1) - 1, "words": n, "edits": 0}
+    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))  # one before every word and one at the end
+    exact = [{"label": label, "first": int(np.searchsorted(gaps, at)), "words": n, "edits": 0}
              for seed, label, n in EXACT for at in places(line, seed)]
-    fuzzy, best = [], 1.0 if exact else 0.0
+    fuzzy, best = {}, 1.0 if exact else 0.0
     for notice, label, edits, seeds, pattern in FUZZY:
-        windows: list[list[int]] = []
-        for at, end in sorted((max(0, p - 2 * (offset + edits) - 2), p + 2 * (len(notice) - offset + edits) + 2)
-                              for offset, seed in seeds for p in places(line, seed)):
-            if windows and at <= windows[-1][1]:
-                windows[-1][1] = max(windows[-1][1], end)
-            else:
-                windows.append([at, end])
-        for at, end in windows:
-            window = line[at:end].decode(errors="ignore")
-            for m in pattern.finditer(window):
-                first = line.count(b" ", 0, at) + window.count(" ", 0, m.start()) - 1
+        for low, high in candidates(line, seeds, edits):
+            at = max(0, low - edits - 1)
+            window = line[at:high + len(notice) + 2 * edits + 1].decode(errors="ignore")
+            if m := pattern.search(window):
+                first = int(np.searchsorted(gaps, at)) + window.count(" ", 0, m.start()) - 1
                 wrong = sum(m.fuzzy_counts)
                 best = max(best, 1 - wrong / len(notice))
-                fuzzy.append({"label": label, "first": first, "words": m.group().count(" ") + 1, "edits": wrong})
-    return line.count(b" ") - 1, sorted(exact, key=lambda s: (s["first"], s["label"])), fuzzy, best
+                fuzzy[notice, first] = {"label": label, "first": first, "words": m.group().count(" ") + 1, "edits": wrong}
+    return len(gaps) - 1, sorted(exact, key=lambda s: (s["first"], s["label"])), list(fuzzy.values()), best
 
 
 def find_licenses(text: Column) -> Column:
