@@ -10,8 +10,10 @@ reported at its place in the source. Offsets are code points, ends exclusive.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 
 from leakaudit.llm.common import per_text
@@ -37,10 +39,11 @@ TOKEN = re.compile(rf"(?i)plus[ -]+|{NUMBER}|[0-9]+|[ ,.-]+")
 BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
 BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
 NAME = r"[A-Za-z0-9_%+-]+"
-DISGUISED = re.compile(
-    rf"(?i)(?<![A-Za-z0-9_%+-]){NAME}(?:(?:\.|{BRACKETED_DOT}| dot ){NAME})*"
-    rf"(?:(?:{BRACKETED_AT}| ?@ ?)[A-Za-z0-9-]+(?:(?:\.|{BRACKETED_DOT}| dot )[A-Za-z0-9-]+)+"
-    rf"| at [A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+|{BRACKETED_DOT}[A-Za-z0-9-]+)+)")
+# what stands after the name in a disguised address, and the name itself, which is read backwards from there
+HOST = re.compile(
+    rf"(?i)(?:{BRACKETED_AT}| ?@ ?)[A-Za-z0-9-]+(?:(?:\.|{BRACKETED_DOT}| dot )[A-Za-z0-9-]+)+"
+    rf"| at [A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: dot [A-Za-z0-9-]+|{BRACKETED_DOT}[A-Za-z0-9-]+)+")
+BEFORE = regex.compile(rf"(?ri){NAME}(?:(?:\.|{BRACKETED_DOT}| dot ){NAME})*")
 AT_OR_DOT = re.compile(rf"(?i){BRACKETED_AT}|{BRACKETED_DOT}| dot | at | ?@ ?")
 HINT = re.compile(r"(?i)[\[({<] ?(?:at|@|dot|\.) ?[\])}>]| dot | @|@ ")
 
@@ -87,14 +90,13 @@ class Aligned:
     def __init__(self, text: str):
         self.text, self.start, self.end = text, range(len(text)), range(1, len(text) + 1)
 
-    def rewrite(self, pattern: re.Pattern, replacement) -> Aligned:
-        """Replace all matches; the characters written stand for the whole match."""
+    def rewrite(self, places: Iterable[tuple[int, int]], replacement: Callable[[str], str]) -> Aligned:
+        """Replace what stands at the places; the characters written stand for the whole place."""
         parts, start, end, at = [], [], [], 0
-        for m in pattern.finditer(self.text):
-            new = replacement(m)
-            if new == m.group():
+        for a, b in places:
+            new = replacement(self.text[a:b])
+            if new == self.text[a:b]:
                 continue
-            a, b = m.span()
             parts += [self.text[at:a], new]
             start += [*self.start[at:a], *[self.start[a]] * len(new)]
             end += [*self.end[at:a], *[self.end[b - 1]] * len(new)]
@@ -107,13 +109,26 @@ class Aligned:
         return self
 
 
-def spelled_number(m: re.Match) -> str:
-    tokens = [t.lower() for t in TOKEN.findall(m.group())]
+def places(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in pattern.finditer(text))
+
+
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Disguised e-mail addresses, each text part read once forwards and once backwards."""
+    free = 0
+    for host in HOST.finditer(text):
+        if name := BEFORE.match(text, free, host.start()):
+            yield name.start(), host.end()
+            free = host.end()
+
+
+def spelled_number(text: str) -> str:
+    tokens = [t.lower() for t in TOKEN.findall(text)]
     return "".join("+" if t.startswith("plus") else NUMBER_WORDS.get(t, t if t.isdigit() else "") for t in tokens)
 
 
-def plain_address(m: re.Match) -> str:
-    return AT_OR_DOT.sub(lambda x: "@" if "at" in x.group().lower() or "@" in x.group() else ".", m.group())
+def plain_address(text: str) -> str:
+    return AT_OR_DOT.sub(lambda x: "@" if "at" in x.group().lower() or "@" in x.group() else ".", text)
 
 
 def disguised(text: str) -> Spans:
@@ -121,10 +136,10 @@ def disguised(text: str) -> Spans:
     odd = not text.isascii() and ODD.search(text)
     aligned = Aligned(text)
     if odd:
-        aligned = aligned.rewrite(ODD, lambda m: LOOK_ALIKES.get(m.group(), ""))
-    aligned = aligned.rewrite(SPELLED, spelled_number)
+        aligned = aligned.rewrite(places(ODD, text), lambda x: LOOK_ALIKES.get(x, ""))
+    aligned = aligned.rewrite(places(SPELLED, aligned.text), spelled_number)
     if HINT.search(aligned.text):
-        aligned = aligned.rewrite(DISGUISED, plain_address)
+        aligned = aligned.rewrite(addresses(aligned.text), plain_address)
     if aligned.text is text or aligned.text == text:
         return []
     return [(kind, aligned.start[a], aligned.end[b - 1]) for kind, a, b in identifiers(aligned.text)]
