@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers, in Spark SQL functions only.
 
-A text is a row of words. A k-mer of words is a closed syncmer if the least hash among its inner
-s-mers is the first or the last one. That depends on the k-mer alone, not on what stands around it, so
-an edit changes only the anchors it touches and the others match at their places. The fingerprint keeps
-the ``SKETCH`` least distinct anchor hashes, which stand for the whole set when two are compared.
+A text is a row of words. A k-mer of words is a closed syncmer if the least hash among its words is the
+first or the last one. That depends on the k-mer alone, not on what stands around it, so an edit changes
+only the anchors it touches and the others match at their places. The fingerprint keeps the ``SKETCH``
+least distinct anchor hashes, which stand for the whole set when two are compared.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-K = 5
-S = 2
+K = 3
 SKETCH = 64
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -24,24 +23,17 @@ def let(value: Column, body) -> Column:
 
 def anchors(text: Column) -> Column:
     """Hashes of the text's closed syncmers, in order; a text of fewer than K words is one anchor."""
-    width = K - S + 1
     words = F.filter(F.split(text, WORD_GAP), lambda w: w != "")
 
-    def chosen(inner: Column) -> Column:
-        def keep(_: Column, i: Column) -> Column:
-            ends = F.least(F.get(inner, i), F.get(inner, i + width - 1))
-            return (i + width <= F.size(inner)) & (ends <= F.least(*[F.get(inner, i + j) for j in range(1, width - 1)]))
+    def chosen(hashes: Column) -> Column:
+        def anchor(_: Column, i: Column) -> Column:
+            kmer = [F.get(hashes, i + j) for j in range(K)]
+            return F.when((i + K <= F.size(hashes)) & (F.least(kmer[0], kmer[-1]) <= F.least(*kmer[1:])), F.xxhash64(*kmer))
 
-        # a k-mer's hash comes from its first and last s-mer and one between them, which hold all its words
-        return F.filter(F.transform(inner, lambda x, i: F.when(keep(x, i), F.xxhash64(
-            x, F.get(inner, i + width // 2), F.get(inner, i + width - 1)))), lambda x: x.isNotNull())
-
-    def smers(hashes: Column) -> Column:
-        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - (S - 1), F.lit(0))),
-                           lambda x, i: F.xxhash64(x, *[F.get(hashes, i + j) for j in range(1, S)]))
+        return F.filter(F.transform(hashes, anchor), lambda x: x.isNotNull())
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(
-        F.size(h) < K, F.array(F.xxhash64(h))).otherwise(let(smers(h), chosen)))
+        F.size(h) < K, F.array(F.xxhash64(h))).otherwise(chosen(h)))
 
 
 def sketch(text: Column) -> Column:
