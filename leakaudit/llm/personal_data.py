@@ -10,6 +10,7 @@ reported at its place in the source. Offsets are code points, ends exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -146,16 +147,17 @@ def disguised(text: str) -> Spans:
 
 
 def scan(raw: bytes) -> tuple[list[dict], list[dict]]:
-    """(plain, disguised) spans; a disguised span that touches a plain one of its kind is the same find."""
+    """(plain, disguised) spans; a disguised span that lies within a plain one of its kind is the same find.
+
+    One that reaches beyond a plain span stands beside it: the plain one is only a fragment of it.
+    """
     text = raw.decode(errors="replace")
     plain = identifiers(text)
     taken = {kind: sorted((a, b) for k, a, b in plain if k == kind) for kind in KINDS}
-    more, place = [], dict.fromkeys(KINDS, 0)
+    more = []
     for kind, a, b in disguised(text):
-        have = taken[kind]
-        while place[kind] < len(have) and have[place[kind]][1] <= a:
-            place[kind] += 1
-        if place[kind] == len(have) or have[place[kind]][0] >= b:
+        at = bisect_right(taken[kind], a, key=lambda span: span[0])
+        if not at or taken[kind][at - 1][1] < b:
             more.append((kind, a, b))
     return tuple([{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in (plain, more))
 

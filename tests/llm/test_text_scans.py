@@ -27,6 +27,8 @@ def test_notices_with_edits_are_found():
     ("write to jo (at) example (dot) org now", ["jo (at) example (dot) org"]),
     ("jo dot smith at mail dot example dot org", ["jo dot smith at mail dot example dot org"]),
     ("a.b [at] example.org, c @ example.org", ["a.b [at] example.org", "c @ example.org"]),
+    ("ivаn@example.com", ["ivаn@example.com"]), ("jo dot smith@example.com", ["jo dot smith@example.com"]),
+    ("ann@example.com and b (at) example.org", ["b (at) example.org"]),
     ("look at the dot", []), ("(at) example (dot) org", []),
 ])
 def test_disguised_addresses(text, found):
