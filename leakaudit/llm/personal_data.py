@@ -34,11 +34,17 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 NUMBER_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                 "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 ODD = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + INVISIBLE + "]")
-NUMBER = "(?:" + "|".join(NUMBER_WORDS) + ")"
-SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:plus[ -]+)?{NUMBER}(?:[ ,.-]{{1,3}}(?:{NUMBER}|[0-9]+)){{3,}}(?![^\W_])")
-TOKEN = re.compile(rf"(?i)plus[ -]+|{NUMBER}|[0-9]+|[ ,.-]+")
 BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
 BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
+SAID_DOT = rf"(?:{BRACKETED_DOT}| dot )"
+NUMBER = "(?:" + "|".join(NUMBER_WORDS) + ")"
+SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:plus[ -]+)?{NUMBER}(?:(?:{SAID_DOT}|[ ,.-]{{1,3}})(?:{NUMBER}|[0-9]+)){{3,}}(?![^\W_])")
+TOKEN = re.compile(rf"(?i)plus[ -]+|{NUMBER}|[0-9]+|{SAID_DOT}|[ ,.-]+")
+DOT_IN_NUMBER = re.compile(rf"(?i)(?<=[0-9]){SAID_DOT}(?=[0-9])")
+# an IPv4 address with some numbers spelled digit by digit
+OCTET = rf"(?:[0-9]{{1,3}}|{NUMBER}(?:[ -]{NUMBER}){{0,2}})"
+SPELLED_IP = re.compile(rf"(?i)(?<![^\W_]){OCTET}(?:(?:{SAID_DOT}|\.){OCTET}){{3}}(?![^\W_])")
+SPELLED_DIGIT = re.compile(rf"(?ai){NUMBER}")
 NAME = r"[A-Za-z0-9_%+-]+"
 # what stands after the name in a disguised address, and the name itself, which is read backwards from there
 HOST = re.compile(
@@ -60,6 +66,10 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def valid_ip(address: str) -> bool:
+    return all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in address.split("."))
+
+
 def emails(text: str) -> Spans:
     """From each @ with a domain back over the characters allowed before it: linear in the text."""
     found, free = [], 0
@@ -76,7 +86,7 @@ def identifiers(text: str) -> Spans:
     """Plain personal data, leftmost and not overlapping within a kind, in order of kind and place."""
     found = emails(text)
     if DIGITS.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if valid_ip(m.group())]
         for m in CARD.finditer(text):
             digits = m.group().replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and luhn(digits):
@@ -115,21 +125,38 @@ def places(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
 
 
 def addresses(text: str) -> Iterator[tuple[int, int]]:
-    """Disguised e-mail addresses, each text part read once forwards and once backwards."""
+    """The signs to rewrite in disguised e-mail addresses, each text part read once forwards and once backwards."""
     free = 0
     for host in HOST.finditer(text):
         if name := BEFORE.match(text, free, host.start()):
-            yield name.start(), host.end()
+            yield from (m.span() for m in AT_OR_DOT.finditer(text, name.start(), host.end()))
             free = host.end()
 
 
 def spelled_number(text: str) -> str:
-    tokens = [t.lower() for t in TOKEN.findall(text)]
-    return "".join("+" if t.startswith("plus") else NUMBER_WORDS.get(t, t if t.isdigit() else "") for t in tokens)
+    """The number in digits; dots that are said or bracketed stay, other signs between its digits go."""
+
+    def plain(token: str) -> str:
+        if token.startswith("plus"):
+            return "+"
+        return NUMBER_WORDS.get(token, token if token.isdigit() else "." if re.fullmatch(SAID_DOT, token) else "")
+
+    return "".join(plain(t.lower()) for t in TOKEN.findall(text))
+
+
+def spelled_ips(text: str) -> Spans:
+    """IPv4 addresses with spelled numbers, whatever kind of dot stands between them."""
+    found = []
+    for m in SPELLED_IP.finditer(text):
+        digits = SPELLED_DIGIT.sub(lambda x: NUMBER_WORDS[x.group().lower()], m.group())
+        address = re.sub("[ -]", "", re.sub(f"(?i){SAID_DOT}", ".", digits))
+        if digits != m.group() and IP.fullmatch(address) and valid_ip(address):
+            found.append(("ip", *m.span()))
+    return found
 
 
-def plain_address(text: str) -> str:
-    return AT_OR_DOT.sub(lambda x: "@" if "at" in x.group().lower() or "@" in x.group() else ".", text)
+def plain_sign(text: str) -> str:
+    return "@" if "at" in text.lower() or "@" in text else "."
 
 
 def disguised(text: str) -> Spans:
@@ -138,12 +165,15 @@ def disguised(text: str) -> Spans:
     aligned = Aligned(text)
     if odd:
         aligned = aligned.rewrite(places(ODD, text), lambda x: LOOK_ALIKES.get(x, ""))
+    spelled = [(kind, aligned.start[a], aligned.end[b - 1]) for kind, a, b in spelled_ips(aligned.text)]
     aligned = aligned.rewrite(places(SPELLED, aligned.text), spelled_number)
     if HINT.search(aligned.text):
-        aligned = aligned.rewrite(addresses(aligned.text), plain_address)
+        aligned = aligned.rewrite(addresses(aligned.text), plain_sign)
+        aligned = aligned.rewrite(places(DOT_IN_NUMBER, aligned.text), lambda x: ".")
     if aligned.text is text or aligned.text == text:
-        return []
-    return [(kind, aligned.start[a], aligned.end[b - 1]) for kind, a, b in identifiers(aligned.text)]
+        return spelled
+    found = [(kind, aligned.start[a], aligned.end[b - 1]) for kind, a, b in identifiers(aligned.text)]
+    return list(dict.fromkeys(found + spelled))
 
 
 def scan(raw: bytes) -> tuple[list[dict], list[dict]]:

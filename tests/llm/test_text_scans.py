@@ -35,8 +35,21 @@ def test_disguised_addresses(text, found):
     assert [text[s["start"]:s["end"]] for s in personal_data.scan(text.encode())[1]] == found
 
 
+@pytest.mark.parametrize("kind, find", [
+    ("email", "jo [at] mail [dot] example.org"), ("email", "ｊｏ@example.org"),
+    ("ip", "192[.]168[.]0[.]1"), ("ip", "192 dot 168 dot 0 dot 1"), ("ip", "192.168.0(dot)1"), ("ip", "10 dot zero dot zero dot one"),
+    ("ip", "one nine two dot one six eight dot zero dot one"), ("ip", "one nine two.one six eight.zero.one"),
+    ("card", "four one one one, " + "one one one one, " * 2 + "one one one one"), ("card", "４１１１ 1111 1111 1111"),
+    ("phone", "plus one five five five zero one zero zero one nine nine"), ("phone", "+1[.]555[.]010[.]0199"),
+    ("phone", "plus one dot five five five dot zero one zero dot zero one nine nine"),
+])
+def test_every_kind_is_found_in_disguise(kind, find):
+    plain, disguised = personal_data.scan(f"see: {find}; thanks".encode())
+    assert (plain, disguised) == ([], [{"kind": kind, "start": 5, "end": 5 + len(find)}])
+
+
 @pytest.mark.parametrize("scan, unit", [
-    (personal_data.scan, "a dot "), (personal_data.scan, "1.2."), (personal_data.scan, "jo at ex dot org "),
+    (personal_data.scan, "a dot "), (personal_data.scan, "1.2."), (personal_data.scan, "one dot 2."), (personal_data.scan, "jo at ex dot org "),
     (licenses.scan, "mit license, relesed under the mit licence. "),
 ])
 def test_time_is_linear_in_the_text(scan, unit):
