@@ -92,10 +92,10 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Anchor fingerprints of each document and of an edited form, and how like they and the next document are."""
     out = syncmers.compare_with_edits(read_documents(spark, folder))
     return out.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), syncmers.as_text(F.col("print")).alias("fingerprint"),
-        syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), syncmers.digest(F.col("anchors")).alias("fingerprint"),
+        syncmers.digest(F.col("edited_anchors")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("steps"), F.col("edited_steps")).alias("near_edited"),
+        syncmers.likeness(F.col("steps"), F.col("next_steps")).alias("near_next"), "anchors", "edited_anchors")
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:

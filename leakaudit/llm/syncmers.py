@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers, in Spark SQL functions only.
 
-A text is a row of words. A k-mer of words is a closed syncmer if the least hash among its words is the
-first or the last one. That depends on the k-mer alone, not on what stands around it, so an edit changes
-only the anchors it touches and the others match at their places. The fingerprint keeps the ``SKETCH``
-least distinct anchor hashes, which stand for the whole set when two are compared.
+A text is a row of words between two edges. A k-mer of words is a closed syncmer if the least hash among
+its words is the first or the last one. That depends on the k-mer alone, not on what stands around it, so
+an edit changes only the anchors it touches and the others keep their distances. The fingerprint is the
+list of all anchors with their places; every word is in at least one of them. Two texts are compared by
+the anchors that stand in both at the same distance from the anchor before.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 3
-SKETCH = 64
+EDGE = (1 << 63) - 1
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -22,29 +23,42 @@ def let(value: Column, body) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Hashes of the text's closed syncmers, in order; a text of fewer than K words is one anchor."""
+    """(word, hash) of the text's closed syncmers, in order; ``word`` is the place of the middle word, from 0.
+
+    A text of fewer than two words is one anchor.
+    """
     words = F.filter(F.split(text, WORD_GAP), lambda w: w != "")
 
     def chosen(hashes: Column) -> Column:
         def anchor(_: Column, i: Column) -> Column:
             kmer = [F.get(hashes, i + j) for j in range(K)]
-            return F.when((i + K <= F.size(hashes)) & (F.least(kmer[0], kmer[-1]) <= F.least(*kmer[1:])), F.xxhash64(*kmer))
+            return F.when((i + K <= F.size(hashes)) & (F.least(kmer[0], kmer[-1]) <= F.least(*kmer[1:])),
+                          F.struct(i.alias("word"), F.xxhash64(*kmer).alias("hash")))
 
         return F.filter(F.transform(hashes, anchor), lambda x: x.isNotNull())
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(
-        F.size(h) < K, F.array(F.xxhash64(h))).otherwise(chosen(h)))
+    edge = F.array(F.lit(EDGE))
+    return let(F.concat(edge, F.transform(words, lambda w: F.xxhash64(w)), edge), lambda h: F.when(
+        F.size(h) < 4, F.array(F.struct(F.lit(0).alias("word"), F.xxhash64(h).alias("hash")))).otherwise(chosen(h)))
+
 
+def steps(found: Column) -> Column:
+    """A hash of each anchor with the one before it and the words between them; the first counts from the start."""
+    def step(x: Column, i: Column) -> Column:
+        before = F.get(found, i - 1)
+        return F.xxhash64(before["hash"], x["hash"], x["word"] - F.coalesce(before["word"], F.lit(0)))
 
-def sketch(text: Column) -> Column:
-    """The least distinct anchor hashes of a text, sorted."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, SKETCH)
+    return F.transform(found, step)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors among those of two sketches: 1 for equal texts, 0 without any in common."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return let(least, lambda u: F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.greatest(F.size(u), F.lit(1)))
+    """Share of the distinct steps of two texts that both have: 1 for equal texts, 0 without any in common."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def digest(found: Column) -> Column:
+    """32 hex characters that stand for the whole list of anchors."""
+    return as_text(F.array(F.xxhash64(found), F.xxhash64(F.lit(1), found)))
 
 
 def as_text(hashes: Column) -> Column:
@@ -52,7 +66,7 @@ def as_text(hashes: Column) -> Column:
 
 
 def with_next(documents: DataFrame, rows_per_bucket: int = 2000, most_buckets: int = 4096) -> DataFrame:
-    """(doc_id, value, following): text and print of each row and of the next row by doc_id; the first follows the last.
+    """(doc_id, text, following): the text of each row and of the next row by doc_id; the first follows the last.
 
     Rows without an id come first; rows with equal ids are ordered by text. Rows are dealt by ranges of
     the id, so their texts move once; each range hands its first text to the range before it.
@@ -61,28 +75,27 @@ def with_next(documents: DataFrame, rows_per_bucket: int = 2000, most_buckets: i
     cuts = documents.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets + 1)], 100 * buckets)).first()[0] or []
     bounds = F.array(*[F.lit(x) for x in sorted(set(cuts))]).cast("array<long>")
     at = F.coalesce(F.size(F.filter(bounds, lambda b: b < F.col("doc_id"))), F.lit(0))
-    value = F.struct("text", sketch(F.col("text")).alias("print"))
     rows = documents.select("doc_id", "text", at.alias("bucket"))
     heads = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "text")).alias("head")).select("bucket", "head.text")
     order = Window.orderBy("bucket")
     around = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.withColumn("text", F.coalesce(F.lead("text").over(order), F.first("text").over(around))).select(
-        "bucket", value.alias("after"))
-    inside = Window.partitionBy("bucket").orderBy("doc_id", "value")
-    return rows.select("doc_id", "bucket", value.alias("value")).withColumn("following", F.lead("value").over(inside)).join(
-        heads, "bucket").select("doc_id", "value", F.coalesce("following", "after").alias("following"))
+    heads = heads.select("bucket", F.coalesce(F.lead("text").over(order), F.first("text").over(around)).alias("after"))
+    inside = Window.partitionBy("bucket").orderBy("doc_id", "text")
+    return rows.withColumn("following", F.lead("text").over(inside)).join(heads, "bucket").select(
+        "doc_id", "text", F.coalesce("following", "after").alias("following"))
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
-    """Each document's fingerprint beside those of an edited form and of the next document.
+    """The anchors and steps of each document and of an edited form, and the steps of the next document.
 
     The edited text is the text with its second half replaced by as many characters from the start of
     the next document. Null texts count as empty; empty texts have one anchor of their own.
     """
     text = F.coalesce("text", F.lit(""))
     rows = with_next(documents.select("doc_id", text.alias("text")))
-    n = F.char_length("value.text")
+    n = F.char_length("text")
     cut = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("value.text", F.lit(1), n - cut), F.substring("following.text", F.lit(1), cut))
-    return rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), F.col("value.print").alias("print"),
-                       F.col("following.print").alias("next_print")).withColumn("edited_print", sketch(F.col("edited")))
+    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("following", F.lit(1), cut))
+    found = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), anchors(F.col("text")).alias("anchors"),
+                        anchors(edited).alias("edited_anchors"), let(anchors(F.col("following")), steps).alias("next_steps"))
+    return found.withColumns({"steps": steps(F.col("anchors")), "edited_steps": steps(F.col("edited_anchors"))})
