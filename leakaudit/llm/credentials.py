@@ -2,7 +2,8 @@
 
 Assigned secrets, access ids and long hex strings are reported wherever they stand. Weaker candidates —
 account names, bare key-like strings, service addresses — mean little alone; they are reported only
-when the parts that complete them stand within ``SCOPE`` characters. Candidates become rows (places and
+when the parts that complete them stand within ``SCOPE`` characters. A login inside an address
+(``user:password@``) is account and secret at once, so it completes itself and the address. Candidates become rows (places and
 kinds, never the values), and an interval join by sorted windows finds the nearest part of each role
 before and after every candidate, in time linear in their number.
 """
@@ -23,12 +24,13 @@ STRONG = [
     ("hex", "secret", r"[0-9a-f]{24,}", lambda m: F.lit(True)),
 ]
 WEAK = [
-    ("account", "identifier", r"""(?i)\b(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
+    ("account", "identifier", r"""(?i)(?<![A-Za-z0-9])(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
      lambda m: F.lit(True)),
     ("key", "secret", r"(?<![A-Za-z0-9/+=_-])[A-Za-z0-9/+_-]{32,}={0,2}(?![A-Za-z0-9/+=_-])",
      lambda m: m.rlike("[0-9]") & m.rlike("[a-z]") & m.rlike("[A-Z]")),
     ("endpoint", "endpoint", r"""(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s"'<>]+""",
      lambda m: F.lit(True)),
+    ("login", "identifier secret", r"""(?<=://)[^\s/?#:@"'<>]*:[^\s/?#"'<>]+(?=@)""", lambda m: F.lit(True)),
 ]
 KINDS = [kind for kind, *_ in STRONG + WEAK]
 # a weak part is reported if all roles named here stand in its scope
@@ -66,11 +68,14 @@ def find_credentials(documents: DataFrame) -> DataFrame:
 
 
 def linked(spans: DataFrame) -> DataFrame:
-    """The strong spans, and the weak ones that overlap none of them and whose complementary parts are near."""
+    """The strong spans, and the weak ones whose complementary parts are near.
+
+    An account or key that overlaps a strong span is the same find; an address or login may hold one.
+    """
     kind, strong = F.col("kind"), F.col("kind") < len(STRONG)
     before = Window.partitionBy("text_key").orderBy("start", "kind", "end").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("text_key").orderBy("start", "kind", "end").rowsBetween(1, Window.unboundedFollowing)
-    roles = {r: kind.isin([i for i, (_, role, *_) in enumerate(STRONG + WEAK) if role == r]) for r in COMPLETED_BY}
+    roles = {r: kind.isin([i for i, (_, role, *_) in enumerate(STRONG + WEAK) if r in role.split()]) for r in COMPLETED_BY}
     near = {f"near_{r}": F.coalesce(F.col("start") - F.max(F.when(is_role, F.col("end"))).over(before) <= SCOPE, F.lit(False))
             | F.coalesce(F.min(F.when(is_role, F.col("start"))).over(after) - F.col("end") <= SCOPE, F.lit(False))
             for r, is_role in roles.items()}
@@ -78,5 +83,7 @@ def linked(spans: DataFrame) -> DataFrame:
         F.min(F.when(strong, F.col("start"))).over(after) < F.col("end"), F.lit(False))
     complete = reduce(lambda a, b: a | b, [roles[r] & reduce(lambda a, b: a & b, [F.col(f"near_{x}") for x in needs])
                                            for r, needs in COMPLETED_BY.items()])
-    return spans.withColumns({**near, "covered": covered}).where(strong | (~F.col("covered") & complete)).select(
+    complete = complete | (roles["identifier"] & roles["secret"])
+    around = kind.isin(KINDS.index("endpoint"), KINDS.index("login"))
+    return spans.withColumns({**near, "covered": covered}).where(strong | ((around | ~F.col("covered")) & complete)).select(
         "text_key", "kind", "start", "end")

@@ -28,9 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOUND = pa.struct([("start", pa.int32()), ("rule", pa.string()), ("length", pa.int32()), ("value", pa.string())])
 FOUND_DDL = "array<struct<start:int,rule:string,length:int,value:string>>"
-LINE = pa.struct([("line_num", pa.int32()), ("context", pa.string()), ("leaks", pa.bool_())])
+LINE = pa.struct([("line_num", pa.int32()), ("context", pa.string()), ("match", pa.string()), ("leaks", pa.bool_())])
 MASKED = pa.struct([("lines", pa.list_(LINE)), ("text", pa.string()), ("regions", pa.int32())])
-MASKED_DDL = "struct<lines:array<struct<line_num:int,context:string,leaks:boolean>>,text:string,regions:int>"
+MASKED_DDL = "struct<lines:array<struct<line_num:int,context:string,match:string,leaks:boolean>>,text:string,regions:int>"
 Region = tuple[int, int, str]
 
 
@@ -88,7 +88,11 @@ def interleaved(plain: list[str], labels: list[str]) -> str:
 
 
 def masked(text: str, found: list[dict], contexts: bool) -> dict:
-    """The text with its regions replaced by labels, and for each detection its line number and masked line."""
+    """The text with its regions replaced by labels, and for each detection its line number and masked line.
+
+    A detection's look-alike, if it has one, becomes its label where it holds any value of the text: a value
+    without ASCII letters or digits is its own look-alike, and a short one can be drawn by chance.
+    """
     spans = [(d["start"], d["start"] + d["length"], f"[{d['rule']}]") for d in found]
     regions = merged_regions(spans)
     out = {"lines": [], "text": None, "regions": len(regions)}
@@ -102,6 +106,10 @@ def masked(text: str, found: list[dict], contexts: bool) -> dict:
     values.make_automaton()
     again = [(end + 1 - length, end + 1, label) for end, (length, label) in values.iter(text)]
     hidden = merged_regions(sorted(spans + again, key=lambda s: s[0]))
+
+    def holds_value(written: str) -> bool:
+        return next(values.iter(written), None) is not None
+
     number, counted, high, line = 1, 0, -1, None
     for d in found:
         start = d["start"]
@@ -112,8 +120,11 @@ def masked(text: str, found: list[dict], contexts: bool) -> dict:
             high = len(text) if high < 0 else high
             end = high - 1 if high > low and text[high - 1] == "\r" else high
             plain, labels = plain_parts(text, hidden, low, end)
-            line = {"context": interleaved(plain, labels), "leaks": any(next(values.iter(p), None) for p in plain)}
-        out["lines"].append({"line_num": number, **line})
+            line = {"context": interleaved(plain, labels), "leaks": any(map(holds_value, plain))}
+        match, label = d.get("match") or "", f"[{d['rule']}]"
+        match = label if holds_value(match) else match
+        leaks = line["leaks"] or (match != label and holds_value(match))
+        out["lines"].append({"line_num": number, **line, "match": match, "leaks": leaks})
     return out
 
 
@@ -142,10 +153,18 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
     """One row per kept detection: blob_id, rule, start, length, line_num, fingerprint, and on request
     context, entropy, synthetic match and the raw value (only for in-memory checks, never written).
 
-    With ``leak_check`` each row also says whether its context still holds a value detected in the same
-    text, or its match the value it stands for; the check runs inside the scan stage.
+    With ``context`` a match that would hold a value of the text is the rule's label instead; without it,
+    a match is always the look-alike. With ``leak_check`` each row also says whether its context or match
+    still holds any value detected in the same text; the check runs inside the scan stage.
     """
-    base = texts.select("blob_id", "text", detections(F.col("text"), rules).alias("_dets")).where(F.size("_dets") > 0)
+
+    def look_alike(d: Column) -> Column:
+        return fx.synthetic_lookalike(d["value"], F.lit(int(synthetic_seed)), F.col("blob_id"), d["rule"], d["start"])
+
+    found = detections(F.col("text"), rules)
+    if context and synthetic_seed is not None:
+        found = F.transform(found, lambda d: d.withField("match", look_alike(d)))
+    base = texts.select("blob_id", "text", found.alias("_dets")).where(F.size("_dets") > 0)
     masks = base.select("blob_id", "_dets", masking(F.col("text"), F.col("_dets"), True).alias("_m"))
     rows = masks.select("blob_id", F.explode(F.arrays_zip(F.col("_dets").alias("d"), F.col("_m.lines").alias("l"))).alias("z"))
     d, line = F.col("z.d"), F.col("z.l")
@@ -157,8 +176,7 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
     if entropy:
         columns["entropy"] = fx.shannon_entropy(d["value"])
     if synthetic_seed is not None:
-        columns["match"] = fx.synthetic_lookalike(d["value"], F.lit(int(synthetic_seed)), F.col("blob_id"), d["rule"], d["start"])
-        leaks = leaks | (columns["match"].contains(d["value"]) & d["value"].rlike("[A-Za-z0-9]"))
+        columns["match"] = line["match"] if context else look_alike(d)
     if keep_value:
         columns["value"] = d["value"]
     if leak_check:

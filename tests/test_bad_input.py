@@ -27,6 +27,15 @@ def test_a_repeated_value_is_masked_in_every_context(spark):
     assert [r.context for r in rows] == ["password = [r]", "[r] password = [r]"]
 
 
+def test_no_match_holds_a_value_of_its_text(spark):
+    rule = Rule(rule="r", kind="secret", region=None, risk="HIGH", validator=None, pattern=r"= (\S+)", score=1.0, confidence=1.0, suggestion="")
+    text = "a = очень-тайный-пароль\nb = 7\n" + "".join(f"c = {i:030}\n" for i in range(9)) + "d = abcdefgh\n"
+    df = spark.createDataFrame([("b", text)], "blob_id string, text string")
+    rows = detection.detect(df, [rule], context=True, synthetic_seed=1, leak_check=True, keep_value=True).orderBy("start").collect()
+    assert rows[0].match == "[r]" and len(rows[-1].match) == 8 and not any(r.leaks for r in rows)
+    assert not any(r.value in x.match for r in rows for x in rows)
+
+
 def test_draws_do_not_single_out_the_value(spark):
     rows = spark.range(200).select(synthetic_lookalike(F.lit("7"), F.lit(1), F.col("id")).alias("one"),
                                    synthetic_lookalike(F.lit("123-45-6789"), F.lit(1), F.col("id")).alias("s")).collect()
