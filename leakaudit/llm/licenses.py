@@ -2,8 +2,8 @@
 
 A notice with at most k edits still holds one of any k + 1 pieces unchanged. Each notice is cut into
 k + 1 pieces; a fast exact search for the pieces gives candidate places, and the ``regex`` library
-checks a window around each with at most k edits. Short phrases are verified exactly (k = 0) or with
-one edit. Texts are compared as lower-cased words with one space between them.
+checks a window around each with at most k edits. Short phrases are verified exactly (k = 0) and with
+one edit, which spares the first letter: "omit license" is no MIT licence. Texts are compared as lower-cased words with one space between them.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ NOTICES = [
     ("gnu general public license", "gpl", 2),
     ("gnu lesser general public license", "lgpl", 3),
     ("gnu affero general public license", "agpl", 3),
+    ("apache license", "apache", 1),
     ("licensed under the apache license", "apache", 3),
+    ("mit license", "mit", 1),
     ("released under the mit license", "mit", 3),
     ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
     ("redistribution and use in source and binary forms", "bsd", 4),
@@ -54,8 +56,9 @@ def pieces(notice: str, edits: int) -> list[tuple[int, bytes]]:
 
 # a phrase of k = 0 edits is its own only piece, with the word boundaries around it
 EXACT = [(f" {phrase} ".encode(), label, len(phrase.split())) for phrase, label in PHRASES]
-FUZZY = [(notice, label, edits, pieces(notice, edits), regex.compile(rf"(?b)(?<= )(?:{notice}){{e<={edits}}}(?= )"))
-         for notice, label, edits in NOTICES]
+SHORT = {phrase for phrase, _ in PHRASES}
+FUZZY = [(notice, label, edits, pieces(notice, edits), regex.compile(rf"(?b)(?<= ){notice[:kept]}(?:{notice[kept:]}){{e<={edits}}}(?= )"))
+         for notice, label, edits in NOTICES for kept in [int(notice in SHORT and edits == 1)]]
 
 
 def places(text: bytes, seed: bytes) -> list[int]:

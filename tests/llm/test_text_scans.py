@@ -23,6 +23,14 @@ def test_notices_with_edits_are_found():
         assert all(s["first"] + s["words"] <= n_words for s in fuzzy)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Apache Licence, Version 2.0", {"apache"}), ("MIT Licence", {"mit"}), ("licensed under the MIT Licence", {"mit"}),
+    ("omit license headers", set()), ("give it license", set()), ("a licence", set()),
+])
+def test_short_phrases_allow_one_edit(text, labels):
+    assert {s["label"] for s in licenses.scan(text.encode())[2]} == labels
+
+
 @pytest.mark.parametrize("text, found", [
     ("write to jo (at) example (dot) org now", ["jo (at) example (dot) org"]),
     ("jo dot smith at mail dot example dot org", ["jo dot smith at mail dot example dot org"]),
