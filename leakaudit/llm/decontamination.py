@@ -25,11 +25,11 @@ from leakaudit.llm.common import share, spare, text_udf, texts
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-SPAN = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("item", pa.string())])
+SPAN = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("item", pa.string()), ("item_start", pa.int64())])
 RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                     ("longest", pa.list_(SPAN))])
 RESULT_DDL = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, "
-              "longest: array<struct<start: bigint, words: bigint, item: string>>>")
+              "longest: array<struct<start: bigint, words: bigint, item: string, item_start: bigint>>>")
 
 
 def words(text: bytes) -> list[bytes]:
@@ -38,25 +38,25 @@ def words(text: bytes) -> list[bytes]:
 
 
 class QuerySuffixes:
-    """The windows that start the suffixes of the benchmark items, as rows of word numbers.
+    """The windows that start the suffixes of the benchmark items, as rows of word numbers with their places.
 
     Items shorter than the window are one window each. Rows of one length are searched together.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        rows: dict[int, list[tuple[list[int], int]]] = {}
+        rows: dict[int, list[tuple[list[int], int, int]]] = {}
         self.names = [name for name, _ in items]
         for number, (_, tokens) in enumerate(items):
             codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in tokens]
             size = min(window, len(codes))
             for start in range(len(codes) - size + 1 if size else 0):
-                rows.setdefault(size, []).append((codes[start:start + size], number))
-        self.by_length = {size: (np.array([r[0] for r in part], np.uint32), np.array([r[1] for r in part]))
+                rows.setdefault(size, []).append((codes[start:start + size], number, start))
+        self.by_length = {size: (np.array([r[0] for r in part], np.uint32), np.array([r[1:] for r in part]).T)
                           for size, part in rows.items()}
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """(places, item numbers, window length) of all occurrences in the shard ``codes``."""
+        """(places, item numbers and places in the item, window length) of all occurrences in the shard ``codes``."""
         if not self.by_length:
             return
         breaks = np.flatnonzero(np.append(codes, 0) == 0)
@@ -67,13 +67,13 @@ class QuerySuffixes:
         suffixes = as_keys(padded[starts[:, None] + np.arange(depth)])
         order = np.argsort(suffixes, kind="stable")
         array, suffixes = starts[order], suffixes[order]
-        for size, (rows, numbers) in self.by_length.items():
+        for size, (rows, origins) in self.by_length.items():
             low, high = np.zeros((2, len(rows), depth), np.uint32)
             low[:, :size], high[:, :size], high[:, size:] = rows, rows, 0xFFFFFFFF
             first = np.searchsorted(suffixes, as_keys(low.astype(">u4")), "left")
             count = np.searchsorted(suffixes, as_keys(high.astype(">u4")), "right") - first
             each = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            yield array[each], np.repeat(numbers, count), size
+            yield array[each], np.repeat(origins, count, axis=1), size
 
 
 def as_keys(rows: np.ndarray) -> np.ndarray:
@@ -93,25 +93,28 @@ def match_shard(column: pa.Array, queries: QuerySuffixes) -> list[dict]:
     codes = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
     offsets = np.cumsum([0, *(n + 1 for n in sizes)])
     covered, found = np.zeros(len(codes) + 1, np.int64), []
-    for places, numbers, size in queries.search(codes):
+    for places, (numbers, inside), size in queries.search(codes):
         np.add.at(covered, places, 1)
         np.add.at(covered, places + size, -1)
-        found.append(np.stack([numbers, places, places + size]))
+        found.append(np.stack([numbers, places, places + size, places - inside]))
     hit = np.append(0, np.cumsum(np.cumsum(covered[:-1]) > 0))
     out = [{"n_words": n, "n_hit": int(hit[a + n] - hit[a]), "items": [], "longest": []}
            for n, a in zip(sizes, offsets, strict=False)]
     if found:
-        number, start, end = np.concatenate(found, axis=1)
-        order = np.lexsort((start, number))
-        number, start, end = number[order], start[order], end[order]
+        # windows continue one another if they advance together in the text and in the item: their shift is the same
+        number, start, end, shift = np.concatenate(found, axis=1)
+        order = np.lexsort((start, shift, number))
+        number, start, end, shift = number[order], start[order], end[order], shift[order]
         doc = np.searchsorted(offsets, start, "right") - 1
-        new = np.append(True, (number[1:] != number[:-1]) | (start[1:] > end[:-1]) | (doc[1:] != doc[:-1]))
+        new = np.append(True, (number[1:] != number[:-1]) | (shift[1:] != shift[:-1]) | (start[1:] > end[:-1]) | (doc[1:] != doc[:-1]))
         first = np.flatnonzero(new[:len(number)])
         last = np.append(first[1:], len(number)) - 1
         for i, j in zip(first, last, strict=True) if len(number) else ():
             d, name = doc[i], queries.names[number[i]]
-            out[d]["longest"].append({"start": int(start[i] - offsets[d]), "words": int(end[j] - start[i]), "item": name})
+            out[d]["longest"].append({"start": int(start[i] - offsets[d]), "words": int(end[j] - start[i]), "item": name,
+                                      "item_start": int(start[i] - shift[i])})
         for row in out:
+            row["longest"].sort(key=lambda x: (x["start"], x["item"], x["item_start"]))
             row["items"] = sorted({x["item"] for x in row["longest"]})
     return out
 
@@ -145,8 +148,8 @@ def merged(results: list[list[dict]]) -> list[dict]:
 def find_contamination(benchmark: DataFrame, text: Column, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> Column:
     """A struct column for ``text``: n_words, n_hit (words inside a benchmark window), items, longest.
 
-    ``items`` are the ids found, sorted as strings; ``longest`` are the maximal stretches covered by
-    consecutive windows of one item. A null or empty text has no words. An item without words matches
+    ``items`` are the ids found, sorted as strings; ``longest`` are the longest verbatim matches
+    of at least a window, with their places in the text and in the item. A null or empty text has no words. An item without words matches
     nothing, an item without id is reported under the empty id, repeated items count once.
     """
     sent = [share(benchmark.sparkSession, QuerySuffixes(block, window)) for block in blocks(benchmark, block_words)]

@@ -6,9 +6,10 @@ All notices, names and addresses are made up for the tests.
 import random
 import time
 
+import pyarrow as pa
 import pytest
 
-from leakaudit.llm import language, licenses, personal_data
+from leakaudit.llm import decontamination, language, licenses, personal_data
 
 
 def test_notices_with_edits_are_found():
@@ -66,6 +67,15 @@ def test_time_is_linear_in_the_text(scan, unit):
     assert time.process_time() - start < 30
 
 
+def test_matches_are_verbatim_and_placed_in_both_texts():
+    words = [f"w{i}" for i in range(15)]
+    queries = decontamination.QuerySuffixes([("a", [w.encode() for w in words])], 10)
+    text = ["x", *words, *words, "y", *words[3:], *words[:12]]
+    [got] = decontamination.match_shard(pa.array([" ".join(text)]), queries)
+    assert [(s["start"], s["words"], s["item_start"]) for s in got["longest"]] == [(1, 15, 0), (16, 15, 0), (32, 12, 3), (44, 12, 0)]
+    assert (got["n_words"], got["n_hit"], got["items"]) == (56, 54, ["a"])
+
+
 def test_only_letters_count_as_text():
     assert len(language.subwords("12 😀 — 🎉!")) == 0
     assert all(len(language.subwords(text)) for text in ("a", "é", "字", "𠀀"))
