@@ -84,16 +84,20 @@ def train(samples: list[tuple[str, str]], epochs: int = 6, rate: float = 2.0, pr
     languages = sorted({language for _, language in samples})
     draw = np.random.default_rng(seed)
     examples: list[tuple[np.ndarray, int]] = []
+    origins: list[str] = []
     for text, language in samples:
         tokens = text.split()
         at = int(draw.integers(max(1, len(tokens) - 4)))
         for part in (text, " ".join(tokens[at:at + 1 + int(draw.integers(8))])):
             if len(buckets := subwords(part)):
                 examples.append((buckets, languages.index(language)))
+                origins.append(text)
     if not examples:
         return Model([], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
-    order = draw.permutation(len(examples))
-    aside, kept = order[:len(order) // 5], order[len(order) // 5:]
+    # a text's extract and copies stay on its side, so that those kept aside are of unseen texts
+    distinct, origin = np.unique(np.array(origins, object), return_inverse=True)
+    unseen = (draw.permutation(len(distinct)) < len(distinct) // 5)[origin]
+    aside, kept = np.flatnonzero(unseen), np.flatnonzero(~unseen)
     vectors = draw.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     layer, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     counted = {i: np.unique(examples[i][0], return_counts=True) for i in kept}

@@ -76,6 +76,13 @@ def test_matches_are_verbatim_and_placed_in_both_texts():
     assert (got["n_words"], got["n_hit"], got["items"]) == (56, 54, ["a"])
 
 
+def test_languages_that_cannot_be_learned_are_not_accepted():
+    draw = random.Random(2)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)) for _ in range(400)]
+    model = language.train([(text, draw.choice(["en", "fr"])) for text in texts[:200]] * 3)
+    assert sum(model.predict(text)["accepted"] for text in texts[200:]) < 20
+
+
 def test_only_letters_count_as_text():
     assert len(language.subwords("12 😀 — 🎉!")) == 0
     assert all(len(language.subwords(text)) for text in ("a", "é", "字", "𠀀"))
