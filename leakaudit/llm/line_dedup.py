@@ -3,13 +3,13 @@
 The first pass sets the bits of every distinct line of every document in one filter, and in a second
 one the bits that were set before. A line whose bits are not all in the second filter occurs in one
 document only and never leaves its task; only digests of the suspected repeats are shuffled, to confirm
-them exactly and to choose the first document that holds each. The filters have a fixed size whatever
-the corpus: a fuller filter sends more lines to the exact check and never changes the result.
+them exactly and to choose the first document that holds each. The filters grow with the amount of text
+up to a bound: a fuller filter sends more lines to the exact check and never changes the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from hashlib import blake2b
 
 import numpy as np
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakaudit.llm.common import id_key, spare, text_udf, texts
+from leakaudit.llm.repeats import repeated_keys, suspected
 from leakaudit.session import checkpointed
 
 MIN_CHARS = 10
-SEGMENT_BITS = 20
-SEGMENTS = 256
+BYTES_PER_LINE = 50
 SPACE = b" \t\n\v\f\r"
 RESULT = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
@@ -38,73 +38,33 @@ def digest(key: bytes) -> bytes:
     return blake2b(key, digest_size=16).digest()
 
 
-def bits(keys: list[bytes]) -> np.ndarray:
-    """The two filter places of every key: shape (keys, 2)."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-    size = SEGMENTS << SEGMENT_BITS
-    return np.stack([hashes % size, (hashes >> np.uint64(32)) % size], axis=1)
+def hashes(keys: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
 
 
-def seen_bits(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Per filter segment, the bits that a task's documents set at least once and at least twice."""
-    found = []
-    for batch in batches:
-        for text in texts(batch.column(0)):
-            keys = {k for line in text.split(b"\n") if (k := line_key(line, min_chars))}
-            if keys:
-                found.append(bits(list(keys)).ravel())
-    if found:
-        places, counts = np.unique(np.concatenate(found), return_counts=True)
-        edges = np.searchsorted(places, np.arange(SEGMENTS + 1) << SEGMENT_BITS)
-        offset = (places & ((1 << SEGMENT_BITS) - 1)).astype(np.uint32)
-        rows = [(s, offset[a:b].tobytes(), offset[a:b][counts[a:b] > 1].tobytes())
-                for s, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                                         names=["segment", "once", "twice"])
-
-
-def merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The twice-seen filter of every segment, from what all tasks have seen."""
-    state: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for segment, first, second in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            once, twice = state.setdefault(segment, tuple(np.zeros((2, 1 << SEGMENT_BITS), bool)))
-            places = np.frombuffer(first, np.uint32)
-            twice[places[once[places]]] = True
-            twice[np.frombuffer(second, np.uint32)] = True
-            once[places] = True
-    for segment, (_, twice) in state.items():
-        yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "twice": [np.packbits(twice).tobytes()]})
-
-
-def repeated_filter(documents: DataFrame, min_chars: int) -> np.ndarray:
-    """The twice-seen Bloom filter of the corpus, packed: 32 MB at every corpus size."""
-    seen = documents.select("text").mapInArrow(lambda it: seen_bits(it, min_chars), "segment int, once binary, twice binary")
-    merged = seen.repartition(64, "segment").mapInArrow(merged_segments, "segment int, twice binary")
-    out = np.zeros((SEGMENTS, (1 << SEGMENT_BITS) // 8), np.uint8)
-    for segment, twice in merged.toLocalIterator():
-        out[segment] = np.frombuffer(twice, np.uint8)
-    return out.ravel()
+def line_keys(text: bytes, min_chars: int) -> set[bytes]:
+    return {k for line in text.split(b"\n") if (k := line_key(line, min_chars))}
 
 
 def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``documents`` without the lines that an earlier document holds, plus n_lines and n_dropped.
 
+    Where ``documents`` has such columns itself, they stay and the new ones get an underscore in front.
+
     Lines are compared with their ends stripped and A-Z lower-cased. One of at least ``min_chars`` code
     points that occurs in several documents stays only in the one with the smallest doc_id, with all
     its repeats there. All other lines stay as they are. A null or empty text is one empty line. Rows
     with one doc_id count as one document, as do all rows without an id, which come last.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(repeated_filter(documents, min_chars))
+    shared = documents.sparkSession.sparkContext.broadcast(repeated_keys(
+        documents, lambda column: (hashes(line_keys(text, min_chars)) for text in texts(column)), BYTES_PER_LINE))
 
     def suspects(column: pa.Array) -> pa.Array:
         out = []
         for text in texts(column):
-            keys = list({k for line in text.split(b"\n") if (k := line_key(line, min_chars))})
+            keys = list(line_keys(text, min_chars))
             if keys:
-                at = bits(keys)
-                hit = ((sent.value[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
-                keys = [keys[i] for i in np.flatnonzero(hit)]
+                keys = [keys[i] for i in np.flatnonzero(suspected(shared.value, hashes(keys)))]
             out.append([digest(k) for k in keys])
         return pa.array(out, pa.list_(pa.binary()))
 
@@ -117,9 +77,11 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         return pa.array(out, RESULT)
 
     held = checkpointed(documents.select(id_key().alias("id"), F.explode(text_udf(suspects, "array<binary>")("text")).alias("line")))
-    first = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # written first, so that Spark can split the join where very many documents hold one line
+    first = checkpointed(held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     drop = held.join(first.select("line", "first"), "line").where("id > first").groupBy("id").agg(F.collect_set("line").alias("lines"))
     key, gone, new = (spare(documents, x) for x in ("id_key", "gone", "kept"))
     joined = documents.withColumn(key, id_key()).join(drop.select(F.col("id").alias(key), F.col("lines").alias(gone)), key, "left")
     out = joined.withColumn(new, text_udf(keep, "struct<text: string, n_lines: bigint, n_dropped: bigint>")("text", gone))
-    return out.withColumns({"text": F.col(new)["text"], "n_lines": F.col(new)["n_lines"], "n_dropped": F.col(new)["n_dropped"]}).drop(key, gone, new)
+    figures = {spare(documents, x): F.col(new)[x] for x in ("n_lines", "n_dropped")}
+    return out.withColumns({"text": F.col(new)["text"], **figures}).drop(key, gone, new)

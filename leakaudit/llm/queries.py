@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakaudit.llm import credentials, decontamination, language, licenses, line_dedup, mixing, personal_data, quality, simhash, syncmers
+from leakaudit.llm import credentials, decontamination, language, licenses, line_dedup, mixing, personal_data, quality, simhash, suffix_dedup, syncmers
 from leakaudit.session import checkpointed
 from leakaudit.sources.tables import read_table
 
@@ -127,3 +127,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", credentials.text_key(F.coalesce("text", F.lit(""))).alias("text_key")).join(
         found, "text_key", "left").select("doc_id", every.alias("every")).select(
         "doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("every")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a hash of what stays."""
+    out = suffix_dedup.remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
+    return out.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
