@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEGMENT_BITS = 20
+SEGMENT_BITS = 16
 BITS_PER_KEY = 8
 LEAST_BITS, MOST_BITS = 1 << 28, 1 << 32
 
@@ -30,7 +30,7 @@ def seen_bits(batches: Iterator[pa.RecordBatch], keys: Callable[[pa.Array], Iter
     if found:
         bits, counts = np.unique(np.concatenate(found), return_counts=True)
         edges = np.searchsorted(bits, np.arange((size >> SEGMENT_BITS) + 1) << SEGMENT_BITS)
-        offset = (bits & ((1 << SEGMENT_BITS) - 1)).astype(np.uint32)
+        offset = (bits & ((1 << SEGMENT_BITS) - 1)).astype(np.uint16)
         rows = [(s, offset[a:b].tobytes(), offset[a:b][counts[a:b] > 1].tobytes())
                 for s, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
@@ -43,9 +43,9 @@ def merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for segment, first, second in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             once, twice = state.setdefault(segment, tuple(np.zeros((2, 1 << SEGMENT_BITS), bool)))
-            bits = np.frombuffer(first, np.uint32)
+            bits = np.frombuffer(first, np.uint16)
             twice[bits[once[bits]]] = True
-            twice[np.frombuffer(second, np.uint32)] = True
+            twice[np.frombuffer(second, np.uint16)] = True
             once[bits] = True
     for segment, (_, twice) in state.items():
         yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "twice": [np.packbits(twice).tobytes()]})

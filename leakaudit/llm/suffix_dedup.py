@@ -23,13 +23,13 @@ from leakaudit.llm.common import id_key, spare, text_udf, texts
 from leakaudit.llm.repeats import repeated_keys, suspected
 from leakaudit.llm.suffix_sort import DEPTH, PAD, Sorter, room
 
-ANCHOR = 24  # bytes of the strings whose hashes are compared; a multiple of 8
+ANCHOR = 16  # bytes of the strings whose hashes are compared; a multiple of 8
 SPREAD = DEPTH - ANCHOR + 1
-WIDTH = 128  # SPREAD + DEPTH - 1 bytes of text, then at least DEPTH of padding
-BYTES_PER_ANCHOR = 28
+WIDTH = 136  # SPREAD + DEPTH - 1 bytes of text, then at least DEPTH of padding
+BYTES_PER_ANCHOR = 32
 BLOCK = 1 << 20
-HELD = 1 << 18
-PIECES = "id long, text_key long, start long, end long, anchor long, text binary"
+HELD = 1 << 20
+PIECES = "id long, text_key long, start long, end long, shard int, text binary"
 SPANS = "id long, text_key long, start long, end long"
 RESULT = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
@@ -70,8 +70,8 @@ def anchors(column: pa.Array) -> Iterator[np.ndarray]:
         yield anchor[(np.diff(anchor, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0)]
 
 
-def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pieces of strings with a suspected anchor; without text where a smaller id gave the same piece before."""
+def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of strings with a suspected anchor; neighbouring ones that a smaller id gave before are one span without text."""
     held: dict[bytes, int] = {}
     for batch in batches:
         ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
@@ -85,9 +85,9 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterato
             # repetitive text can keep one anchor for long: no piece has more than SPREAD strings
             parts = -(-lengths // SPREAD)
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            head = np.repeat(new, parts) + nth * SPREAD
+            at_head = np.repeat(new, parts) + nth * SPREAD
             size = np.minimum(np.repeat(lengths, parts) - nth * SPREAD, SPREAD) + DEPTH - 1
-            raw, low, row = part.tobytes(), at[head], row[head]
+            raw, low, row = part.tobytes(), at[at_head], row[at_head]
             pieces: list[bytes | None] = []
             for a, b, i in zip(low.tolist(), (low + size).tolist(), ids[row].tolist(), strict=True):
                 piece = raw[a:b]
@@ -97,9 +97,13 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterato
                         held.clear()
                     held[piece] = i
                 pieces.append(None if known is not None and known < i else piece)
-            start = low + first - starts[row]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[row], keys[row], start, start + size, anchor[head].view(np.int64))]
-                                             + [pa.array(pieces, pa.binary())], names=["id", "text_key", "start", "end", "anchor", "text"])
+            start, known = low + first - starts[row], np.array([x is None for x in pieces], bool)
+            follows = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (low[1:] <= (low + size)[:-1])
+            head = np.flatnonzero(np.append(True, ~follows)[:len(low)])
+            last = np.append(head[1:], len(low))[:len(head)] - 1
+            columns = ids[row[head]], keys[row[head]], start[head], start[last] + size[last], (anchor[at_head[head]] % shards).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pieces[i] for i in head.tolist()], pa.binary())],
+                                             names=["id", "text_key", "start", "end", "shard", "text"])
             first += BLOCK
 
 
@@ -187,11 +191,11 @@ def remove_repeats(documents: DataFrame, out: str = "repeats") -> DataFrame:
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(repeated_keys(documents, anchors, BYTES_PER_ANCHOR))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64("text")
     pieces = documents.select(id_key().alias("id"), key.alias("text_key"), "text").where(F.octet_length("text") >= DEPTH).mapInArrow(
-        lambda batches: cut_pieces(batches, shared.value), PIECES)
-    found = pieces.repartition(tasks, F.col("anchor")).mapInArrow(repeated_spans, SPANS)
+        lambda batches: cut_pieces(batches, shared.value, shards), PIECES)
+    found = pieces.repartition(shards, F.col("shard")).mapInArrow(repeated_spans, SPANS)
     id_name, key_name, gone = (spare(documents, x) for x in ("id_key", "text_key", "gone"))
     by_text = found.groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name)).agg(
         F.collect_set(F.struct("start", "end")).alias(gone))

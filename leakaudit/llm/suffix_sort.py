@@ -134,23 +134,21 @@ class Sorter:
     def ordered_starts(self) -> np.ndarray:
         """The suffixes that induction starts from, in order."""
         at = np.concatenate(self.starts)
-        words = []
-        for offset in range(0, DEPTH, 8):
-            word = np.zeros(len(at), np.uint64)
-            for i in range(offset, offset + 8):
-                word <<= np.uint64(8)
-                if i < DEPTH:
-                    word |= self.texts[at + i]
-            words.append(word)
-        order = np.lexsort(words[::-1])
+        eight = np.ndarray((len(self.texts) - 7,), ">u8", self.texts, 0, (1,))
         out = np.zeros(len(at), ITEM)
-        out["at"] = at[order]
-        equal, lcp = np.ones(max(0, len(at) - 1), bool), np.zeros(max(0, len(at) - 1), np.int64)
-        for word in words:
-            differ = word[order[1:]] ^ word[order[:-1]]
-            lcp += equal * sum((differ < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8)) + (equal & (differ == 0))
-            equal &= differ == 0
-        out["lcp"][1:] = np.minimum(lcp, DEPTH)
+        equal = np.arange(len(at)) > 0  # to the suffix before, as far as compared
+        for offset in (*range(0, DEPTH - 8, 8), DEPTH - 8):
+            tied = np.flatnonzero(equal | np.append(equal[1:], False))
+            part = at[tied]
+            word = eight[part + offset].astype(np.uint64)
+            order = np.lexsort((word, np.cumsum(~equal)[tied])) if offset else np.argsort(word)
+            at[tied], word = part[order], word[order]
+            pair = np.flatnonzero(equal[tied])
+            differ = word[pair] ^ word[pair - 1]
+            same = sum((differ < np.uint64(1 << bits)).astype(np.int8) for bits in range(8, 64, 8)) + (differ == 0)
+            out["lcp"][tied[pair]] = offset + same
+            equal[tied[pair]] = differ == 0
+        out["at"] = at
         return out
 
     def scan(self, characters: Iterator[int], rising: bool, given) -> Iterator[tuple[int, bool, np.ndarray]]:
