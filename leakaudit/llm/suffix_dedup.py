@@ -70,7 +70,7 @@ def anchors(column: pa.Array) -> Iterator[np.ndarray]:
         yield anchor[(np.diff(anchor, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0)]
 
 
-def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces of strings with a suspected anchor; neighbouring ones that a smaller id gave before are one span without text."""
     held: dict[bytes, int] = {}
     for batch in batches:
@@ -101,7 +101,7 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray, shards: in
             follows = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (low[1:] <= (low + size)[:-1])
             head = np.flatnonzero(np.append(True, ~follows)[:len(low)])
             last = np.append(head[1:], len(low))[:len(head)] - 1
-            columns = ids[row[head]], keys[row[head]], start[head], start[last] + size[last], (anchor[at_head[head]] % shards).astype(np.int32)
+            columns = ids[row[head]], keys[row[head]], start[head], start[last] + size[last], (anchor[at_head[head]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pieces[i] for i in head.tolist()], pa.binary())],
                                              names=["id", "text_key", "start", "end", "shard", "text"])
             first += BLOCK
@@ -194,7 +194,7 @@ def remove_repeats(documents: DataFrame, out: str = "repeats") -> DataFrame:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64("text")
     pieces = documents.select(id_key().alias("id"), key.alias("text_key"), "text").where(F.octet_length("text") >= DEPTH).mapInArrow(
-        lambda batches: cut_pieces(batches, shared.value, shards), PIECES)
+        lambda batches: cut_pieces(batches, shared.value), PIECES)
     found = pieces.repartition(shards, F.col("shard")).mapInArrow(repeated_spans, SPANS)
     id_name, key_name, gone = (spare(documents, x) for x in ("id_key", "text_key", "gone"))
     by_text = found.groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name)).agg(

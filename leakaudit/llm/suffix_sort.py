@@ -20,7 +20,7 @@ import numpy as np
 
 DEPTH = 50
 BLOCK = 1 << 16
-MEMORY = 64 << 20
+MEMORY = 128 << 20
 PAD = 255  # no byte of a UTF-8 text
 ITEM = np.dtype([("at", "<i8"), ("lcp", "i1")])
 
