@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leakaudit.llm.common import id_key, spare, text_udf, texts
 from leakaudit.llm.repeats import repeated_keys, suspected
-from leakaudit.llm.suffix_sort import DEPTH, PAD, Sorter, room
+from leakaudit.llm.suffix_sort import DEPTH, PAD, Sorter, changes, room
 
 ANCHOR = 16  # bytes of the strings whose hashes are compared; a multiple of 8
 SPREAD = DEPTH - ANCHOR + 1
@@ -29,8 +29,8 @@ WIDTH = 136  # SPREAD + DEPTH - 1 bytes of text, then at least DEPTH of padding
 BYTES_PER_ANCHOR = 32
 BLOCK = 1 << 20
 HELD = 1 << 20
-PIECES = "id long, text_key long, start long, end long, shard int, text binary"
-SPANS = "id long, text_key long, start long, end long"
+PIECES = "id long, text_key int, start long, size int, shard int, text binary"
+SPANS = "id long, text_key int, start long, size int"
 RESULT = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
 
@@ -63,11 +63,11 @@ def anchored(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 def anchors(column: pa.Array) -> Iterator[np.ndarray]:
     """The distinct anchors of every text."""
     for _, _, row, anchor in anchored(column):
-        new = np.flatnonzero((np.diff(anchor, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0))
+        new = np.flatnonzero(changes(anchor, row))
         row, anchor = row[new], anchor[new]
         order = np.lexsort((anchor, row))
         row, anchor = row[order], anchor[order]
-        yield anchor[(np.diff(anchor, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0)]
+        yield anchor[changes(anchor, row)]
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -78,10 +78,9 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterato
         starts = np.cumsum([0, *(len(x) for x in texts(batch.column(2)))])
         first = 0
         for part, at, row, anchor in anchored(batch.column(2)):
-            hit = suspected(shared, anchor)
-            at, row, anchor = at[hit], row[hit], anchor[hit]
-            new = np.flatnonzero((np.diff(anchor, prepend=0) != 0) | (np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-            lengths = np.diff(new, append=len(at))
+            new = np.flatnonzero(changes(anchor, row))
+            lengths, hit = np.diff(new, append=len(at)), suspected(shared, anchor[new])
+            new, lengths = new[hit], lengths[hit]
             # repetitive text can keep one anchor for long: no piece has more than SPREAD strings
             parts = -(-lengths // SPREAD)
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -101,14 +100,16 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterato
             follows = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (low[1:] <= (low + size)[:-1])
             head = np.flatnonzero(np.append(True, ~follows)[:len(low)])
             last = np.append(head[1:], len(low))[:len(head)] - 1
-            columns = ids[row[head]], keys[row[head]], start[head], start[last] + size[last], (anchor[at_head[head]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            shard = (anchor[at_head[head]] >> np.uint64(44)).astype(np.int32)  # a million values
+            columns = ids[row[head]], keys[row[head]], start[head], (start[last] + size[last] - start[head]).astype(np.int32), shard
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pieces[i] for i in head.tolist()], pa.binary())],
-                                             names=["id", "text_key", "start", "end", "shard", "text"])
+                                             names=["id", "text_key", "start", "size", "shard", "text"])
             first += BLOCK
 
 
-def spans(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, keys, start, end)], names=["id", "text_key", "start", "end"])
+def spans(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i4", "i8", "i4"), strict=True)],
+                                      names=["id", "text_key", "start", "size"])
 
 
 def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,13 +128,13 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             blocks.append(block)
     if not blocks:
         return
-    ids, keys, start, end = np.concatenate(columns, axis=1)
+    ids, keys, start, size = np.concatenate(columns, axis=1)
     everything, filled = room(len(ids) * WIDTH), 0
     while blocks:
         block = blocks.pop(0)
         everything[filled:filled + len(block)] = block
         filled += len(block)
-    needed = end - start - DEPTH + 1
+    needed = size - DEPTH + 1
     gone = np.zeros((len(ids), SPREAD), bool)
     waiting: list[np.ndarray] = []
 
@@ -161,7 +162,7 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         settle()
     edge = np.diff(np.pad(gone, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, low), (_, high) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-    yield spans(ids[row], keys[row], start[row] + low, start[row] + high + DEPTH - 1)
+    yield spans(ids[row], keys[row], start[row] + low, high - low + DEPTH - 1)
 
 
 def cut(column: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -170,12 +171,11 @@ def cut(column: pa.Array, repeats: pa.Array) -> pa.Array:
     for text, found in zip(texts(column), repeats.to_pylist(), strict=True):
         kept, at, runs, removed = [], 0, 0, 0
         for span in sorted(found or (), key=lambda s: s["start"]):
-            if span["start"] > at or not runs:
-                kept.append(text[at:span["start"]])
-                runs, removed, at = runs + 1, removed - span["start"], span["start"]
-                removed += at
-            if span["end"] > at:
-                removed, at = removed + span["end"] - at, span["end"]
+            start, end = span["start"], span["start"] + span["size"]
+            if start > at or not runs:
+                kept.append(text[at:start])
+                runs, at = runs + 1, start
+            removed, at = removed + max(0, end - at), max(at, end)
         kept.append(text[at:])
         out.append({"kept": b"".join(kept), "n_bytes": len(text), "n_removed": removed, "n_spans": runs})
     return pa.array(out, RESULT)
@@ -192,13 +192,13 @@ def remove_repeats(documents: DataFrame, out: str = "repeats") -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(repeated_keys(documents, anchors, BYTES_PER_ANCHOR))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64("text")
+    key = F.hash("text")
     pieces = documents.select(id_key().alias("id"), key.alias("text_key"), "text").where(F.octet_length("text") >= DEPTH).mapInArrow(
         lambda batches: cut_pieces(batches, shared.value), PIECES)
     found = pieces.repartition(shards, F.col("shard")).mapInArrow(repeated_spans, SPANS)
     id_name, key_name, gone = (spare(documents, x) for x in ("id_key", "text_key", "gone"))
     by_text = found.groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name)).agg(
-        F.collect_set(F.struct("start", "end")).alias(gone))
+        F.collect_set(F.struct("start", "size")).alias(gone))
     joined = documents.withColumns({id_name: id_key(), key_name: key}).join(by_text, [id_name, key_name], "left")
     ddl = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
     return joined.withColumn(out, text_udf(cut, ddl)("text", gone)).drop(id_name, key_name, gone)

@@ -25,6 +25,11 @@ PAD = 255  # no byte of a UTF-8 text
 ITEM = np.dtype([("at", "<i8"), ("lcp", "i1")])
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from its value before, the first place included."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[:len(columns[0])]
+
+
 def room(count: int) -> np.ndarray:
     """A byte array, on disk if it is large; the file has no name and goes with its last use."""
     if count <= MEMORY:
@@ -141,7 +146,11 @@ class Sorter:
             tied = np.flatnonzero(equal | np.append(equal[1:], False))
             part = at[tied]
             word = eight[part + offset].astype(np.uint64)
-            order = np.lexsort((word, np.cumsum(~equal)[tied])) if offset else np.argsort(word)
+            order = np.argsort(word)
+            if offset:  # by word within what was equal so far
+                rank = np.empty(len(word), np.uint64)
+                rank[order] = np.cumsum(changes(word[order]))
+                order = np.argsort((np.cumsum(~equal)[tied].astype(np.uint64) << np.uint64(32)) | rank)
             at[tied], word = part[order], word[order]
             pair = np.flatnonzero(equal[tied])
             differ = word[pair] ^ word[pair - 1]
@@ -179,7 +188,7 @@ class Sorter:
         character = self.texts[before[chosen]]
         order = np.argsort(character, kind="stable")
         chosen, character = chosen[order], character[order]
-        heads = np.flatnonzero(np.diff(character, prepend=-1)) if len(chosen) else chosen
+        heads = np.flatnonzero(changes(character))
         rest = np.minimum(self.since, lcp.min())
         if len(chosen):
             low = np.concatenate([[0], chosen[:-1] + 1])
