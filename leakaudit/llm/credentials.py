@@ -68,22 +68,26 @@ def find_credentials(documents: DataFrame) -> DataFrame:
 
 
 def linked(spans: DataFrame) -> DataFrame:
-    """The strong spans, and the weak ones whose complementary parts are near.
+    """The strong spans, and the weak ones whose complementary parts are near without overlapping them.
 
-    An account or key that overlaps a strong span is the same find; an address or login may hold one.
+    An account or key that overlaps a strong span is the same find; an address may hold its own login.
+    Every span opens and closes once in the order of places, so a part counts only once it has closed.
     """
-    kind, strong = F.col("kind"), F.col("kind") < len(STRONG)
-    before = Window.partitionBy("text_key").orderBy("start", "kind", "end").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("text_key").orderBy("start", "kind", "end").rowsBetween(1, Window.unboundedFollowing)
+    kind, strong, opens = F.col("kind"), F.col("kind") < len(STRONG), F.col("opens") == 1
+    events = spans.withColumn("opens", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("at", F.when(opens, F.col("start")).otherwise(F.col("end")))
+    order = Window.partitionBy("text_key").orderBy("at", "opens", "start", "kind", "end")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
     roles = {r: kind.isin([i for i, (_, role, *_) in enumerate(STRONG + WEAK) if r in role.split()]) for r in COMPLETED_BY}
-    near = {f"near_{r}": F.coalesce(F.col("start") - F.max(F.when(is_role, F.col("end"))).over(before) <= SCOPE, F.lit(False))
-            | F.coalesce(F.min(F.when(is_role, F.col("start"))).over(after) - F.col("end") <= SCOPE, F.lit(False))
-            for r, is_role in roles.items()}
-    covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(before) > F.col("start"), F.lit(False)) | F.coalesce(
-        F.min(F.when(strong, F.col("start"))).over(after) < F.col("end"), F.lit(False))
+    near = {f"near_{r}": F.when(opens, F.col("start") - F.max(F.when(is_role & ~opens, F.col("end"))).over(before)).otherwise(
+        F.min(F.when(is_role & opens, F.col("start"))).over(after) - F.col("end")) <= SCOPE for r, is_role in roles.items()}
+    holds_login = F.min(F.when(opens & (kind == KINDS.index("login")), F.col("start"))).over(after) < F.col("end")
+    covered = (F.max(F.when(opens & strong, F.col("end"))).over(before) > F.col("start")) | (
+        F.min(F.when(opens & strong, F.col("start"))).over(after) < F.col("end"))
+    marks = {**near, "holds_login": opens & (kind == KINDS.index("endpoint")) & holds_login, "covered": opens & covered}
+    found = events.withColumns(marks).groupBy("text_key", "kind", "start", "end").agg(
+        *[F.coalesce(F.bool_or(m), F.lit(False)).alias(m) for m in marks])
     complete = reduce(lambda a, b: a | b, [roles[r] & reduce(lambda a, b: a & b, [F.col(f"near_{x}") for x in needs])
                                            for r, needs in COMPLETED_BY.items()])
-    complete = complete | (roles["identifier"] & roles["secret"])
+    complete = complete | (roles["identifier"] & roles["secret"]) | F.col("holds_login")
     around = kind.isin(KINDS.index("endpoint"), KINDS.index("login"))
-    return spans.withColumns({**near, "covered": covered}).where(strong | ((around | ~F.col("covered")) & complete)).select(
-        "text_key", "kind", "start", "end")
+    return found.where(strong | ((around | ~F.col("covered")) & complete)).select("text_key", "kind", "start", "end")

@@ -9,6 +9,8 @@ threshold is the least score at which the accepted texts kept aside reach the wa
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ DIMENSIONS = 16
 PER_LANGUAGE = 1000
 UNKNOWN = "und"
 CHUNK = 1 << 20
+LONG_WORD = 1 << 12
+SPACE = re.compile(r"\s")
 RESULT = pa.struct([("language", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
 RESULT_DDL = "struct<language: string, score: double, accepted: boolean>"
 # code points to lower-case letters; everything else is a word edge (0)
@@ -59,8 +63,8 @@ class Model:
     def logits(self, text: str) -> np.ndarray | None:
         """The text's logits, summed over pieces of bounded length; None if it has no letter."""
         total, count = np.zeros(len(self.languages)), 0
-        for at in range(0, len(text), CHUNK):
-            buckets = subwords(text[at:at + CHUNK])
+        for piece in pieces(text):
+            buckets = subwords(piece)
             count += len(buckets)
             total += [np.take(row, buckets).sum() for row in self.table]
         return total / count + self.bias if count else None
@@ -74,6 +78,16 @@ class Model:
         return {"language": self.languages[best], "score": float(p[best]), "accepted": bool(p[best] >= self.threshold)}
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces of about ``CHUNK`` characters, cut at white space where there is any nearby."""
+    at = 0
+    while at < len(text):
+        gap = SPACE.search(text, at + CHUNK, at + CHUNK + LONG_WORD)
+        end = gap.start() if gap else at + CHUNK
+        yield text[at:end]
+        at = end
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)

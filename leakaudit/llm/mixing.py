@@ -128,7 +128,8 @@ class Mix:
         earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
         counts = self.spark.range(-(-total // SHARD_SLOTS)).mapInArrow(draw, "shard long, source_no int, taken long, start long")
         counts = counts.withColumn("before", F.coalesce(F.sum("taken").over(earlier), F.lit(0)))
-        return counts.repartition("shard", "source_no").mapInArrow(take, "shard long, slot long, source_no int, block long")
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))  # few rows make many: Spark would give them one task
+        return counts.repartition(tasks, "shard", "source_no").mapInArrow(take, "shard long, slot long, source_no int, block long")
 
     def taken(self) -> DataFrame:
         """``sized`` with taken: how many words the mix takes from each document, repeats counted."""

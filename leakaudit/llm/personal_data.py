@@ -67,7 +67,8 @@ def luhn(digits: str) -> bool:
 
 
 def valid_ip(address: str) -> bool:
-    return all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in address.split("."))
+    parts = (p.lstrip("0") for p in address.split("."))
+    return all(len(p) < 4 and int(p or "0") < 256 for p in parts)
 
 
 def emails(text: str) -> Spans:

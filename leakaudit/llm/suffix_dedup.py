@@ -141,13 +141,15 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def settle() -> None:
         """Mark what is repeated among the suffixes that wait, the last run of equal ones included."""
         items = np.concatenate(waiting)
+        waiting.clear()
+        if not len(items):
+            return
         row, column = np.divmod(items["at"], WIDTH)
         heads = np.flatnonzero(items["lcp"] < DEPTH)
         heads = heads if len(heads) and heads[0] == 0 else np.concatenate([[0], heads])
         least = np.repeat(np.minimum.reduceat(ids[row], heads), np.diff(heads, append=len(items)))
         repeated = (ids[row] > least) & (column < needed[row])
         gone[row[repeated], column[repeated]] = True
-        waiting.clear()
 
     for character, items in Sorter(everything, WIDTH, needed).descending():
         if character == PAD:

@@ -1,6 +1,7 @@
 """Plain single-process readings of what the corpus queries return, for comparison."""
 
 import hashlib
+import heapq
 import re
 from collections import defaultdict
 
@@ -117,3 +118,89 @@ def secrets(text):
 
 def joined(spans):
     return ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
+
+
+def repeated_passages(docs, length=50):
+    first = {}
+    for i, text in docs:
+        raw = (text or "").encode()
+        for at in range(len(raw) - length + 1):
+            first[raw[at:at + length]] = min(i, first.get(raw[at:at + length], i))
+    out = []
+    for i, text in docs:
+        raw = (text or "").encode()
+        gone = bytearray(len(raw))
+        for at in range(len(raw) - length + 1):
+            if first[raw[at:at + length]] < i:
+                gone[at:at + length] = b"\1" * length
+        kept = bytes(c for c, x in zip(raw, gone, strict=True) if not x)
+        runs = sum(1 for at, x in enumerate(gone) if x and not (at and gone[at - 1]))
+        out.append((i, len(raw), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
+    return sorted(out)
+
+
+def in_order(rows):
+    """conv_id -> its (turn, role, text) rows by turn, then by a digest of role and text."""
+    conversations = defaultdict(list)
+    for i, turn, role, text in rows:
+        if i is not None:
+            role, text = role or "", text or ""
+            key = hashlib.md5(f"{len(role)}:{role}{text}".encode()).digest()
+            conversations[i].append((turn is not None, turn or 0, key, (turn, role, text)))
+    return {i: [row for *_, row in sorted(turns)] for i, turns in conversations.items()}
+
+
+def trie(conversations):
+    """Nodes of the trie over conv_id -> [(role, text)]."""
+    members, ends, following, totals, out = defaultdict(list), defaultdict(list), defaultdict(set), {}, []
+    for i, turns in conversations.items():
+        turns = tuple(turns)
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(i)
+            if depth:
+                following[turns[:depth - 1]].add(turns[:depth])
+        ends[turns].append(i)
+    for opening in sorted(members, key=len, reverse=True):
+        after, here = following[opening], members[opening]
+        saved = (len(here) - 1) * len(opening[-1][1]) if opening else 0
+        totals[opening] = (sum(totals[x][0] for x in after) or 1, saved + sum(totals[x][1] for x in after))
+        out.append((min(here), len(opening), min(members[opening[:-1]]) if opening else None, len(here), len(after), *totals[opening],
+                    sha(",".join(map(str, sorted(ends[opening]))))))
+    return sorted(out, key=str)
+
+
+def cheapest_repair(turns):
+    """(cost, edits, repaired turns) by a search over all edits of (role, text, fault) rows, cheapest and least first."""
+    names, following = {"u": "user", "a": "assistant"}, {"": "u", "s": "u", "u": "a", "a": "u"}
+    heap, seen = [(0, "", 0, "", ())], set()
+    while heap:
+        cost, edits, i, last, out = heapq.heappop(heap)
+        if (i, last) in seen:
+            continue
+        seen.add((i, last))
+        if i == len(turns) and last in ("", "a"):
+            return cost, edits, out
+        new = following[last]
+        if i < len(turns):
+            role, text, fault = turns[i]
+            heapq.heappush(heap, (cost + 3, edits + "D", i + 1, last, out))
+            if fault not in ("blank", "duplicate"):
+                more = cost + (fault == "truncated")
+                if role[:1] == new or (role[:1] == "s" and last == ""):
+                    heapq.heappush(heap, (more, edits + "K", i + 1, role[:1], (*out, (role, text))))
+                heapq.heappush(heap, (more + 2, edits + "R", i + 1, new, (*out, (names[new], text))))
+        heapq.heappush(heap, (cost + 2, edits + "I", i, new, (*out, (names[new], ""))))
+
+
+def repair(turns):
+    """blank, duplicate, truncated, illegal, cost, edits and the hash of the repaired (turn, role, text) rows."""
+    seen, rows = set(), []
+    for _, role, text in turns:
+        end = text.rstrip(" \t\n\v\f\r")[-1:]
+        fault = "blank" if not end else "duplicate" if (role, text) in seen else "truncated" if end not in ".!?" else ""
+        seen.add((role, text))
+        rows.append((role, text, fault))
+    cost, edits, kept = cheapest_repair(rows)
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:], strict=False))
+    return (*(sum(fault == x for *_, fault in rows) for x in ("blank", "duplicate", "truncated")), illegal, cost, edits,
+            sha("\n".join(f"{role}:{text}" for role, text in kept)))

@@ -87,3 +87,11 @@ def test_only_letters_count_as_text():
     assert len(language.subwords("12 😀 — 🎉!")) == 0
     assert all(len(language.subwords(text)) for text in ("a", "é", "字", "𠀀"))
     assert language.train([("hello there", "en")] * 10).predict("😀 🎉")["language"] == language.UNKNOWN
+
+
+def test_numbers_of_any_length():
+    digits = "0" * 5000
+    plain = personal_data.scan(f"{digits}.1.1.1 {digits} +{digits} {digits}@example.com".encode())[0]
+    assert [(s["kind"], s["start"], s["end"]) for s in plain if s["kind"] == "ip"] == [("ip", 0, 5006)]
+    plain, disguised = personal_data.scan(f"{digits} dot 1 dot 1 dot 1, {'9' * 5000} dot 1 dot 1 dot 1, one {digits} two three four five".encode())
+    assert not plain and [s["kind"] for s in disguised if s["kind"] == "ip"] == ["ip"]
