@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leakaudit.functions import findings as fx
 from leakaudit.functions.text import decode_utf8_dropping_invalid
+from leakaudit.operators.objects import one_of_each, spread
 from leakaudit.operators.rules import Rule
 
 # the functions below run in tasks: they travel with their code, so executors need no copy of this module
@@ -135,22 +136,20 @@ def masking(text: Column, found: Column, contexts: bool) -> Column:
     return F.arrow_udf(apply, MASKED_DDL)(text, found)
 
 
-def blob_texts(git_objects: DataFrame) -> DataFrame:
-    """(blob_id, text) for every stored blob with non-empty decoded text, copies reduced to one.
+def blob_texts(git_objects: DataFrame, once: bool = False) -> DataFrame:
+    """(blob_id, text) for every stored blob with non-empty decoded text; with ``once``, one row for each blob_id.
 
-    Copies meet in the aggregation before the shuffle, so a file that very many repositories hold is
-    searched once and loads no task. Searching a text costs far more than moving it, and the shuffle
-    spreads the texts evenly, however few files or row groups hold them.
-    """
-    blobs = git_objects.where(F.col("obj_type") == "blob").select("blob_id", "content").dropDuplicates(["blob_id"])
+    ``detect`` needs no such care: searching the few copies again costs less than finding them first."""
+    blobs = git_objects.where(F.col("obj_type") == "blob")
+    blobs = spread((one_of_each(blobs) if once else blobs).select("blob_id", "content"))
     return blobs.select(
         "blob_id", decode_utf8_dropping_invalid(F.col("content")).alias("text")).where(F.length("text") > 0)
 
 
 def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entropy: bool = False,
            synthetic_seed: int | None = None, salt: str = fx.DEFAULT_SALT, keep_value: bool = False,
-           distinct: bool = True, with_masked_text: bool = False, leak_check: bool = False) -> DataFrame:
-    """One row per kept detection: blob_id, rule, start, length, line_num, fingerprint, and on request
+           leak_check: bool = False) -> DataFrame:
+    """One row per kept detection (copies of a text give theirs once): blob_id, rule, start, length, line_num, fingerprint, and on request
     context, entropy, synthetic match and the raw value (only for in-memory checks, never written).
 
     With ``context`` a match that would hold a value of the text is the rule's label instead; without it,
@@ -181,12 +180,11 @@ def detect(texts: DataFrame, rules: list[Rule], *, context: bool = False, entrop
         columns["value"] = d["value"]
     if leak_check:
         columns["leaks"] = leaks
-    out = rows.select("blob_id", *[c.alias(name) for name, c in columns.items()])
-    return out.dropDuplicates(["blob_id", "rule", "start"]) if distinct else out
+    return rows.select("blob_id", *[c.alias(name) for name, c in columns.items()]).dropDuplicates(["blob_id", "rule", "start"])
 
 
 def obfuscated_texts(texts: DataFrame, rules: list[Rule]) -> DataFrame:
-    """blob_id, masked_text, regions for every text (de-duplicated by blob_id)."""
+    """blob_id, masked_text, regions for every row of ``texts``."""
     found = texts.select("blob_id", "text", detections(F.col("text"), rules).alias("_dets"))
     return found.select("blob_id", masking(F.col("text"), F.col("_dets"), False).alias("m")).select(
-        "blob_id", F.col("m.text").alias("masked_text"), "m.regions").dropDuplicates(["blob_id"])
+        "blob_id", F.col("m.text").alias("masked_text"), "m.regions")

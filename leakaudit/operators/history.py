@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakaudit.functions.text import decode_utf8_dropping_invalid, human_size
+from leakaudit.operators.objects import one_of_each
 
 
 def object_index(git_objects: DataFrame) -> DataFrame:
@@ -35,8 +36,7 @@ def decode_text(git_objects: DataFrame) -> DataFrame:
     raw = F.col("content").cast("string")
     text = decode_utf8_dropping_invalid(F.col("content"))
     return (
-        git_objects.where(F.col("obj_type") == "blob")
-        .dropDuplicates(["blob_id"])
+        one_of_each(git_objects.where(F.col("obj_type") == "blob"))
         .select("blob_id", text.alias("text"), F.is_valid_utf8(raw).alias("valid_utf8"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )

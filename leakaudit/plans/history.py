@@ -89,7 +89,7 @@ def obfuscate_matches(spark: SparkSession, base: str, seed: int = fnd.DEFAULT_SE
 
 def obfuscate_text(spark: SparkSession, base: str) -> DataFrame:
     """Every text with all detected values masked (merged regions) and the number of regions."""
-    return det.obfuscated_texts(_texts(spark, base), all_rules(_rules(spark, base)))
+    return det.obfuscated_texts(det.blob_texts(Tables(spark, base).git_objects, once=True), all_rules(_rules(spark, base)))
 
 
 # --- history ------------------------------------------------------------------------------------
@@ -312,7 +312,7 @@ def published_leak_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     rules = all_rules(load_rules(t.scan_rules))
     high = F.col("rule").isin([r.rule for r in rules if r.risk == "HIGH"])
-    known = det.detect(_texts(spark, base), rules, keep_value=True, distinct=False).select("rule", "value")
+    known = det.detect(_texts(spark, base), rules, keep_value=True).select("rule", "value")
     reports = t.daily_reports.select("report_id", "report_date", "kind", "body")
     found = known_values_in(reports.select(F.col("report_id").alias("text_id"), F.col("body").alias("text")), known, ["rule"])
     counts = found.groupBy(F.col("text_id").alias("report_id")).agg(
