@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leakaudit.functions import findings as fx
 from leakaudit.operators import detection as det
 from leakaudit.operators import history as hist
+from leakaudit.operators.objects import wanted_only
 from leakaudit.operators.ordering import global_running_sum, with_scalars
 from leakaudit.operators.rules import Rule
 from leakaudit.session import checkpointed
@@ -61,13 +62,12 @@ class HistoryScan:
         jobs that use them in several places run the log windows and the detection stage once.
         Raw values are never stored; with ``leak_check`` each detection carries its in-stage leak flag.
 
-        With ``only_named_objects`` the object table is first cut to the ids this history names
-        (a semi-join), so a scan of a few repositories reads only their objects' content.
+        With ``only_named_objects`` the object table is first cut to the ids this history names, while it
+        is read, so a scan of a few repositories moves only their objects' content.
         """
         self.changes = checkpointed(self.changes)
         if only_named_objects:
-            named = self.changes.where(F.col("blob_id").isNotNull()).select("blob_id").distinct()
-            self.git_objects = self.git_objects.join(named, "blob_id", "left_semi")
+            self.git_objects = wanted_only(self.git_objects, self.changes)
             self.objects = hist.object_index(self.git_objects)
         self.wanted = cl.filter_changes(self.changes)
         self.objects = checkpointed(self.objects)
@@ -254,25 +254,6 @@ def author_leak_summary(introduced: DataFrame, salt: str = fx.DEFAULT_SALT) -> D
     )
 
 
-def audit_masking(written: DataFrame, raw_detections: DataFrame) -> DataFrame:
-    """rows_checked and leaks: written rows whose match or context holds a raw value of their blob.
-
-    Written rows are first collapsed to distinct (blob, match, context) with their counts, so a blob
-    named by many versions is checked once; each is tested against its blob's raw values.
-    """
-    outputs = written.groupBy("blob_id", "match", "context").agg(F.count(F.lit(1)).alias("_rows"))
-    raw = raw_detections.groupBy("blob_id").agg(F.collect_set("value").alias("_values"))
-    checked = outputs.join(raw, "blob_id", "left").withColumn(
-        "_leak",
-        F.coalesce(F.exists(F.col("_values"), lambda v: F.coalesce(F.col("match").contains(v), F.lit(False))
-                            | F.coalesce(F.col("context").contains(v), F.lit(False))), F.lit(False)),
-    )
-    return checked.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("_leak"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("leaks"),
-    )
-
-
 def history_summary(scan: HistoryScan, findings: DataFrame) -> DataFrame:
     """Per repository: attempted, scanned and skipped versions, findings, distinct values, HIGH findings."""
     attempted = hist.files_scanned(scan.repos, scan.wanted)

@@ -11,6 +11,7 @@ from leakaudit.operators import detection as det
 from leakaudit.operators import findings as fnd
 from leakaudit.operators import graph
 from leakaudit.operators import history as hist
+from leakaudit.operators import masking_audit
 from leakaudit.operators.known_values import known_values_in
 from leakaudit.operators.rules import all_rules, load_rules, pii_rules, secret_rules, validate_rules as _validate
 from leakaudit.sources import changelog as cl
@@ -240,14 +241,15 @@ def approx_distinct_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_masking(spark: SparkSession, base: str) -> DataFrame:
-    """rows_checked and leaks: history-scan rows whose match or context still holds a raw value
-    detected in the same blob. The check runs inside the scan stage, next to the raw values, so
-    they never leave it; each row inherits the verdict of the detection it was built from."""
-    rows = _scan(spark, base).findings(leak_check=True)
-    result = rows.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(F.col("leaks")).alias("leaks")).first()
+    """rows_checked and leaks: history-scan rows whose match or context still holds a raw value detected
+    in the same blob. The rows are written first and then held against the texts, in which separate code
+    looks for values again; any leak fails the job."""
+    scan = _scan(spark, base)
+    written = checkpointed(scan.findings().select("blob_id", "match", "context"))
+    result = masking_audit.audit(written, scan.git_objects, scan.rules).first()
     if result["leaks"]:
         raise MaskingLeakError(f"{result['leaks']} of {result['rows_checked']} history-scan rows hold a raw value")
-    return spark.createDataFrame([(result["rows_checked"], result["leaks"])], "rows_checked bigint, leaks bigint")
+    return spark.createDataFrame([tuple(result)], "rows_checked bigint, leaks bigint")
 
 
 def full_history_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -242,54 +242,73 @@ def history_scan_stream(spark: SparkSession, base: str, out: str, checkpoint: st
                         buckets: int = 64) -> StreamingQuery:
     """Incremental history scan.
 
-    Tables are kept in ``buckets`` of repositories, and a batch reads and rewrites only those it touches:
-    choose as many as keep one bucket small, and keep the number for the life of the output.
-
-    Each micro-batch: new log lines are appended to a lines table; new objects are scanned once and
-    only their masked detections are kept; the changed paths of repositories that received lines are
-    re-derived and upserted; then findings are recomputed only for the versions of those
-    repositories and the versions naming newly arrived objects, and rows that are new or changed are
-    upserted by (repo_name, line_no, rule, start). Work per batch follows what arrived, not the whole
-    history, and a line, header or object arriving late still yields its findings exactly once.
+    Log lines, changed paths and findings are kept in ``buckets`` of repositories; objects, detections and
+    the places that name each object in as many buckets of object ids. A batch reads and writes only the
+    buckets it touches: choose as many as keep one small, and keep the number for the life of the output.
+
+    Each micro-batch: new objects are scanned once and only their masked detections are kept; the changed
+    paths of repositories that received lines are derived again, and those that are new or differ, together
+    with the stored ones that name new objects, are joined with the detections of their objects. Findings
+    are upserted by (repo_name, line_no, rule, start). Changed paths are stored last, so a batch that
+    stopped half-way finds them changed again. Work per batch follows what arrived, not the whole history,
+    and a line, header or object arriving late still yields its findings exactly once.
     """
     rules = all_rules(load_rules(Tables(spark, base).scan_rules))
     lines = _as_union(stream_table(spark, base, "change_log", max_files_per_trigger), "line")
     objects = _as_union(stream_table(spark, base, "git_objects", max_files_per_trigger), "object")
     both = lines.unionByName(objects)
-    lines_path, objects_path, dets_path = f"{out}/lines", f"{out}/objects", f"{out}/detections"
-    changes_path, sink = f"{out}/changes", f"{out}/findings"
+    key = ["repo_name", "line_no"]
 
-    def repo_bucket(col: str = "repo_name"):
-        return F.pmod(F.xxhash64(col), F.lit(buckets))
+    def bucketed(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(by), F.lit(buckets)))
+
+    def append(rows: DataFrame, by: str, name: str) -> None:
+        bucketed(rows, by).write.mode("append").partitionBy("bucket").parquet(f"{out}/{name}")
+
+    def stored(s: SparkSession, name: str, like: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of ``like``, whose numbers are collected: ``buckets`` at most."""
+        wanted = [r["bucket"] for r in like.select("bucket").distinct().collect()]
+        return s.read.parquet(f"{out}/{name}").where(F.col("bucket").isin(wanted))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         new_lines = batch.where(F.col("kind") == "line").select("repo_name", "line_no", "line")
         new_objects = batch.where(F.col("kind") == "object").select("blob_id", "obj_type", "size", "content")
-        # lines are stored by repository bucket, so re-deriving a repository reads only its bucket
-        new_lines.withColumn("bucket", repo_bucket()).write.mode("append").partitionBy("bucket").parquet(lines_path)
-        hist.object_index(new_objects).write.mode("append").parquet(objects_path)
-        dets = det.detect(det.blob_texts(new_objects), rules, context=True, synthetic_seed=seed)
-        fnd.scored(s, dets, rules).select("blob_id", "rule", "start", "line_num", "match", "context", "risk") \
-            .write.mode("append").parquet(dets_path)
-        touched_repos = checkpointed(new_lines.select("repo_name").distinct().withColumn("bucket", repo_bucket()))
-        new_ids = checkpointed(new_objects.select("blob_id").distinct())
-        touched = [r["bucket"] for r in touched_repos.select("bucket").distinct().collect()]  # at most ``buckets``
-        if touched:
-            repo_lines = s.read.parquet(lines_path).where(F.col("bucket").isin(touched)).join(
-                touched_repos, "repo_name", "left_semi").drop("bucket")
-            refreshed = cl.explode_changes(repo_lines).withColumn("bucket", repo_bucket())
-            upsert(s, refreshed, changes_path, ["repo_name", "line_no"], "bucket")
-        if not all(path_exists(s, p) for p in (changes_path, objects_path, dets_path)):
+        append(new_lines, "repo_name", "lines")
+        append(hist.object_index(new_objects), "blob_id", "objects")
+        dets = fnd.scored(s, det.detect(det.blob_texts(new_objects), rules, context=True, synthetic_seed=seed), rules)
+        append(dets.select("blob_id", "rule", "start", "line_num", "match", "context", "risk"), "blob_id", "detections")
+        repos = checkpointed(bucketed(new_lines.select("repo_name").distinct(), "repo_name"))
+        ids = checkpointed(bucketed(new_objects.select("blob_id").distinct(), "blob_id"))
+        changed = None
+        if not repos.isEmpty():
+            repo_lines = stored(s, "lines", repos).drop("bucket").join(repos, "repo_name", "left_semi")
+            changed = bucketed(cl.explode_changes(repo_lines), "repo_name")
+            if path_exists(s, f"{out}/changes"):
+                same = F.xxhash64(*changed.columns).alias("same")
+                known = stored(s, "changes", repos).select(*changed.columns).select(*key, same)
+                changed = changed.withColumn("same", F.xxhash64(*changed.columns)).join(known, [*key, "same"], "left_anti").drop("same")
+            changed = checkpointed(changed)
+        candidates = changed
+        if not ids.isEmpty() and path_exists(s, f"{out}/names"):
+            # the repositories that name the new objects, then only their buckets of changed paths
+            places = checkpointed(bucketed(stored(s, "names", ids).drop("bucket").join(ids, "blob_id", "left_semi").select(
+                "repo_name").distinct(), "repo_name"))
+            named = stored(s, "changes", places).join(ids.select("blob_id"), "blob_id", "left_semi")
+            candidates = named if changed is None else changed.unionByName(
+                named.join(changed, key, "left_anti").select(*changed.columns))
+        if candidates is None:
             return
-        changes = s.read.parquet(changes_path)
-        candidates = changes.where(F.col("bucket").isin(touched)).join(touched_repos, "repo_name", "left_semi").unionByName(
-            changes.join(new_ids, "blob_id", "left_semi")).drop("bucket").dropDuplicates(["repo_name", "line_no"])
-        index = s.read.parquet(objects_path).dropDuplicates(["blob_id"])
-        known = s.read.parquet(dets_path).dropDuplicates(["blob_id", "rule", "start"])
-        scanned = hist.resolve_contents(cl.filter_changes(candidates), index).where(F.col("skip_reason").isNull())
-        found = scanned.select("repo_name", "line_no", "commit_id", "filepath", "blob_id").join(known, "blob_id")
-        upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), sink, ["repo_name", "line_no", "rule", "start"], buckets)
+        wanted = checkpointed(bucketed(cl.filter_changes(candidates).where("blob_id is not null"), "blob_id"))
+        if not wanted.isEmpty() and path_exists(s, f"{out}/objects") and path_exists(s, f"{out}/detections"):
+            index = stored(s, "objects", wanted).drop("bucket").dropDuplicates(["blob_id"])
+            known = stored(s, "detections", wanted).drop("bucket").dropDuplicates(["blob_id", "rule", "start"])
+            scanned = hist.resolve_contents(wanted, index).where(F.col("skip_reason").isNull())
+            found = scanned.select("repo_name", "line_no", "commit_id", "filepath", "blob_id").join(known, "blob_id")
+            upsert_changed_rows(s, found.select(*INCREMENTAL_COLUMNS), f"{out}/findings", ["repo_name", "line_no", "rule", "start"], buckets)
+        if changed is not None:
+            append(changed.where("blob_id is not null").select("blob_id", "repo_name").distinct(), "blob_id", "names")
+            upsert(s, changed, f"{out}/changes", key, "bucket")
 
     return _start(both, "incremental_history_scan", checkpoint, each, available_now)
 

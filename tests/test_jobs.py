@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import pathlib
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from leakaudit.plans import catalog, history, jobs, scans
@@ -98,19 +100,27 @@ def test_report_archive_import(spark, sf001):
 
 
 def test_written_findings_pass_an_independent_audit(spark, sf001):
-    from leakaudit.operators import findings as fnd
+    from leakaudit.operators import masking_audit
     from leakaudit.operators.rules import all_rules, load_rules
     from leakaudit.sources.tables import Tables
 
     jobs.full_history_audit(spark, sf001)
     written = spark.read.parquet(dataset_dir(spark, sf001, "audit", "findings"))
     t = Tables(spark, sf001)
-    scan = fnd.HistoryScan(spark, t.change_log, t.git_objects, all_rules(load_rules(t.scan_rules)))
-    row = fnd.audit_masking(written, scan.detections(keep_value=True)).first()
+    row = masking_audit.audit(written, t.git_objects, all_rules(load_rules(t.scan_rules))).first()
     assert row.rows_checked == written.count() > 0
     assert row.leaks == 0
 
 
+def test_a_broken_masker_fails_the_audit(spark, sf001, monkeypatch):
+    from leakaudit.operators import detection
+    from leakaudit.plans import history
+
+    monkeypatch.setattr(detection, "merged_regions", lambda spans: [])  # hides nothing
+    with pytest.raises(history.MaskingLeakError):
+        history.audit_masking(spark, sf001)
+
+
 def test_daily_scan_run_writes_its_report(spark, sf001):
     jobs.daily_scan_run(spark, sf001)
     reports = pathlib.Path(dataset_dir(spark, sf001, "runs", "reports"))

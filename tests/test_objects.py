@@ -55,3 +55,11 @@ def read_schema():
 def test_single_files_are_dealt_out(spark, tmp_path):
     spark.range(100).selectExpr("cast(id as string) blob_id").coalesce(1).write.parquet(f"{tmp_path}/t")
     assert objects.spread(spark.read.parquet(f"{tmp_path}/t")).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_only_wanted_objects_pass(spark, stored):
+    ids = spark.range(20).select(F.format_string("%040x", F.col("id") * 19).alias("blob_id"))
+    got = objects.wanted_only(stored, ids)
+    assert sorted(r.blob_id for r in got.collect()) == sorted(r.blob_id for r in stored.join(ids, "blob_id", "left_semi").collect())
+    assert objects.possibly_wanted(stored, ids).count() < got.count() + 100 < stored.count()
+    assert objects.wanted_only(stored, ids.limit(0)).count() == 0
