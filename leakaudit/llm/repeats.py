@@ -24,14 +24,27 @@ def places(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.stack([hashes % size, (hashes >> np.uint64(32)) % size], axis=1)
 
 
+def as_gaps(sorted_bits: np.ndarray) -> bytes:
+    """Increasing numbers as the steps between them, a byte for most: 255 means that the step goes on."""
+    steps = np.diff(sorted_bits, prepend=sorted_bits[:1] * 0)
+    out = np.full(int((steps // 255 + 1).sum()), 255, np.uint8)
+    out[np.cumsum(steps // 255 + 1) - 1] = steps % 255
+    return out.tobytes()
+
+
+def from_gaps(raw: bytes) -> np.ndarray:
+    steps = np.frombuffer(raw, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
 def seen_bits(batches: Iterator[pa.RecordBatch], keys: Callable[[pa.Array], Iterator[np.ndarray]], size: int) -> Iterator[pa.RecordBatch]:
     """Per filter segment, the bits that a task's documents set at least once and at least twice."""
     found = [places(part, size).ravel() for batch in batches for part in keys(batch.column(0)) if len(part)]
     if found:
         bits, counts = np.unique(np.concatenate(found), return_counts=True)
         edges = np.searchsorted(bits, np.arange((size >> SEGMENT_BITS) + 1) << SEGMENT_BITS)
-        offset = (bits & ((1 << SEGMENT_BITS) - 1)).astype(np.uint16)
-        rows = [(s, offset[a:b].tobytes(), offset[a:b][counts[a:b] > 1].tobytes())
+        offset = (bits & ((1 << SEGMENT_BITS) - 1)).astype(np.int64)
+        rows = [(s, as_gaps(offset[a:b]), as_gaps(offset[a:b][counts[a:b] > 1]))
                 for s, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
                                          names=["segment", "once", "twice"])
@@ -43,9 +56,9 @@ def merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for segment, first, second in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             once, twice = state.setdefault(segment, tuple(np.zeros((2, 1 << SEGMENT_BITS), bool)))
-            bits = np.frombuffer(first, np.uint16)
+            bits = from_gaps(first)
             twice[bits[once[bits]]] = True
-            twice[np.frombuffer(second, np.uint16)] = True
+            twice[from_gaps(second)] = True
             once[bits] = True
     for segment, (_, twice) in state.items():
         yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "twice": [np.packbits(twice).tobytes()]})

@@ -100,8 +100,9 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], shared: np.ndarray) -> Iterato
             follows = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (low[1:] <= (low + size)[:-1])
             head = np.flatnonzero(np.append(True, ~follows)[:len(low)])
             last = np.append(head[1:], len(low))[:len(head)] - 1
+            span = np.where(known[head], start[last] + size[last] - start[head], 0).astype(np.int32)  # else the length of the text
             shard = (anchor[at_head[head]] >> np.uint64(44)).astype(np.int32)  # a million values
-            columns = ids[row[head]], keys[row[head]], start[head], (start[last] + size[last] - start[head]).astype(np.int32), shard
+            columns = ids[row[head]], keys[row[head]], start[head], span, shard
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pieces[i] for i in head.tolist()], pa.binary())],
                                              names=["id", "text_key", "start", "size", "shard", "text"])
             first += BLOCK
@@ -122,7 +123,9 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield spans(*figures[:, ~sent])
         pieces = [x for x in batch.column("text").to_pylist() if x is not None]
         if pieces:
-            columns.append(figures[:, sent])
+            figures = figures[:, sent]
+            figures[3] = [len(x) for x in pieces]
+            columns.append(figures)
             block = room(len(pieces) * WIDTH)
             block[:] = np.frombuffer(b"".join(x.ljust(WIDTH, b"\xff") for x in pieces), np.uint8)
             blocks.append(block)

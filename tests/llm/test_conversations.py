@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from leakaudit.llm import conversation_repair, prefix_trie, suffix_sort
+from leakaudit.llm import conversation_repair, prefix_trie, repeats, suffix_sort
 from tests.llm import brute
 
 SCHEMA = "conv_id long, turn long, role string, text string, place int, node string, key int, part int"
@@ -76,3 +76,11 @@ def test_suffixes_come_in_order(monkeypatch):
                     assert before >= here and shared == next((i for i in range(50) if before[i] != here[i]), 50)
                 found, before = [*found, at], here
         assert len(found) == len(set(found)) and {i * width + j for i, n in enumerate(needed) for j in range(n)} <= set(found)
+
+
+def test_filter_places_survive_as_gaps():
+    import numpy as np
+
+    for places in ([], [0], [65535], [0, 255, 510, 511, 5000], range(0, 65536, 7)):
+        places = np.array(places, np.int64)
+        assert repeats.from_gaps(repeats.as_gaps(places)).tolist() == places.tolist()
