@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakaudit.operators import catalog as cat
 from leakaudit.operators import scans as sc
+from leakaudit.session import checkpointed
 from leakaudit.sources import search
 from leakaudit.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def _items(spark: SparkSession, base: str) -> DataFrame:
     return search.flatten_search_pages(Tables(spark, base).search_pages)
@@ -56,9 +61,11 @@ def new_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog with new targets appended in arrival order."""
+    """The catalog with new targets appended in arrival order; how many were added is logged."""
     watchlist = Tables(spark, base).watchlist
-    return cat.merge_catalog(watchlist, cat.new_targets(_incoming(spark, base), watchlist))
+    added = checkpointed(cat.new_targets(_incoming(spark, base), watchlist))
+    log.info("catalog merge adds %d targets", added.count())
+    return cat.merge_catalog(watchlist, added)
 
 
 def read_catalog(spark: SparkSession, base: str) -> DataFrame:

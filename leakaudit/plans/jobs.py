@@ -25,7 +25,7 @@ from leakaudit.sinks.tables import append_new_by_key, read_or_empty, upsert
 from leakaudit.sources import reports as rp
 from leakaudit.sources import scan_outputs as so
 from leakaudit.sources import search
-from leakaudit.sources.tables import Tables
+from leakaudit.sources.tables import Tables, state_of
 from leakaudit.functions.timefmt import utc_date
 
 
@@ -283,9 +283,11 @@ def catalog_sweep_run(spark: SparkSession, base: str, count: int = 20, seed: int
     """Scan the whole catalog once, as successive runs of ``count`` targets from the saved cursor on.
 
     The histories of all open runs are scanned in one pass. Each run's cursor is saved after its results;
-    started again after a stop, the job takes up the runs without a saved cursor."""
+    started again after a stop, the job takes up the runs without a saved cursor. Once any input table has
+    changed, a new sweep starts, with tables of its own."""
     t = Tables(spark, base)
-    out = dataset_dir(spark, base, "sweep", f"by_{count}")
+    state = state_of(t.watchlist, t.cursor_history, t.change_log, t.git_objects, t.scan_rules)
+    out = dataset_dir(spark, base, "sweep", f"by_{count}", state)
     cursor = cat.saved_cursor(t.cursor_history).first()
     slots = checkpointed(cat.sweep_slots(cat.read_catalog(t.watchlist), cursor["cursor"], cursor["last_run"], count))
     cursors = slots.select("run_id", "next_index").distinct()

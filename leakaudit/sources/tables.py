@@ -6,7 +6,10 @@ missing or drifting column fails at read time rather than deep inside a job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakaudit.operators.rules import RULE_SCHEMA
@@ -48,6 +51,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def state_of(*tables: DataFrame) -> str:
+    """A name for what the tables hold now: it changes with any of their files."""
+    files = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct() for t in tables]
+    marks = [f.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] for f in files]
+    return hashlib.sha1(repr(marks).encode()).hexdigest()[:12]
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

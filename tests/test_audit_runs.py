@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import shutil
 import tempfile
 
 import pandas as pd
@@ -14,6 +15,7 @@ from leakaudit.sources import reports as rp
 from leakaudit.sources.tables import read_table
 from leakaudit.streaming import jobs as st
 from tests import brute
+from tests.conftest import data_dir
 from tests.oracle import duck
 
 
@@ -63,6 +65,20 @@ def test_catalog_sweep_takes_every_target_in_turn(spark, sf001):
     assert jobs.catalog_sweep_run(spark, sf001, count=7).orderBy("run_id", "slot").collect() == rows
 
 
+def test_a_moved_cursor_starts_a_sweep_of_its_own(spark, tmp_path):
+    for name in ("watchlist", "cursor_history", "change_log", "git_objects", "scan_rules"):
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+    first = jobs.catalog_sweep_run(spark, str(tmp_path), count=50)
+    runs = first.select("run_id").distinct().count()
+    cursors = read_table(spark, str(tmp_path), "cursor_history").toPandas().sort_values("run_id")
+    moved = cursors.tail(1).assign(run_id=cursors.run_id.max() + 1, next_index=3)
+    pd.concat([cursors, moved]).to_parquet(tmp_path / "cursor_history.parquet", coerce_timestamps="us")
+    second = jobs.catalog_sweep_run(spark, str(tmp_path), count=50).orderBy("run_id", "slot").collect()
+    targets = [r.position for r in catalog.read_catalog(spark, str(tmp_path)).orderBy("idx").collect()]
+    assert len({r.run_id for r in second}) == runs and len(second) == 50 * runs
+    assert second[0].position == targets[3 % len(targets)] and second[0].run_id == moved.run_id.iloc[0] + 1
+
+
 def test_scan_deltas(spark, base):
     found = collections.defaultdict(set)
     for f in scans.normalize_findings(spark, base).collect():
