@@ -1,6 +1,7 @@
 """Detection and masking inside one scan stage.
 
-Every text is read once for each rule, in Arrow batches: a pass returns the exact span of each value
+Every text is read in Arrow batches, once for all rules and once more for each rule whose fixed text it
+holds: this pass returns the exact span of each value
 (capture group 1, or the whole match), Spark expressions check it, and a second pass merges the spans
 into regions and cuts each detection's line with all detected values masked, also where they stand
 again without matching a rule. Both passes take time linear in the text. Text never leaves the stage,
@@ -14,7 +15,6 @@ from bisect import bisect_right
 
 import ahocorasick
 import pyarrow as pa
-import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from leakaudit.functions import findings as fx
 from leakaudit.functions.text import decode_utf8_dropping_invalid
 from leakaudit.operators.objects import one_of_each, spread
+from leakaudit.operators.rule_search import RuleSearch
 from leakaudit.operators.rules import Rule
 
 # the functions below run in tasks: they travel with their code, so executors need no copy of this module
@@ -38,13 +39,15 @@ Region = tuple[int, int, str]
 def detections(text: Column, rules: list[Rule]) -> Column:
     """All rules' valid detections of a text, sorted by start then rule name."""
     patterns = [(r.rule, r.pattern) for r in rules]
+    ready: list[RuleSearch] = []  # built once in each task
 
     def search(column: pa.Array) -> pa.Array:
-        compiled = [(rule, regex.compile(pattern, regex.ASCII)) for rule, pattern in patterns]
+        if not ready:
+            ready.append(RuleSearch(patterns))
         return pa.array([[
             {"start": m.start(group), "rule": rule, "length": m.end(group) - m.start(group), "value": m.group(group)}
-            for rule, pattern in compiled for group in [min(pattern.groups, 1)]
-            for m in pattern.finditer(text) if m.group(group)] for text in column.to_pylist()], pa.list_(FOUND))
+            for rule, m in ready[0].matches(text) for group in [min(m.re.groups, 1)] if m.group(group)]
+            for text in column.to_pylist()], pa.list_(FOUND))
 
     def valid(d: Column) -> Column:
         keep = F.lit(True)
