@@ -6,7 +6,7 @@ List order is data here, so every ordering names a total order and numbering goe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakaudit.operators.ordering import global_index, global_running_sum, with_scalars
@@ -173,3 +173,44 @@ def sweep_slots(indexed: DataFrame, cursor: int, last_run: int, count: int = 20)
         (run + last_run + 1).alias("run_id"), F.pmod("id", F.lit(count)).cast("int").alias("slot"),
         F.pmod(F.col("id") + cursor, F.lit(n)).alias("idx"), F.pmod((run + 1) * count + cursor, F.lit(n)).alias("next_index"))
     return slots.join(indexed, "idx").select("run_id", "slot", "position", "name", "next_index")
+
+
+VALIDATED = "validated"
+
+
+def tidied_catalog(indexed: DataFrame, cursor: int, results: DataFrame) -> DataFrame:
+    """The catalog without repeated urls, freshly ranked, with scanned discoveries marked as validated.
+
+    ``is_next`` marks the target that rotation takes next: the first kept one at or after the cursor's old
+    rank, else the first of all, so that no kept target loses its turn."""
+    first = indexed.groupBy("url").agg(F.min_by(F.struct("idx", "position", "name", "status"), "idx").alias("t"))
+    kept = global_index(first.select("url", "t.position", "t.name", "t.status", F.col("t.idx").alias("old")), ["old"], "idx")
+    scanned = results.where("status = 'ok'").select(F.col("repo_url").alias("url"), F.lit(True).alias("scanned")).distinct()
+    size = indexed.agg(F.count(F.lit(1)).alias("n"))
+    after = with_scalars(kept, size).where(F.col("old") >= F.pmod(F.lit(cursor), F.col("n"))).agg(
+        F.coalesce(F.min("idx"), F.lit(0)).alias("next"))
+    status = F.when(F.col("scanned") & (F.col("status") == DISCOVERED), VALIDATED).otherwise(F.col("status"))
+    return with_scalars(kept.join(scanned, "url", "left"), after).select(
+        "idx", "position", "name", "url", status.alias("status"), (F.col("idx") == F.col("next")).alias("is_next"))
+
+
+def timetable(slots: DataFrame, workers: int) -> DataFrame:
+    """When each slot of a run starts and ends if ``workers`` take the slots in order, each as soon as it is free.
+
+    A run's slots, as many as its stated count, are placed together in one row."""
+    time = "decimal(18,2)"
+    plan = f"struct<free: array<{time}>, placed: array<struct<slot: int, starts_at: {time}, ends_at: {time}>>>"
+
+    def place(done: Column, s: Column) -> Column:
+        start = F.array_min(done["free"])
+        end = (start + s["duration"]).cast(time)
+        worker = F.array_position(done["free"], start) - 1
+        free = F.transform(done["free"], lambda at, i: F.when(i == worker, end).otherwise(at))
+        placed = F.struct(s["slot"].alias("slot"), start.alias("starts_at"), end.alias("ends_at"))
+        return F.struct(free.alias("free"), F.concat(done["placed"], F.array(placed)).alias("placed")).cast(plan)
+
+    idle = F.struct(F.array_repeat(F.lit(0).cast(time), workers).alias("free"), F.array().alias("placed")).cast(plan)
+    runs = slots.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("slot", "duration"))).alias("s"))
+    placed = runs.select("run_id", F.aggregate("s", idle, place)["placed"].alias("p"))
+    times = placed.select("run_id", F.array_max(F.transform("p", lambda x: x["ends_at"])).alias("run_seconds"), F.inline("p"))
+    return slots.join(times, ["run_id", "slot"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from leakaudit.functions.text import size_label_bytes
 from leakaudit.functions.timefmt import utc_date
 from leakaudit.operators.ordering import global_index
+from leakaudit.session import checkpointed
 from leakaudit.sources import scan_outputs as so
 
 SCAN_RESULT_COLUMNS = ["run_id", "slot", "repo_name", "repo_url", "scanned_at", "status", "files_scanned",
@@ -87,14 +89,27 @@ def run_summary(results: DataFrame) -> DataFrame:
 
 
 def finding_trends(findings: DataFrame) -> DataFrame:
-    """Findings by day, risk and rule with subtotals (levels 0 to 3), naming no repository."""
-    dated = findings.withColumn("day", utc_date(F.col("scanned_at")))
-    gid = F.col("_gid")
-    level = F.when(gid == 0, 0).when(gid == 1, 1).when(gid == 3, 2).otherwise(3)
-    return dated.rollup("day", "risk", "rule").agg(
-        F.count(F.lit(1)).alias("findings"), F.countDistinct("repo_name").alias("repos"),
-        F.grouping_id().alias("_gid"),
-    ).select(level.cast("int").alias("level"), "day", "risk", "rule", "findings", "repos")
+    """Findings by day, risk and rule with subtotals (levels 0 to 3), naming no repository.
+
+    Repositories are numbered once, and each group keeps a bitmap of its numbers for every 32,768 of them. A
+    level merges the bitmaps of the level below, so findings are read once and distinct counts stay exact."""
+    keys = ["day", "risk", "rule"]
+    per_repo = checkpointed(findings.groupBy(utc_date(F.col("scanned_at")).alias("day"), "risk", "rule", "repo_name").agg(
+        F.count(F.lit(1)).alias("findings")))
+    numbers = global_index(per_repo.select("repo_name").where("repo_name is not null").distinct(), ["repo_name"], "number")
+    place = F.col("number") + 1
+    group = checkpointed(per_repo.join(numbers, "repo_name", "left").withColumns(
+        {"part": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)}).groupBy(*keys, "part").agg(
+        F.sum("findings").alias("findings"), F.bitmap_construct_agg("bit").alias("held")))
+    types, levels = dict(group.dtypes), []
+    for level in range(len(keys) + 1):
+        kept = keys[:len(keys) - level]
+        total = group.groupBy(*kept).agg(
+            F.sum("findings").alias("findings"), F.coalesce(F.sum(F.bitmap_count("held")), F.lit(0)).alias("repos"))
+        levels.append(total.where("findings is not null").select(F.lit(level).alias("level"), *[
+            (F.col(k) if k in kept else F.lit(None).cast(types[k])).alias(k) for k in keys], "findings", "repos"))
+        group = group.groupBy(*kept[:-1], "part").agg(F.sum("findings").alias("findings"), F.bitmap_or_agg("held").alias("held"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def scan_throughput_daily(results: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 Each file line belongs to the nearest commit header above it in its repository; a header with fewer
 than three fields is none, so the files below it stay with the last sound one and are still scanned. A plain window
 partitioned by repository would send a whole repository to one task, and one repository can hold a
-large share of all lines. Instead lines are cut into fixed ``line_no`` buckets: the owner is found
-by a window inside each (repository, bucket), and lines before a bucket's first header take the
-last header of earlier buckets from a small per-bucket table. No task sees more than one bucket.
+large share of all lines. Instead lines are cut into fixed ``line_no`` buckets and shuffled by (repository,
+bucket), once: copies are removed and owners found inside each bucket, and lines before a bucket's first
+header take the last header of earlier buckets from a small per-bucket table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakaudit.functions.text import unquote_git_path
@@ -22,10 +22,12 @@ BUCKET_BITS = 16  # 65,536 line numbers per bucket
 
 
 def dedupe_lines(change_log: DataFrame) -> DataFrame:
-    """Rows equal in (repo_name, line_no) are copies of one line; rows without a repository, a line
-    number or a line carry no history and are left out."""
+    """Lines with their bucket, shuffled by it. Rows equal in (repo_name, line_no) are copies of one line; rows
+    without a repository, a line number or a line carry no history and are left out."""
     present = F.col("repo_name").isNotNull() & F.col("line_no").isNotNull() & F.col("line").isNotNull()
-    return change_log.where(present).dropDuplicates(["repo_name", "line_no"])
+    bucketed = change_log.where(present).withColumn("bucket", F.shiftright("line_no", BUCKET_BITS))
+    # all later grouping is by these two columns and more, so this shuffle serves it as well
+    return bucketed.repartition("repo_name", "bucket").dropDuplicates(["repo_name", "bucket", "line_no"])
 
 
 def _classified(lines: DataFrame) -> DataFrame:
@@ -43,8 +45,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     return lines.select(
         "repo_name", "line_no", "line",
         F.col("line").startswith(":").alias("is_file"),
-        F.when(is_header, header).alias("_header"),
-        F.shiftright(F.col("line_no"), BUCKET_BITS).alias("bucket"),
+        F.when(is_header, header).alias("_header"), "bucket",
     )
 
 
@@ -92,17 +93,21 @@ def parse_change_log(change_log: DataFrame) -> DataFrame:
         F.coalesce("n_files", F.lit(0)).cast("int").alias("n_files"))
 
 
-def explode_changes(change_log: DataFrame) -> DataFrame:
+def explode_changes(change_log: DataFrame, lineage: bool = False) -> DataFrame:
     """One row per file line under a valid header, with modes, ids, status and unquoted paths.
 
-    A line with fewer than its five fields names no change and gives no row.
+    A line with fewer than its five fields names no change and gives no row. With ``lineage`` each row also has
+    old_id, the object it replaced (null for none), and header_line_no, the place of its commit.
     """
     files = owned_lines(change_log).where(F.col("is_file") & F.col("owner").isNotNull())
     meta = F.substring(F.substring_index(F.col("line"), "\t", 1), 2, 1 << 30)
     parts = F.split(meta, " ", -1)
     paths = F.split(F.substring(F.col("line"), F.length(F.substring_index(F.col("line"), "\t", 1)) + 2, 1 << 30),
                     "\t", -1)
-    new_id = F.get(parts, F.lit(3))
+
+    def object_id(field: int) -> Column:
+        return F.nullif(F.get(parts, F.lit(field)), F.lit(ZERO_ID))
+
     return files.where(F.size(parts) >= 5).select(
         "repo_name", "line_no", *_owner_columns(),
         F.get(parts, F.lit(4)).alias("status"),
@@ -110,7 +115,8 @@ def explode_changes(change_log: DataFrame) -> DataFrame:
         F.get(parts, F.lit(1)).alias("new_mode"),
         unquote_git_path(F.element_at(paths, 1)).alias("old_path"),
         unquote_git_path(F.element_at(paths, -1)).alias("filepath"),
-        F.when(new_id == ZERO_ID, F.lit(None)).otherwise(new_id).alias("blob_id"),
+        object_id(3).alias("blob_id"),
+        *([object_id(2).alias("old_id"), F.col("owner.header_line_no").alias("header_line_no")] if lineage else []),
     )
 
 

@@ -44,7 +44,11 @@ def _first_in_block(value: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.col("i")))
 
 
-def parse_daily_reports(reports: DataFrame) -> DataFrame:
+CLEAN_LINE = "*No secrets detected.*"
+
+
+def parse_daily_reports(reports: DataFrame, clean: bool = False) -> DataFrame:
+    """One row per repository block; with ``clean``, also whether the block says that nothing was found."""
     lines = report_lines(reports).where(F.col("block") >= 0)
     unfenced = ~F.col("fenced")
     extracted = {
@@ -54,7 +58,8 @@ def parse_daily_reports(reports: DataFrame) -> DataFrame:
     heading = F.when(F.col("block_start"), F.trim(F.substring(F.col("line"), 5, 1 << 30)))
     agg = lines.groupBy("report_id", "report_date", "kind", "block").agg(
         _first_in_block(heading).alias("repo_name"),
-        *[_first_in_block(v).alias(k) for k, v in extracted.items()])
+        *[_first_in_block(v).alias(k) for k, v in extracted.items()],
+        F.bool_or(unfenced & (F.col("line") == CLEAN_LINE)).alias("clean"))
     number = r"^([0-9]+(?:\.[0-9]+)?)s?$"
     return agg.select(
         "report_id", "report_date", "kind", "block", "repo_name", "repo_url",
@@ -64,6 +69,7 @@ def parse_daily_reports(reports: DataFrame) -> DataFrame:
         F.when(F.col("duration").rlike(number), F.regexp_extract("duration", number, 1))
         .try_cast("decimal(12,2)").alias("duration"),
         F.col("findings").try_cast("bigint").alias("findings"),
+        *(["clean"] if clean else []),
     )
 
 
