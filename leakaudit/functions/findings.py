@@ -93,6 +93,24 @@ def author_key(name: Column, salt: str = DEFAULT_SALT) -> Column:
     return F.concat(F.lit("author-"), F.substring(fingerprint(name, salt), 1, 12))
 
 
+AUTHOR_ROW = ("| **Author** | ", " |")  # what stands around the name in a report
+
+
+def pseudonymous_lines(body: Column, salt: str = DEFAULT_SALT) -> Column:
+    """The lines of a report as (line, replaced), author names replaced by their pseudonyms; empty names,
+    ``Unknown`` and pseudonyms stay."""
+    before, after = AUTHOR_ROW
+
+    def written(line: Column) -> Column:
+        name = F.substring(line, F.lit(len(before) + 1), F.length(line) - len(before) - len(after))
+        named = line.startswith(before) & line.endswith(after) & (F.length(line) > len(before) + len(after))
+        replaced = named & (name != "Unknown") & ~name.rlike(r"\Aauthor-[0-9a-f]{12}\z")
+        return F.struct(F.when(replaced, F.concat(F.lit(before), author_key(name, salt), F.lit(after))).otherwise(line).alias("line"),
+                        replaced.alias("replaced"))
+
+    return F.transform(F.split(body, "\n", -1), written)
+
+
 def synthetic_lookalike(value: Column, seed: Column, *location: Column) -> Column:
     """Text as long as the value, keeping the class of each ASCII letter or digit; other characters stay.
 

@@ -73,8 +73,9 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def held_keys(text: Column, keys: DataFrame, seed: int) -> Column:
-    """The distinct keys that every whole text may hold; all that it does hold are among them."""
+def held_keys(text: Column, keys: DataFrame, seed: int, places: bool = False) -> Column:
+    """The distinct keys that every whole text may hold; all that it does hold are among them. With ``places``,
+    each place where one may stand, as (start, key, length), instead."""
     lengths = sorted(r.length for r in keys.select("length").distinct().collect())  # one number for each length that occurs
     sent = keys.sparkSession.sparkContext.broadcast(bitmap(keys))
 
@@ -82,18 +83,30 @@ def held_keys(text: Column, keys: DataFrame, seed: int) -> Column:
         at = hashes % np.uint64(BITMAP_BITS)
         return (sent.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-    def search(text: str) -> np.ndarray:
-        found = [np.zeros(0, np.uint64)]
+    def search(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         for size, hashes in pieces(text, seed):
             fitting = [n for n in lengths if size <= n < 2 * size]
             starts = np.flatnonzero(marked(hashes)) if fitting else ()
             for n in fitting if len(starts) else ():
                 at = starts[starts + n <= len(text)]
                 whole = joined(hashes[at], hashes[at + n - size], n)
-                found.append(np.unique(whole[marked(whole)]))
-        return np.unique(np.concatenate(found)).view(np.int64)
+                hit = marked(whole)
+                yield at[hit], whole[hit], n
 
-    return F.arrow_udf(lambda column: pa.array([search(x or "") for x in column.to_pylist()], pa.list_(pa.int64())), "array<bigint>")(text)
+    def keys_in(text: str) -> np.ndarray:
+        return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(k) for _, k, _ in search(text))])).view(np.int64)
+
+    def places_in(text: str) -> list[dict]:
+        return [{"start": int(start), "key": int(key), "length": n}
+                for at, whole, n in search(text) for start, key in zip(at, whole.view(np.int64), strict=True)]
+
+    look, kind, ddl = (places_in, KEY, f"array<{KEY_DDL}>") if places else (keys_in, pa.int64(), "array<bigint>")
+    return F.arrow_udf(lambda column: pa.array([look(x or "") for x in column.to_pylist()], pa.list_(kind)), ddl)(text)
+
+
+def known_keys(values: DataFrame, labels: list[str], seed: int) -> DataFrame:
+    keyed = values.select(*labels, value_keys(F.col("value"), seed).alias("k")).where("k is not null")
+    return checkpointed(keyed.select(*labels, "k.*").distinct())
 
 
 def known_values_in(texts: DataFrame, values: DataFrame, labels: list[str]) -> DataFrame:
@@ -103,7 +116,14 @@ def known_values_in(texts: DataFrame, values: DataFrame, labels: list[str]) -> D
     each, null and empty values for none. Only keys of values leave the tasks that read them.
     """
     seed = secrets.randbits(63)
-    keyed = values.select(*labels, value_keys(F.col("value"), seed).alias("k")).where("k is not null")
-    keys = checkpointed(keyed.select(*labels, "k.*").distinct())
+    keys = known_keys(values, labels, seed)
     held = texts.select("text_id", F.explode(held_keys(F.col("text"), keys, seed)).alias("key"))
     return held.distinct().join(keys.select(*labels, "key"), "key").select("text_id", *labels, "key")
+
+
+def known_places_in(texts: DataFrame, values: DataFrame, labels: list[str]) -> DataFrame:
+    """(text_id, *labels, start, length): every place where a known value stands, overlapping ones included."""
+    seed = secrets.randbits(63)
+    keys = known_keys(values, labels, seed)
+    held = texts.select("text_id", F.inline(held_keys(F.col("text"), keys, seed, places=True)))
+    return held.join(keys.select(*labels, "key"), "key").select("text_id", *labels, F.col("start").cast("int").alias("start"), "length")

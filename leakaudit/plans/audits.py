@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakaudit.functions.findings import DEFAULT_SALT
+from leakaudit.functions.findings import DEFAULT_SALT, pseudonymous_lines
 from leakaudit.operators import catalog as cat
 from leakaudit.operators import detection as det
 from leakaudit.operators import findings as fnd
 from leakaudit.operators import history as hist
 from leakaudit.operators import reconciliation as rec
 from leakaudit.operators import scans as sc
+from leakaudit.operators.known_values import known_places_in
 from leakaudit.operators.lineage import leak_origins
 from leakaudit.operators.rules import all_rules, load_rules
 from leakaudit.session import checkpointed, dataset_dir
@@ -75,3 +76,22 @@ def leak_origin_run(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) ->
     versions = cl.filter_changes(cl.explode_changes(t.change_log, lineage=True))
     found = det.detect(det.blob_texts(t.git_objects), all_rules(load_rules(t.scan_rules)), salt=salt)
     return leak_origins(checkpointed(versions), found.select("blob_id", "rule", "fingerprint"))
+
+
+def report_redaction_run(spark: SparkSession, base: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """The archived reports, safe to publish: author names become pseudonyms, and every value known from
+    repository contents is masked wherever it stands. Writes the redacted reports."""
+    t = Tables(spark, base)
+    known = det.detect(det.blob_texts(t.git_objects), all_rules(load_rules(t.scan_rules)), keep_value=True).select("rule", "value")
+    lines = t.daily_reports.withColumn("lines", pseudonymous_lines(F.col("body"), salt))
+    named = lines.select("report_id", "report_date", "kind", F.array_join("lines.line", "\n").alias("body"),
+                         F.size(F.filter("lines.replaced", lambda x: x)).cast("bigint").alias("authors"))
+    places = known_places_in(named.select(F.col("report_id").alias("text_id"), F.col("body").alias("text")), known, ["rule"])
+    found = places.groupBy(F.col("text_id").alias("report_id")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "rule", "length"))).alias("found"))
+    none = F.array().cast("array<struct<start:int,rule:string,length:int>>")
+    masked = named.join(found, "report_id", "left").withColumn("m", det.masking(F.col("body"), F.coalesce("found", none), False))
+    path = dataset_dir(spark, base, "redacted_reports")
+    masked.select("report_id", "report_date", "kind", F.col("m.text").alias("redacted_body"), "authors",
+                  F.col("m.regions").cast("bigint").alias("regions")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
