@@ -24,6 +24,7 @@ BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 DIMENSIONS = 16
 PER_LANGUAGE = 1000
+SAMPLE_CHARS = 100_000
 UNKNOWN = "und"
 CHUNK = 1 << 20
 LONG_WORD = 1 << 12
@@ -146,17 +147,18 @@ def calibrate(model: Model, examples: list[tuple[np.ndarray, int]], precision: f
     model.threshold = float(p.max(axis=1)[order][good[-1]]) if len(good) else 1.0
 
 
-def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
-    """Train on about ``per_language`` labelled texts of each language, drawn by a hash of the text.
+def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, most_chars: int = SAMPLE_CHARS) -> Model:
+    """Train on about ``per_language`` distinct labelled texts of each language, drawn by a hash of the text.
 
-    ``labelled`` has text and lang; rows with a null in either are left out. The sample holds
-    ``per_language`` rows a language whatever the size of the table. Only the count of each language is
-    broadcast; texts stay where they are.
+    ``labelled`` has text and lang; rows with a null in either are left out, and copies of a text count once.
+    The sample is that large whatever the size of the table; of a longer text it holds ``most_chars``
+    characters. Only the count of each language is broadcast; texts stay where they are.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.join(F.broadcast(counts), "lang").where(share * F.col("n") < per_language).select("text", "lang").collect()
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = rows.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    sample = rows.join(F.broadcast(counts), "lang").where(share * F.col("n") < per_language).groupBy("lang", "key").agg(
+        F.min(F.left("text", F.lit(most_chars))).alias("text")).select("text", "lang").collect()
     return train(sorted((r.text, r.lang) for r in sample))
 
 

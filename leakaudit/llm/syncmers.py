@@ -9,6 +9,8 @@ the anchors that stand in both at the same distance from the anchor before.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,23 +67,33 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
-def with_next(documents: DataFrame, rows_per_bucket: int = 2000, most_buckets: int = 4096) -> DataFrame:
+def range_number(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are below the value, by binary search; 0 for null."""
+    held = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+    place = F.lit(0)
+    for step in (1 << i for i in reversed(range(len(bounds).bit_length()))):
+        place = let(place, lambda at, step=step: F.when(F.get(held, at + (step - 1)) < value, at + step).otherwise(at))
+    return place
+
+
+def with_next(documents: DataFrame) -> DataFrame:
     """(doc_id, text, following): the text of each row and of the next row by doc_id; the first follows the last.
 
     Rows without an id come first; rows with equal ids are ordered by text. Rows are dealt by ranges of
-    the id, so their texts move once; each range hands its first text to the range before it.
+    the id, so their texts move once; each range hands its first text to the range before it. Ranges grow
+    in number and in size with the square root of the rows: 25 billion rows make 316,000 ranges of 79,000.
     """
-    buckets = int(min(most_buckets, documents.count() // rows_per_bucket + 1))
-    cuts = documents.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets + 1)], 100 * buckets)).first()[0] or []
-    bounds = F.array(*[F.lit(x) for x in sorted(set(cuts))]).cast("array<long>")
-    at = F.coalesce(F.size(F.filter(bounds, lambda b: b < F.col("doc_id"))), F.lit(0))
-    rows = documents.select("doc_id", "text", at.alias("bucket"))
-    heads = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "text")).alias("head")).select("bucket", "head.text")
-    order = Window.orderBy("bucket")
+    ranges = 2 * math.isqrt(documents.count()) + 1
+    cuts = documents.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges + 1)], 20 * ranges)).first()[0] or []
+    rows = documents.select("doc_id", "text", range_number(F.col("doc_id"), sorted(set(cuts))).alias("bucket"))
+    heads = rows.groupBy("bucket").agg(F.min(F.struct("doc_id", "text")).alias("head"))
+    # one number for each range is put in order here, without any text
     around = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("bucket", F.coalesce(F.lead("text").over(order), F.first("text").over(around)).alias("after"))
+    numbers = rows.select("bucket").distinct().select("bucket", F.coalesce(
+        F.lead("bucket").over(Window.orderBy("bucket")), F.first("bucket").over(around)).alias("next"))
+    after = numbers.join(heads.select(F.col("bucket").alias("next"), F.col("head.text").alias("after")), "next").drop("next")
     inside = Window.partitionBy("bucket").orderBy("doc_id", "text")
-    return rows.withColumn("following", F.lead("text").over(inside)).join(heads, "bucket").select(
+    return rows.withColumn("following", F.lead("text").over(inside)).join(after, "bucket").select(
         "doc_id", "text", F.coalesce("following", "after").alias("following"))
 
 

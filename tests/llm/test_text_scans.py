@@ -9,7 +9,7 @@ import time
 import pyarrow as pa
 import pytest
 
-from leakaudit.llm import decontamination, language, licenses, personal_data
+from leakaudit.llm import decontamination, language, licenses, personal_data, syncmers
 
 
 def test_notices_with_edits_are_found():
@@ -95,3 +95,22 @@ def test_numbers_of_any_length():
     assert [(s["kind"], s["start"], s["end"]) for s in plain if s["kind"] == "ip"] == [("ip", 0, 5006)]
     plain, disguised = personal_data.scan(f"{digits} dot 1 dot 1 dot 1, {'9' * 5000} dot 1 dot 1 dot 1, one {digits} two three four five".encode())
     assert not plain and [s["kind"] for s in disguised if s["kind"] == "ip"] == ["ip"]
+
+
+def test_copies_of_a_text_are_sampled_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "train", seen.extend)
+    rows = spark.range(20_000).selectExpr("'same text' text", "'en' lang").unionByName(
+        spark.range(3000).selectExpr("concat('text ', id, repeat('x', 500)) text", "'en' lang"))
+    language.fit(rows, per_language=300, most_chars=100)
+    assert 200 < len(seen) < 400 and max(len(text) for text, _ in seen) == 100
+
+
+def test_every_text_meets_the_next_one(spark):
+    ids = [None, None, *range(-5, 900, 3), 7, 7, 10**12]
+    rows = [(i, f"{n}") for n, i in enumerate(ids)]
+    got = syncmers.with_next(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)).collect()
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert sorted((r.text, r.following) for r in got) == sorted(
+        (a[1], b[1]) for a, b in zip(order, order[1:] + order[:1], strict=True))
+    assert syncmers.with_next(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
