@@ -10,9 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-SPARK_DEFAULT = "67108864b"
-BATCH_BYTES = 4 << 20
+from leakaudit.functions.batches import text_udf
+
 NO_ID = (1 << 63) - 1
 
 
@@ -46,18 +45,6 @@ def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
     return get
 
 
-def text_udf(function: Callable[..., pa.Array], ddl: str):
-    """An Arrow UDF over texts, which reach it in batches of at most ``BATCH_BYTES``.
-
-    Spark's own bound is far higher and counts for each core and each Python step, so long texts would
-    fill an executor. A bound that the session sets itself stays.
-    """
-    conf = SparkSession.active().conf
-    if conf.get(BATCH_CONF) == SPARK_DEFAULT:
-        conf.set(BATCH_CONF, f"{BATCH_BYTES}b")
-    return F.arrow_udf(function, ddl)
-
-
 def per_text(row: Callable[[bytes], tuple], schema: pa.StructType, ddl: str):
     """An Arrow UDF that applies ``row`` to every whole text (UTF-8 bytes) and returns a struct."""
 
