@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leakaudit.functions.batches import text_udf
 from leakaudit.operators.detection import blob_texts
 from leakaudit.operators.objects import wanted_only
 from leakaudit.operators.ordering import with_scalars
@@ -73,12 +74,12 @@ def audit(written: DataFrame, git_objects: DataFrame, rules: list[Rule]) -> Data
     patterns = [(r.pattern, r.validator) for r in rules]
 
     def count(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        return pa.array([leaking_rows(t, r, patterns) for t, r in zip(texts.to_pylist(), rows.to_pylist(), strict=True)], pa.int64())
+        return pa.array([leaking_rows(t.as_py(), r.as_py(), patterns) for t, r in zip(texts, rows, strict=True)], pa.int64())
 
     each = written.groupBy("blob_id", "match", "context").agg(F.count("*").alias("rows"))
     by_object = each.groupBy("blob_id").agg(F.collect_list(F.struct("match", "context", "rows")).alias("written"))
     texts = blob_texts(wanted_only(git_objects, each))
-    found = texts.join(by_object, "blob_id").select("blob_id", F.arrow_udf(count, "bigint")("text", "written").alias("leaks"))
+    found = texts.join(by_object, "blob_id").select("blob_id", text_udf(count, "bigint")("text", "written").alias("leaks"))
     leaks = found.groupBy("blob_id").agg(F.max("leaks").alias("leaks")).agg(  # copies of an object count once
         F.coalesce(F.sum("leaks"), F.lit(0)).alias("leaks"))
     return with_scalars(written.agg(F.count("*").alias("rows_checked")), leaks)

@@ -1,4 +1,4 @@
-"""Long texts are searched and masked in small batches, so that memory does not grow with them."""
+"""Long texts are searched, masked and audited in small batches, so that memory does not grow with them."""
 
 import functools
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leakaudit.functions.batches import BATCH_BYTES, BATCH_CONF
 from leakaudit.operators import detection as det
+from leakaudit.operators import masking_audit
 from leakaudit.operators.rules import load_rules, starter_rules
 
 TEXT = "a few made-up words\n" * 50_000 + "mail made.up@example.org\n"  # about 1 MB, invented for the test
@@ -41,6 +42,14 @@ def test_detection_reads_long_texts_in_small_batches(spark, small_batches):
     assert {(r.rule, r.start, r.line_num, r.context) for r in rows} == {("email", TEXT.index("made.up"), 50_001, "mail [email]")}
 
 
+def test_masking_audit_reads_long_texts_in_small_batches(spark, small_batches):
+    objects = long_texts(spark).select("blob_id", F.lit("blob").alias("obj_type"), F.col("text").cast("binary").alias("content"))
+    shown = F.when(F.col("id") == 7, "mail made.up@example.org").otherwise("mail [email]")
+    written = spark.range(60).select(F.col("id").cast("string").alias("blob_id"), F.lit("[email]").alias("match"), shown.alias("context"))
+    result = masking_audit.audit(written, objects, load_rules(starter_rules(spark))).first()
+    assert tuple(result) == (60, 1)
+
+
 def test_a_line_with_many_values_is_masked_once():
     text = "made.up@example.org " * 1000  # one line of invented addresses
     found = [{"start": 20 * i, "rule": "email", "length": 19, "value": "made.up@example.org"} for i in range(1000)]
