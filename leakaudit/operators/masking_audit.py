@@ -56,20 +56,27 @@ def values_of(text: str, rules: list[tuple[str, str | None]]) -> set[str]:
 
 
 def leaking_rows(text: str, written: list[dict], rules: list[tuple[str, str | None]]) -> int:
-    """How many of the written rows hold a value of the text; each entry stands for ``rows`` equal ones."""
+    """How many of the written rows hold a value of the text.
+
+    Each entry is a context with the matches written beside it; each match stands for ``rows`` equal rows."""
     values = ahocorasick.Automaton()
     for value in values_of(text, rules):
         values.add_word(value, None)
     if not len(values):
         return 0
     values.make_automaton()
-    return sum(w["rows"] for w in written if any(next(values.iter(x), None) for x in (w["match"], w["context"]) if x))
+
+    def leaks(shown: str | None) -> bool:
+        return bool(shown) and next(values.iter(shown), None) is not None
+
+    return sum(m["rows"] for line in written for whole in [leaks(line["context"])] for m in line["matches"] if whole or leaks(m["match"]))
 
 
 def audit(written: DataFrame, git_objects: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row: rows_checked, and leaks, the rows whose match or context holds a value of their object's text.
 
-    Equal rows of an object are checked once. Only objects with findings are moved to meet them.
+    Equal rows of an object are checked once, and a context goes to its text once, however many values its
+    line has. Only objects with findings are moved to meet them.
     """
     patterns = [(r.pattern, r.validator) for r in rules]
 
@@ -77,7 +84,8 @@ def audit(written: DataFrame, git_objects: DataFrame, rules: list[Rule]) -> Data
         return pa.array([leaking_rows(t.as_py(), r.as_py(), patterns) for t, r in zip(texts, rows, strict=True)], pa.int64())
 
     each = written.groupBy("blob_id", "match", "context").agg(F.count("*").alias("rows"))
-    by_object = each.groupBy("blob_id").agg(F.collect_list(F.struct("match", "context", "rows")).alias("written"))
+    by_line = each.groupBy("blob_id", "context").agg(F.collect_list(F.struct("match", "rows")).alias("matches"))
+    by_object = by_line.groupBy("blob_id").agg(F.collect_list(F.struct("context", "matches")).alias("written"))
     texts = blob_texts(wanted_only(git_objects, each))
     found = texts.join(by_object, "blob_id").select("blob_id", text_udf(count, "bigint")("text", "written").alias("leaks"))
     leaks = found.groupBy("blob_id").agg(F.max("leaks").alias("leaks")).agg(  # copies of an object count once

@@ -50,6 +50,18 @@ def test_masking_audit_reads_long_texts_in_small_batches(spark, small_batches):
     assert tuple(result) == (60, 1)
 
 
+def test_masking_audit_reads_the_context_of_many_values_once(spark, small_batches):
+    line = "made.up@example.org " * 20_000  # one line of invented addresses, 400 KB
+    objects = spark.createDataFrame([("a", "blob", line.encode())], "blob_id string, obj_type string, content binary")
+    context = F.lit("[email] " * 20_000)
+    written = spark.range(200).select(
+        F.lit("a").alias("blob_id"), F.concat(F.lit("look-alike "), "id").alias("match"),
+        F.when(F.col("id") < 150, context).otherwise("made.up@example.org").alias("context"))
+    leaking = spark.createDataFrame([("a", "made.up@example.org", None)] * 3, "blob_id string, match string, context string")
+    result = masking_audit.audit(written.unionByName(leaking), objects, load_rules(starter_rules(spark))).first()
+    assert tuple(result) == (203, 53)
+
+
 def test_a_line_with_many_values_is_masked_once():
     text = "made.up@example.org " * 1000  # one line of invented addresses
     found = [{"start": 20 * i, "rule": "email", "length": 19, "value": "made.up@example.org"} for i in range(1000)]
