@@ -67,7 +67,7 @@ def test_catalog_sweep_takes_every_target_in_turn(spark, sf001):
 
 def test_a_moved_cursor_starts_a_sweep_of_its_own(spark, tmp_path):
     for name in ("watchlist", "cursor_history", "change_log", "git_objects", "scan_rules"):
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     first = jobs.catalog_sweep_run(spark, str(tmp_path), count=50)
     runs = first.select("run_id").distinct().count()
     cursors = read_table(spark, str(tmp_path), "cursor_history").toPandas().sort_values("run_id")
